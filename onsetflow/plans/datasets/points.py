@@ -1,0 +1,85 @@
+"""Vital-sign features at prediction points. None looks past the point's time ``t``."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from onsetflow.codes import VITAL_ITEMS, VitalItems
+from onsetflow.functions.measures import highest, lowest, mean_measures, mean_of
+from onsetflow.functions.numeric import count_present
+from onsetflow.functions.times import HOUR
+from onsetflow.operators.series import per_source
+from onsetflow.operators.sliding import with_latest
+from onsetflow.plans.features.readings import (
+    LOOKBACK_HOURS,
+    vital_readings,
+    vital_values,
+    with_trailing,
+)
+from onsetflow.plans.features.trends import TREND_ITEMS, TRENDS, change, trend_measures
+
+
+def trailing_summaries(
+    points: DataFrame, chart: DataFrame, spans: Sequence[int], items: VitalItems = VITAL_ITEMS
+) -> DataFrame:
+    """Per point and vital, count and mean over each span in hours, and the longest's extremes."""
+    spans = sorted(set(spans))
+    longest = spans[-1]
+    readings, values = vital_readings(chart, items), vital_values(items)
+    wide = points.select("point_id", "stay_id", "t")
+    for hours in spans:
+        measures = mean_measures(values, f"_{hours}h")
+        if hours == longest:
+            measures |= {f"{vital}_min": lowest(value) for vital, value in values.items()}
+            measures |= {f"{vital}_max": highest(value) for vital, value in values.items()}
+        wide = with_trailing(wide, readings, measures, hours)
+
+    def summary(vital: str) -> Column:
+        return F.struct(
+            F.lit(vital).alias("vital"),
+            *(F.zeroifnull(f"{vital}_count_{hours}h").alias(f"count_{hours}h") for hours in spans),
+            *(mean_of(vital, f"_{hours}h").alias(f"mean_{hours}h") for hours in spans),
+            F.col(f"{vital}_min").alias(f"min_{longest}h"),
+            F.col(f"{vital}_max").alias(f"max_{longest}h"),
+        )
+
+    per_vital = wide.select("point_id", F.inline(F.array(*map(summary, items))))
+    return per_vital.where(F.col(f"count_{longest}h") > 0)
+
+
+def with_latest_vitals(
+    points: DataFrame,
+    chart: DataFrame,
+    items: VitalItems = VITAL_ITEMS,
+    hours: int = LOOKBACK_HOURS,
+    as_known: bool = False,
+) -> DataFrame:
+    """Add each vital's latest value of the last ``hours``, and ``n_vitals``, how many there are.
+
+    With ``as_known``, readings that were stored after ``t`` are passed over, as they would have
+    been by a live system.
+    """
+    latest = with_latest(
+        points,
+        vital_readings(chart, items),
+        ["stay_id"],
+        vital_values(items),
+        at="t",
+        time="charttime",
+        within=hours * HOUR,
+        arrival="storetime" if as_known else None,
+    )
+    return latest.withColumn("n_vitals", count_present(items))
+
+
+def trend_flags(points: DataFrame, chart: DataFrame, hours: int) -> DataFrame:
+    """Per point, each watched vital's change over the last ``hours`` and whether it is worrying."""
+    measures = per_source(trend_measures(), "vital", TREND_ITEMS)
+    ends = with_trailing(points, vital_readings(chart, TREND_ITEMS), measures, hours)
+    changes = {trend: change(f"{trend.vital}_first", f"{trend.vital}_last") for trend in TRENDS}
+    return ends.select(
+        "point_id",
+        *(value.alias(f"{trend.vital}_change") for trend, value in changes.items()),
+        *(trend.is_worrying(value).alias(trend.name) for trend, value in changes.items()),
+    )

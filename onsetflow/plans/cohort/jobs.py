@@ -26,7 +26,7 @@ from onsetflow.plans.cohort.suspicion import (
 from onsetflow.plans.cohort.tables import cohort_export, cohort_table, read_onsets, suspicion_table
 from onsetflow.sources.csv_files import csv_writer
 from onsetflow.sources.files import fingerprint
-from onsetflow.sources.inputs import Inputs, Location, read_input, read_inputs
+from onsetflow.sources.inputs import Inputs, Location, read_at, read_input, read_inputs
 from onsetflow.sources.store import Store
 
 
@@ -66,12 +66,19 @@ def onset_cohort(
     *,
     window: CultureWindow = CultureWindow(),
     rule: OnsetRule = OnsetRule(),
+    suspicion: Location | DataFrame | None = None,
 ) -> DataFrame:
-    """Find each stay's Sepsis-3 onset, store the cohort and export it as CSV."""
+    """Find each stay's Sepsis-3 onset, store the cohort and export it as CSV.
+
+    The suspicion table is derived and stored first, unless ``suspicion`` names an existing one.
+    """
     store = Store(spark, output)
-    suspicion = suspected_infection(spark, inputs, store.root, window=window)
+    if suspicion is None:
+        judged = suspected_infection(spark, inputs, store.root, window=window)
+    else:
+        judged = read_at(spark, suspicion, "suspicion_of_infection")
     sofa = read_input(spark, inputs, "sofa")
-    cohort = cohort_table(store).replace(sepsis_cohort(suspicion, sofa, rule))
+    cohort = cohort_table(store).replace(sepsis_cohort(judged, sofa, rule))
     cohort_export(store).write(csv_writer(cohort))
     return cohort
 

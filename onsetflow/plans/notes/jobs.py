@@ -7,9 +7,11 @@ from onsetflow.plans.cohort.tables import read_onsets
 from onsetflow.plans.features.bins import BIN_MINUTES
 from onsetflow.plans.features.grid import Grid, dense_means
 from onsetflow.plans.features.readings import LOOKBACK_HOURS
+from onsetflow.plans.notes.encoding import encode_notes, learn_word_vectors
 from onsetflow.plans.notes.pooling import attention_pool, pool_by_bin, with_grid_notes
 from onsetflow.plans.notes.text import label_notes, phrase_contrast, split_sections
-from onsetflow.sources.inputs import Inputs, read_input, read_inputs
+from onsetflow.sources.inputs import Inputs, Location, read_at, read_input, read_inputs
+from onsetflow.sources.store import Store
 
 
 def note_mean_pooling(
@@ -58,3 +60,25 @@ def note_phrase_contrast(spark: SparkSession, inputs: Inputs, *, min_notes: int
     """Rate two-word phrases by how typical they are of notes written shortly before onset."""
     labelled = label_notes(read_input(spark, inputs, "notes"), read_onsets(spark, inputs))
     return phrase_contrast(labelled, min_notes)
+
+
+def note_text_encoding(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: Location | None = None,
+    *,
+    word_vectors: Location | None = None,
+    embedding_size: int = EMBEDDING_SIZE,
+) -> DataFrame:
+    """Store an embedding of every note's whole text, from a word-vector language model.
+
+    ``word_vectors`` is a pretrained model: one row per lower-case word, with a vector of
+    ``embedding_size``. Without it, a model is first learned from the notes and stored as well.
+    """
+    store = Store(spark, output)
+    notes = read_input(spark, inputs, "notes")
+    if word_vectors is None:
+        vectors = store.table("word_vectors").replace(learn_word_vectors(notes, embedding_size))
+    else:
+        vectors = read_at(spark, word_vectors, "word_vectors")
+    return store.table("note_embeddings").replace(encode_notes(notes, vectors, embedding_size))

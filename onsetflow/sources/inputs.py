@@ -35,6 +35,11 @@ def read_input(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(source)
 
 
+def read_at(spark: SparkSession, location: Location | DataFrame, table: str) -> DataFrame:
+    """One input table from a location of its own."""
+    return read_input(spark, {table: location}, table)
+
+
 def read_inputs(spark: SparkSession, inputs: Inputs, *tables: str) -> list[DataFrame]:
     return [read_input(spark, inputs, table) for table in tables]
 

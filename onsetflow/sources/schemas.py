@@ -71,6 +71,16 @@ SCHEMAS = {
     "risk_scores": _schema(
         stay_id=_ID, t=_TIME, target=_TEXT, variant=_TEXT, score=_NUMBER, label=_INT
     ),
+    "suspicion_of_infection": _schema(
+        subject_id=_ID,
+        stay_id=_ID,
+        ab_id=_ID,
+        antibiotic_time=_TIME,
+        suspected_infection=_INT,
+        suspected_infection_time=_TIME,
+        culture_time=_TIME,
+    ),
+    "word_vectors": _schema(word=_TEXT, vector=T.ArrayType(T.FloatType())),
     "signal_specs": _schema(
         signal_name=_TEXT,
         arterial_items=T.ArrayType(_ID),

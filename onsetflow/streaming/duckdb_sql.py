@@ -17,13 +17,22 @@ from onsetflow.plans.duckdb_sql import (
 from onsetflow.plans.features.duckdb_sql import BEST_SOURCE, MEAN_PRESSURE
 from onsetflow.plans.risk.duckdb_sql import MODEL_READINGS, RISK
 
+_TIMELY_READINGS = f"""
+    FROM ({READINGS}) WHERE storetime IS NULL OR storetime <= charttime + INTERVAL 2 HOUR
+"""
+
 STREAM_VITAL_BINS = f"""
     SELECT stay_id, vital, {QUARTER_HOUR} AS bin_start, {STATISTICS}, {SLOPE}
-    FROM ({READINGS})
-    WHERE storetime IS NULL OR storetime <= charttime + INTERVAL 2 HOUR
+    FROM ({_TIMELY_READINGS})
     GROUP BY stay_id, vital, bin_start
 """
 
+STREAM_CLOSED_VITAL_BINS = f"""
+    FROM ({STREAM_VITAL_BINS})
+    WHERE bin_start + INTERVAL 15 MINUTE
+        <= (SELECT max(charttime) - INTERVAL 2 HOUR FROM ({_TIMELY_READINGS}))
+"""
+
 STREAM_VITAL_DELTAS = f"""
     SELECT *, lag(bin_start) OVER series AS prev_bin_start,
         lag(last_val) OVER series AS prev_last_val, last_val - prev_last_val AS delta_last

@@ -1,15 +1,18 @@
 """Opening input tables as streams, and running a stream into its tables."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from onsetflow.functions.times import epoch_seconds
 from onsetflow.sources.files import is_folder
-from onsetflow.sources.inputs import Inputs, Location, locate, read_input
+from onsetflow.sources.inputs import Inputs, Location, locate, read_at, read_input
 from onsetflow.sources.schemas import SCHEMAS
-from onsetflow.sources.store import Store
+from onsetflow.sources.store import Store, Table
 
 _MAX_ROWS_PER_FILE = 1_000_000
 
@@ -41,34 +44,64 @@ class LiveJob:
         self.store = Store(spark, Store(spark, output).path(name))
 
     def feed(self, table: str) -> DataFrame:
-        """An input as a stream with its declared schema.
+        """An input as a stream with its declared schema, in no particular order.
 
         A streaming DataFrame is used as it is, and a folder is watched for new Parquet files. A
         single file or a batch DataFrame cannot grow; it is replayed from a copy in several files.
         """
-        source = locate(self.inputs, table)
         rows = read_input(self.spark, self.inputs, table)
         if rows.isStreaming:
             return rows
-        if isinstance(source, DataFrame) or not is_folder(self.spark, source):
-            source = self._replay_copy(rows, table)
+        folder = self._watched_folder(table) or self._replay_copy(rows, table)
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if self.pace.every is None:
-            n_files = len(read_input(self.spark, {table: source}, table).inputFiles())
+            n_files = len(read_at(self.spark, folder, table).inputFiles())
             reader = reader.option("maxFilesPerTrigger", self._per_batch(n_files))
-        return reader.parquet(source)
+        return reader.parquet(folder)
+
+    def ordered_feeds(self, table: str, arrival: Column) -> Iterator[DataFrame]:
+        """Like :meth:`feed` for a query with a watermark, to be run once per stream yielded.
+
+        A watermark drops rows that a replay brings out of order. A folder's backlog is therefore
+        read as one batch, and a copy grows between runs by one span of ``arrival`` times.
+        """
+        rows = read_input(self.spark, self.inputs, table)
+        reader = self.spark.readStream.schema(SCHEMAS[table])
+        if rows.isStreaming:
+            yield rows
+        elif folder := self._watched_folder(table):
+            yield reader.parquet(folder)
+        else:
+            replay = self.store.table(f"replays/{table}")
+            seconds = epoch_seconds(arrival)
+            first, last = (end or 0 for end in rows.agg(F.min(seconds), F.max(seconds)).first())
+            span = F.floor((seconds - first) / self._per_batch(last - first + 1))
+            for number in range(self.pace.batches):
+                replay.append(rows.where(span == number), f"span.{number}")
+                yield reader.parquet(f"{replay.folder.path}/*")
 
     def run(self, stream: DataFrame, update: Callable[[DataFrame, str], object]) -> None:
         """Call ``update`` with each micro-batch and a tag that is the same if it is retried."""
+        self._run(stream.writeStream.foreachBatch(lambda rows, n: update(rows, f"batch.{n}")))
+
+    def run_aggregation(self, aggregated: DataFrame, table: Table, output_mode: str) -> None:
+        """Upsert the results of a streaming aggregation, which keeps its state in Spark's store.
+
+        A retried batch must be read in full for its state to be committed, so it is not skipped
+        by its tag. Its rows are complete values, which are harmless to write twice.
+        """
+        writer = aggregated.writeStream.outputMode(output_mode)
+        self._run(writer.foreachBatch(lambda rows, _: table.upsert(rows)))
+
+    def _run(self, writer: DataStreamWriter) -> None:
         every = self.pace.every
-        (
-            stream.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, number: update(batch, f"batch.{number}"))
-            .option("checkpointLocation", self.store.path("progress"))
-            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .start()
-            .awaitTermination()
-        )
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = writer.option("checkpointLocation", self.store.path("progress"))
+        writer.trigger(**trigger).start().awaitTermination()
+
+    def _watched_folder(self, table: str) -> str | None:
+        source = locate(self.inputs, table)
+        return source if isinstance(source, str) and is_folder(self.spark, source) else None
 
     def _replay_copy(self, rows: DataFrame, table: str) -> str:
         rows_per_file = min(self._per_batch(rows.count()), _MAX_ROWS_PER_FILE)

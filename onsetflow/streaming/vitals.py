@@ -6,12 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onsetflow.codes import VITAL_ITEMS
-from onsetflow.functions.measures import highest, mean_measures, mean_of, tally
-from onsetflow.functions.times import DAY, HOUR, SECOND, bin_index, boundaries_crossed, floor_time
+from onsetflow.functions.measures import aggregates, highest, mean_measures, mean_of, tally
+from onsetflow.functions.times import (
+    DAY,
+    HOUR,
+    SECOND,
+    arrived_late,
+    bin_index,
+    bin_start,
+    boundaries_crossed,
+    epoch_seconds,
+    floor_time,
+)
 from onsetflow.functions.vectors import VectorMean
 from onsetflow.operators.ordered import with_preceding
-from onsetflow.operators.series import sample, with_statistics
-from onsetflow.plans.features.bins import reading_measures
+from onsetflow.operators.series import STATISTICS, sample, with_statistics
+from onsetflow.plans.features.bins import BIN_KEYS, reading_measures
 from onsetflow.plans.features.fusion import by_source, fused_levels, level_measures
 from onsetflow.plans.features.readings import vital_readings, vital_values
 from onsetflow.plans.features.trends import TRENDS, change, trend_measures
@@ -26,6 +36,25 @@ def update_bins(bins: Table, readings: DataFrame, tag: str) -> None:
     bins.upsert(with_statistics(summaries, boundaries_crossed), tag)
 
 
+def closed_bins(readings: DataFrame, size: timedelta, patience: timedelta) -> DataFrame:
+    """A watermarked aggregation that emits a bin once the feed is ``patience`` past its end."""
+    # Watermarks need instants. Counting from 1970 makes them without the session's time zone.
+    instant = F.timestamp_seconds(epoch_seconds("charttime"))
+    summaries = (
+        readings.where(~arrived_late("charttime", "storetime", patience))
+        .withColumn("instant", instant)
+        .withWatermark("instant", _duration(patience))
+        .groupBy(F.window("instant", _duration(size)), "stay_id", "vital")
+        .agg(*aggregates(reading_measures()))
+        .withColumn("bin_start", bin_start(F.unix_seconds("window.start"), SECOND))
+    )
+    return with_statistics(summaries, boundaries_crossed).select(*BIN_KEYS, *STATISTICS, "slope")
+
+
+def _duration(span: timedelta) -> str:
+    return f"{span // SECOND} seconds"
+
+
 def update_fused(bins: Table, readings: DataFrame, tag: str) -> None:
     """Keep one signal's fused level current. Both sources stay stored, and the better one shows."""
     sources = accumulated(bins, readings, by_source(level_measures()), tag, "bin_start")
@@ -51,7 +80,7 @@ def update_deltas(deltas: Table, readings: DataFrame, tag: str) -> None:
 
 def with_sliding_windows(readings: DataFrame, length: timedelta, step: timedelta) -> DataFrame:
     """Each reading once for every ``window_start`` of a clock-aligned window that holds it."""
-    window = F.window("charttime", f"{length // SECOND} seconds", f"{step // SECOND} seconds")
+    window = F.window("charttime", _duration(length), _duration(step))
     return readings.withColumn("window_start", window["start"])
 
 

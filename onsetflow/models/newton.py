@@ -12,7 +12,7 @@ import numpy as np
 
 _MAX_PASSES = 100
 # The last step is taken unchecked. Convergence is quadratic, so it leaves about its square.
-_FINAL_STEP = 1e-3
+_FINAL_STEP = 1e-4
 
 
 @dataclass(frozen=True, eq=False)

@@ -84,7 +84,7 @@ def auroc_interval(
     sizes = scored.groupBy(*keys).agg(F.count_distinct(cluster).alias("n_clusters"))
     return (
         lookup(sizes, groups, keys)
-        .join(spread, F.xxhash64(*keys) == F.col("group"))
+        .join(spread, F.xxhash64(*keys) == F.col("group"), "left")
         .select(*keys, "n_clusters", "auroc", low.alias("ci_low"), high.alias("ci_high"))
     )
 

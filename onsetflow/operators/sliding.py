@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from onsetflow.functions import ColumnOrName, as_column
 from onsetflow.functions.measures import Measures, aggregates
 from onsetflow.functions.times import DAY, bin_index, shift
+from onsetflow.operators.joins import lookup
 
 # The roles of timeline rows, in the order that makes both ends of an interval inclusive.
 _OPENS, _PROBE, _CLOSES = range(3)
@@ -37,6 +38,9 @@ def aggregate_window(
 ) -> DataFrame:
     """Add to each probe the measures over its key's events in ``[at - before, at + after]``."""
     instants = events.groupBy(*keys, as_column(time).alias("_time")).agg(*aggregates(measures))
+    if not before + after:
+        same_instant = probes.withColumn("_time", shift(at, after))
+        return lookup(same_instant, instants, [*keys, "_time"]).drop("_time")
     intervals = instants.withColumns(
         {"_start": shift("_time", -after), "_end": shift("_time", before)}
     )

@@ -25,8 +25,8 @@ from onsetflow.plans.cohort.suspicion import (
 )
 from onsetflow.plans.cohort.tables import cohort_export, cohort_table, read_onsets, suspicion_table
 from onsetflow.sources.csv_files import csv_writer
-from onsetflow.sources.files import fingerprint
-from onsetflow.sources.inputs import Inputs, Location, read_at, read_input, read_inputs
+from onsetflow.sources.files import Location, fingerprint
+from onsetflow.sources.inputs import Inputs, read_at, read_input, read_inputs
 from onsetflow.sources.store import Store
 
 

@@ -22,7 +22,8 @@ from onsetflow.plans.features.readings import (
     with_trailing,
 )
 from onsetflow.plans.notes.pooling import with_mean_embedding
-from onsetflow.sources.inputs import Inputs, Location, read_input, read_inputs
+from onsetflow.sources.files import Location
+from onsetflow.sources.inputs import Inputs, read_input, read_inputs
 from onsetflow.sources.scratch import materialize
 from onsetflow.sources.store import Store
 

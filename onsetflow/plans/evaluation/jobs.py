@@ -12,7 +12,8 @@ from onsetflow.plans.cohort.tables import read_actions
 from onsetflow.plans.evaluation import alerts, metrics
 from onsetflow.plans.evaluation.alerts import ALERT_TARGET, ALERT_THRESHOLD
 from onsetflow.plans.evaluation.metrics import MODEL_KEYS, full_model, judged
-from onsetflow.sources.inputs import Inputs, Location, read_input
+from onsetflow.sources.files import Location
+from onsetflow.sources.inputs import Inputs, read_input
 from onsetflow.sources.store import Store
 
 

@@ -22,11 +22,10 @@ from onsetflow.plans.features.readings import (
     vital_readings,
 )
 from onsetflow.plans.features.refresh import merge_readings, mergeable_features
-from onsetflow.plans.ingest.deliveries import csv_delivery
 from onsetflow.plans.ingest.onset_lists import accepted, import_onset_list
 from onsetflow.sources.csv_files import csv_writer, read_csv
-from onsetflow.sources.files import fingerprint
-from onsetflow.sources.inputs import Inputs, Location, read_checked_inputs, read_input, read_inputs
+from onsetflow.sources.files import Location, fingerprint
+from onsetflow.sources.inputs import Inputs, read_checked_inputs, read_input, read_inputs
 from onsetflow.sources.store import Store
 
 
@@ -105,14 +104,14 @@ def csv_cohort_map_features(
     inputs: Inputs,
     output: Location | None = None,
     *,
-    csv: str | None = None,
+    csv: Location | None = None,
     signal: Signal = MEAN_PRESSURE,
     lookback_hours: int = LOOKBACK_HOURS,
     bin_minutes: int = BIN_MINUTES,
 ) -> DataFrame:
     """Store fused mean-pressure features for the usable lines of a CSV onset list."""
     store = Store(spark, output)
-    parsed = import_onset_list(store, csv or csv_delivery(store, inputs, "cohort_csv"))
+    parsed = import_onset_list(store, inputs, csv)
     onsets = earliest_onsets(accepted(parsed))
     chart = read_input(spark, inputs, "chartevents")
     return _store_signal(store, onsets, chart, signal, lookback_hours, bin_minutes)

@@ -18,24 +18,33 @@ from onsetflow.plans.ingest.onset_lists import (
     one_per_stay,
 )
 from onsetflow.plans.ingest.validation import CHECKED_TABLES, input_checks
-from onsetflow.sources.inputs import Inputs, Location, read_checked_inputs, read_input
+from onsetflow.sources.files import Location
+from onsetflow.sources.inputs import Inputs, read_checked_inputs, read_input
 from onsetflow.sources.store import Store
 
 SOURCE_TABLES = ("antibiotic", "microbiologyevents", "sofa", "chartevents")
 
 
 def cohort_csv_import(
-    spark: SparkSession, inputs: Inputs, output: Location | None = None, *, csv: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    output: Location | None = None,
+    *,
+    csv: Location | None = None,
 ) -> DataFrame:
     """Type a CSV onset list, store its good lines as a cohort and quarantine the others."""
     store = Store(spark, output)
-    parsed = import_onset_list(store, csv or csv_delivery(store, inputs, "cohort_csv"))
+    parsed = import_onset_list(store, inputs, csv)
     store.table("imported_cohort").replace(accepted(parsed))
     return parsed.select("line_id", "stay_id", "sofa_time", "status")
 
 
 def cohort_csv_upsert(
-    spark: SparkSession, inputs: Inputs, output: Location | None = None, *, csv: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    output: Location | None = None,
+    *,
+    csv: Location | None = None,
 ) -> DataFrame:
     """Merge a CSV onset list into the stored list, which starts as the supplied cohort."""
     store = Store(spark, output)
@@ -43,7 +52,7 @@ def cohort_csv_upsert(
     if not stored.exists():
         stored.replace(one_per_stay(read_input(spark, inputs, "cohort")))
     old = stored.read()
-    parsed = import_onset_list(store, csv or csv_delivery(store, inputs, "cohort_csv"))
+    parsed = import_onset_list(store, inputs, csv)
     merge_onset_list(stored, accepted(parsed))
     return compare(old, stored.read(), stored.keys).select(
         "stay_id", "new.sofa_time", F.col("old.sofa_time").alias("previous_time"), "action"
@@ -51,7 +60,11 @@ def cohort_csv_upsert(
 
 
 def source_files_load(
-    spark: SparkSession, inputs: Inputs, output: Location | None = None, *, csv: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    output: Location | None = None,
+    *,
+    csv: Location | None = None,
 ) -> DataFrame:
     """Load the four source tables from CSV, each file once, and count what every column holds.
 

@@ -1,13 +1,18 @@
 """Onset lists that people hand over as CSV."""
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onsetflow.functions.text import parse_integer, parse_time
 from onsetflow.operators.changes import changed_rows
 from onsetflow.plans.cohort.onset import earliest_onsets
-from onsetflow.sources.csv_files import read_csv
-from onsetflow.sources.schemas import SCHEMAS
+from onsetflow.plans.ingest.deliveries import csv_delivery
+from onsetflow.sources.csv_files import read_csv_text
+from onsetflow.sources.files import Location
+from onsetflow.sources.inputs import Inputs
+from onsetflow.sources.schemas import require_columns
 from onsetflow.sources.store import Store, Table
 
 OK = "ok"
@@ -16,16 +21,25 @@ OK = "ok"
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Type ``stay_id`` and ``sofa_time``, keep their text as ``raw_*`` and add a ``status``.
 
-    A field that does not parse becomes null and never stops the job.
+    A field that does not parse becomes null and never stops the job. ``line_id`` is optional,
+    and other columns are ignored, so an exported cohort is a valid list.
     """
-    raw = lines.withColumnsRenamed({"stay_id": "raw_stay_id", "sofa_time": "raw_sofa_time"})
-    typed = {"stay_id": parse_integer("raw_stay_id"), "sofa_time": parse_time("raw_sofa_time")}
+    require_columns("cohort", lines.schema)
+    line_id = F.col("line_id") if "line_id" in lines.columns else F.lit(None)
     status = (
-        F.when(F.isnull("stay_id"), "bad_stay_id")
+        F.when(F.isnotnull("malformed_line"), "bad_line")
+        .when(F.isnull("stay_id"), "bad_stay_id")
         .when(F.isnull("sofa_time"), "bad_sofa_time")
         .otherwise(OK)
     )
-    return raw.withColumns(typed).withColumn("status", status)
+    return lines.select(
+        line_id.try_cast("long").alias("line_id"),
+        F.col("stay_id").alias("raw_stay_id"),
+        F.col("sofa_time").alias("raw_sofa_time"),
+        "malformed_line",
+        parse_integer("stay_id").alias("stay_id"),
+        parse_time("sofa_time").alias("sofa_time"),
+    ).withColumn("status", status)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -38,9 +52,10 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != OK).drop("stay_id", "sofa_time")
 
 
-def import_onset_list(store: Store, path: str) -> DataFrame:
-    """Parse the CSV files at ``path``, quarantine the bad lines, and return all lines."""
-    parsed = parse_lines(read_csv(store.spark, path, SCHEMAS["cohort_csv"]))
+def import_onset_list(store: Store, inputs: Inputs, csv: Location | None) -> DataFrame:
+    """Parse the files at ``csv``, or else an export of ``cohort_csv``, and quarantine bad lines."""
+    path = os.fspath(csv or csv_delivery(store, inputs, "cohort_csv"))
+    parsed = parse_lines(read_csv_text(store.spark, path))
     store.table("quarantine/cohort_csv").replace(rejected(parsed))
     return parsed
 

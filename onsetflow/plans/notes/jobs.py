@@ -10,7 +10,8 @@ from onsetflow.plans.features.readings import LOOKBACK_HOURS
 from onsetflow.plans.notes.encoding import encode_notes, learn_word_vectors
 from onsetflow.plans.notes.pooling import attention_pool, pool_by_bin, with_grid_notes
 from onsetflow.plans.notes.text import label_notes, phrase_contrast, split_sections
-from onsetflow.sources.inputs import Inputs, Location, read_at, read_input, read_inputs
+from onsetflow.sources.files import Location
+from onsetflow.sources.inputs import Inputs, read_at, read_input, read_inputs
 from onsetflow.sources.store import Store
 
 

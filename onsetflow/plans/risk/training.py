@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onsetflow.models.logistic import (
@@ -20,25 +20,35 @@ from onsetflow.sources.store import Table
 _RIDGE = 10.0
 
 
+def fit_risk(examples: DataFrame, tasks: Mapping[str, Task]) -> DataFrame:
+    """Fit a classifier per task on the training ``split``, and return them as a table of terms."""
+    training = examples.where(F.col("split") == TRAIN)
+    fitted = fit_classifiers(training, tasks, standardized_ridge(_RIDGE))
+    return to_terms(examples.sparkSession, fitted)
+
+
+def risk_columns(terms: DataFrame) -> dict[str, Column]:
+    """The risk of each stored model by name, for any rows that have the model's features."""
+    return {model: classifier.risk() for model, classifier in from_terms(terms).items()}
+
+
 def fit_and_score(
     examples: DataFrame, tasks: Mapping[str | int, Task], models: Table, task_column: str
 ) -> DataFrame:
     """Fit a classifier per task, store them in ``models``, and score with what was stored.
 
     The result has ``point_id``, the task's key as ``task_column``, ``split``, ``label`` and
-    ``risk`` for every example that has a label in that task. Test patients are never fitted on.
+    ``risk`` for every example that has a label in that task.
     """
     examples = materialize(with_split(examples))
     named = {f"{task_column}={key}": task for key, task in tasks.items()}
-    training = examples.where(F.col("split") == TRAIN)
-    fitted = fit_classifiers(training, named, standardized_ridge(_RIDGE))
-    stored = from_terms(models.replace(to_terms(examples.sparkSession, fitted)))
+    risks = risk_columns(models.replace(fit_risk(examples, named)))
     predictions = (
         F.struct(
             F.lit(key).alias(task_column),
             "split",
             task.label.alias("label"),
-            stored[name].risk().alias("risk"),
+            risks[name].alias("risk"),
         )
         for name, (key, task) in zip(named, tasks.items())
     )

@@ -31,20 +31,35 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files. A header or a line that does not fit ``schema`` fails the job."""
-    return spark.read.schema(schema).options(**_read_options(schema)).csv(path)
+    return spark.read.schema(schema).options(**_read_options(_has_text(schema))).csv(path)
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read hand-made CSV files, with every column of their header declared as text.
+
+    A line with too few or too many fields is also given as it stands, in ``malformed_line``.
+    """
+    reader = spark.read.options(**_read_options(multiline=True))
+    names = [*reader.csv(path).columns, "malformed_line"]
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    return reader.csv(path, schema, mode="PERMISSIVE", columnNameOfCorruptRecord="malformed_line")
 
 
 def stream_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Like :func:`read_csv`, as a stream of the files that appear in a folder."""
-    return spark.readStream.schema(schema).options(**_read_options(schema)).csv(path)
+    return spark.readStream.schema(schema).options(**_read_options(_has_text(schema))).csv(path)
+
+
+def _has_text(schema: T.StructType) -> bool:
+    return any(isinstance(field.dataType, T.StringType) for field in schema)
 
 
-def _read_options(schema: T.StructType) -> dict[str, str | bool]:
+def _read_options(multiline: bool) -> dict[str, str | bool]:
     return {
         **_DIALECT,
         "enforceSchema": False,
         "mode": "FAILFAST",
-        "multiLine": any(isinstance(field.dataType, T.StringType) for field in schema),
+        "multiLine": multiline,
         # Spark turns a bare empty field into the null marker, then every marker into null. The
         # default marker is the empty string, which would take quoted empty fields along.
         "nullValue": uuid4().hex,

@@ -1,11 +1,14 @@
 """Questions about files, on any file system that Spark can read."""
 
+import os
 import re
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Location = str | os.PathLike
+
 
 def _resolve(spark: SparkSession, location: str) -> tuple:
     """The Hadoop file system and path of ``location``."""

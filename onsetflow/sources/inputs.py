@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from onsetflow.sources.files import Location
 from onsetflow.sources.schemas import SCHEMAS, check_schema, conform
-
-Location = str | os.PathLike
+from onsetflow.sources.store import Table
 
 # Either a folder that holds one ``<table>.parquet`` per input, or a mapping from each table's
-# name to its Parquet location or to a DataFrame such as ``spark.table("icu.chartevents")``.
+# name to Parquet files, to a table that another job stored, or to a DataFrame such as
+# ``spark.table("icu.chartevents")``.
 Inputs = Location | Mapping[str, Location | DataFrame]
 
 
@@ -27,9 +28,17 @@ def locate(inputs: Inputs, table: str) -> str | DataFrame:
     return source if isinstance(source, DataFrame) else os.fspath(source)
 
 
+def _open(spark: SparkSession, inputs: Inputs, table: str) -> str | DataFrame:
+    """Like :func:`locate`, with a stored table resolved to its current rows."""
+    source = locate(inputs, table)
+    if isinstance(source, str) and (stored := Table(spark, source)).exists():
+        return stored.read()
+    return source
+
+
 def read_input(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
     """One input table with its declared schema."""
-    source = locate(inputs, table)
+    source = _open(spark, inputs, table)
     if isinstance(source, DataFrame):
         return conform(table, source)
     return spark.read.schema(SCHEMAS[table]).parquet(source)
@@ -50,7 +59,7 @@ def read_checked_inputs(spark: SparkSession, inputs: Inputs, *tables: str) -> li
     Parquet fills a declared column that the files lack with nulls; this refuses such an input.
     """
     for table in tables:
-        source = locate(inputs, table)
+        source = _open(spark, inputs, table)
         if isinstance(source, str):
             check_schema(table, spark.read.parquet(source).schema)
     return read_inputs(spark, inputs, *tables)

@@ -96,7 +96,7 @@ SCHEMAS = {
 
 def check_schema(table: str, found: T.StructType) -> None:
     """Raise unless every declared column of ``table`` is present with its declared type."""
-    _require_columns(table, found)
+    require_columns(table, found)
     mistyped = [
         f"{field.name} is {found[field.name].dataType.simpleString()}, "
         f"not {field.dataType.simpleString()}"
@@ -109,13 +109,14 @@ def check_schema(table: str, found: T.StructType) -> None:
 
 def conform(table: str, rows: DataFrame) -> DataFrame:
     """The declared columns of ``table`` in their declared types. Unfit values become null."""
-    _require_columns(table, rows.schema)
+    require_columns(table, rows.schema)
     return rows.select(
         *(F.col(field.name).try_cast(field.dataType).alias(field.name) for field in SCHEMAS[table])
     )
 
 
-def _require_columns(table: str, found: T.StructType) -> None:
+def require_columns(table: str, found: T.StructType) -> None:
+    """Raise unless every declared column of ``table`` is present, in any type."""
     missing = [name for name in SCHEMAS[table].names if name not in found.names]
     if missing:
         raise SchemaError(f"{table} lacks the columns {', '.join(missing)}")

@@ -16,15 +16,14 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from onsetflow.sources.files import glob
-from onsetflow.sources.inputs import Location
+from onsetflow.sources.files import Location, glob
 from onsetflow.sources.scratch import shared_folder
 
 # A full version starts a new history. A compacted one sums up the history so far and continues it.
 _FULL, _COMPACTED, _CHANGES = "full", "compacted", "changes"
 _TAG = r"[\w.-]+"
 _VERSION_NAME = re.compile(rf"(\d{{10}})-({_FULL}|{_COMPACTED}|{_CHANGES})(?:-({_TAG}))?")
-_BOOKKEEPING = [T.StructField("_version", T.LongType()), T.StructField("_deleted", T.BooleanType())]
+_BOOKKEEPING = T.StructType().add("_version", "long").add("_deleted", "boolean").add("_day", "date")
 
 
 @dataclass(frozen=True)
@@ -88,12 +87,17 @@ class Table:
     """A Parquet table that can be replaced, appended to or, if it has keys, upserted.
 
     An upsert writes only the changed rows, and reading picks each key's newest row. Keys are
-    never null.
+    never null. They are stored with the changes, so a reader need not name them.
+
+    ``time`` names a time column, one of the keys if there are any, by which reads can be limited.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), time: str | None = None
+    ) -> None:
         self.spark = spark
         self.keys = list(keys)
+        self.time = time
         self.folder = VersionedFolder(spark, path)
         self._schema: T.StructType | None = None
 
@@ -133,11 +137,13 @@ class Table:
         """
         if not self.keys:
             raise ValueError(f"{self.folder.path} has no keys; append to it")
-        bookkeeping = {
-            "_version": F.lit(self.folder.next_number()).cast("long"),
-            "_deleted": F.lit(False) if delete is None else delete,
-        }
-        return self._write(rows.withColumns(bookkeeping), tag, _CHANGES)
+        number = F.lit(self.folder.next_number()).cast("long")
+        changes = rows.select(
+            "*",
+            number.alias("_version", metadata={"keys": self.keys}),
+            (F.lit(False) if delete is None else delete).alias("_deleted"),
+        )
+        return self._write(changes, tag, _CHANGES)
 
     def compact(self) -> None:
         """Fold all changes into one version, after which older folders are no longer read."""
@@ -146,14 +152,14 @@ class Table:
     def read(
         self,
         *,
-        where: Column | None = None,
+        since: Column | None = None,
         matching: DataFrame | None = None,
         before: str | None = None,
     ) -> DataFrame:
         """The current rows, or the rows as they were before the write tagged ``before``.
 
-        ``where`` is a condition on key columns, and ``matching`` holds wanted values of some key
-        columns. Both apply at the scan, before each key's newest row is picked.
+        ``since`` is the first wanted date of ``time``, and ``matching`` holds wanted values of some
+        key columns. Both apply at the scan, before each key's newest row is picked.
         """
         versions = self._current_versions(before)
         if not versions:
@@ -161,20 +167,22 @@ class Table:
 
         def scan(chosen: Sequence[Version]) -> DataFrame:
             rows = self._load([version.path for version in chosen])
-            if where is not None:
-                rows = rows.where(where)
+            if since is not None:
+                # Spark skips Parquet row groups by dates, but not by times without a zone.
+                rows = rows.where((F.col("_day") >= since) | F.isnull("_day"))
             if matching is not None:
                 rows = rows.join(matching.distinct(), matching.columns, "left_semi")
             return rows
 
-        if not self.keys or len(versions) == 1:
+        keys = self.keys or self._schema_of(versions[0].path)["_version"].metadata.get("keys")
+        if not keys or len(versions) == 1:
             return _visible(scan(versions))
         if versions[-1].kind == _CHANGES:
-            return _visible(self._newest(scan(versions)))
+            return _visible(_newest(scan(versions), keys))
         # Subtracting the few changed keys spares the full version a shuffle.
         changes = scan(versions[:-1])
-        kept = scan(versions[-1:]).join(changes, self.keys, "left_anti")
-        return _visible(self._newest(changes).unionByName(kept))
+        kept = scan(versions[-1:]).join(changes, keys, "left_anti")
+        return _visible(_newest(changes, keys).unionByName(kept))
 
     def _current_versions(self, before: str | None) -> list[Version]:
         """The versions that make up the table, newest first."""
@@ -187,25 +195,31 @@ class Table:
     def _write(
         self, rows: DataFrame, tag: str | None, kind: str, partition_by: Sequence[str] = ()
     ) -> DataFrame:
+        if self.time:
+            rows = rows.withColumn("_day", F.col(self.time).cast("date"))
         path = self.folder.write(rows.write.format("parquet").partitionBy(*partition_by), tag, kind)
         self._schema = rows.schema
         return _visible(self._load([path]))
 
-    def _load(self, paths: Sequence[str]) -> DataFrame:
+    def _schema_of(self, path: str) -> T.StructType:
+        """The table's columns with the bookkeeping ones, which full versions read as null."""
         if self._schema is None:
-            self._schema = self.spark.read.parquet(paths[0]).schema
+            self._schema = self.spark.read.parquet(path).schema
         absent = [field for field in _BOOKKEEPING if field.name not in self._schema.names]
-        schema = T.StructType([*self._schema, *absent])
+        return T.StructType([*self._schema, *absent])
+
+    def _load(self, paths: Sequence[str]) -> DataFrame:
+        schema = self._schema_of(paths[0])
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*changes.drop(*self.keys).columns), "_version").alias("newest")
-        rows = changes.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
-        return rows.select(*changes.columns)
+
+def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    newest = F.max_by(F.struct(*changes.drop(*keys).columns), "_version").alias("newest")
+    return changes.groupBy(*keys).agg(newest).select(*keys, "newest.*").select(*changes.columns)
 
 
 def _visible(rows: DataFrame) -> DataFrame:
-    return rows.where("_deleted IS NOT TRUE").drop("_version", "_deleted")
+    return rows.where("_deleted IS NOT TRUE").drop(*_BOOKKEEPING.names)
 
 
 class Store:
@@ -221,5 +235,5 @@ class Store:
     def folder(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, self.path(name))
 
-    def table(self, name: str, keys: Sequence[str] = ()) -> Table:
-        return Table(self.spark, self.path(name), keys)
+    def table(self, name: str, keys: Sequence[str] = (), time: str | None = None) -> Table:
+        return Table(self.spark, self.path(name), keys, time)

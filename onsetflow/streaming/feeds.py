@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from onsetflow.functions.times import epoch_seconds
-from onsetflow.sources.files import is_folder
-from onsetflow.sources.inputs import Inputs, Location, locate, read_at, read_input
+from onsetflow.sources.files import Location, is_folder
+from onsetflow.sources.inputs import Inputs, locate, read_at, read_input
 from onsetflow.sources.schemas import SCHEMAS
 from onsetflow.sources.store import Store, Table
 

@@ -14,7 +14,7 @@ from onsetflow.operators.series import sample
 from onsetflow.plans.cohort.actions import first_action_measures, with_care_stage
 from onsetflow.plans.risk.linear import LinearModel
 from onsetflow.sources.store import Table
-from onsetflow.streaming.state import accumulated, from_earliest, update_series
+from onsetflow.streaming.state import accumulated, first_day, update_series
 
 
 def _latest_samples(model: LinearModel) -> dict[str, Measure]:
@@ -78,7 +78,7 @@ def update_episodes(
     series = ["stay_id", "target"]
     new_times = alerts.select(*series, "t").distinct()
     if seen.exists(before=tag):
-        known = seen.read(where=from_earliest(alerts, "t"), before=tag)
+        known = seen.read(since=first_day(alerts, "t"), before=tag)
         new_times = new_times.join(known, new_times.columns, "left_anti")
     new_times = seen.append(new_times, tag).withColumn("is_new", F.lit(True))
 

@@ -7,7 +7,7 @@ from onsetflow.functions.times import DAY, HOUR, shift
 from onsetflow.operators.joins import band_join, lookup
 from onsetflow.plans.cohort.suspicion import NEXT, PRIOR, CultureWindow
 from onsetflow.sources.store import Table
-from onsetflow.streaming.state import from_earliest
+from onsetflow.streaming.state import first_day
 
 
 def timed_events(results: DataFrame, orders: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def append_pairs(
         return
     reach = max(window.before_hours, window.after_hours) * HOUR
     old = seen.read(
-        where=from_earliest(events, "time", margin=reach),
+        since=first_day(events, "time", margin=reach),
         matching=events.select("subject_id"),
         before=tag,
     )

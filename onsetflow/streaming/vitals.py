@@ -32,21 +32,23 @@ from onsetflow.streaming.state import accumulated, update_series
 
 def update_bins(bins: Table, readings: DataFrame, tag: str) -> None:
     """Keep statistics and slope per stay, vital and ``bin_start`` current."""
-    summaries = accumulated(bins, readings, reading_measures(), tag, "bin_start")
+    summaries = accumulated(bins, readings, reading_measures(), tag)
     bins.upsert(with_statistics(summaries, boundaries_crossed), tag)
 
 
 def closed_bins(readings: DataFrame, size: timedelta, patience: timedelta) -> DataFrame:
     """A watermarked aggregation that emits a bin once the feed is ``patience`` past its end."""
-    # Watermarks need instants. Counting from 1970 makes them without the session's time zone.
-    instant = F.timestamp_seconds(epoch_seconds("charttime"))
+    # A watermark needs instants, and starts in 1970. Counting seconds avoids the session's time
+    # zone, and moving them on by whole bins puts every possible time after that start.
+    head_start = 2000 * 365 * DAY // size * size // SECOND
+    instant = F.timestamp_seconds(epoch_seconds("charttime") + head_start)
     summaries = (
         readings.where(~arrived_late("charttime", "storetime", patience))
         .withColumn("instant", instant)
         .withWatermark("instant", _duration(patience))
         .groupBy(F.window("instant", _duration(size)), "stay_id", "vital")
         .agg(*aggregates(reading_measures()))
-        .withColumn("bin_start", bin_start(F.unix_seconds("window.start"), SECOND))
+        .withColumn("bin_start", bin_start(F.unix_seconds("window.start") - head_start, SECOND))
     )
     return with_statistics(summaries, boundaries_crossed).select(*BIN_KEYS, *STATISTICS, "slope")
 
@@ -57,7 +59,7 @@ def _duration(span: timedelta) -> str:
 
 def update_fused(bins: Table, readings: DataFrame, tag: str) -> None:
     """Keep one signal's fused level current. Both sources stay stored, and the better one shows."""
-    sources = accumulated(bins, readings, by_source(level_measures()), tag, "bin_start")
+    sources = accumulated(bins, readings, by_source(level_measures()), tag)
     bins.upsert(fused_levels(sources).drop("sum_val", "last"), tag)
 
 
@@ -87,7 +89,7 @@ def with_sliding_windows(readings: DataFrame, length: timedelta, step: timedelta
 def update_warnings(windows: Table, warnings: Table, readings: DataFrame, tag: str) -> None:
     """Warn of windows with a worrying change, and withdraw warnings that later readings undo."""
     measures = {"count_val": tally(), **trend_measures()}
-    touched = windows.upsert(accumulated(windows, readings, measures, tag, "window_start"), tag)
+    touched = windows.upsert(accumulated(windows, readings, measures, tag), tag)
     judged = touched.select(
         *warnings.keys,
         "count_val",
@@ -122,4 +124,4 @@ def update_multimodal(hours: Table, rows: DataFrame, tag: str, embedding_size: i
         "n_notes": F.zeroifnull(notes.weight_column),
         "note_embedding": notes.result(),
     }
-    hours.upsert(accumulated(hours, rows, measures, tag, "hour_start").withColumns(results), tag)
+    hours.upsert(accumulated(hours, rows, measures, tag).withColumns(results), tag)

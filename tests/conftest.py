@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from onsetflow.session import local_session
+from tests.awkward import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -11,7 +12,7 @@ def spark():
     # A zone with daylight saving exposes any result that depends on the session's zone.
     settings = {"spark.sql.session.timeZone": "America/New_York"}
     session = local_session(cores=4, settings=settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -19,3 +20,13 @@ def spark():
 def data_dir() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(data_dir) -> Path:
+    return data_dir / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> Path:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))

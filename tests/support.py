@@ -1,23 +1,34 @@
 """Helpers that build small tables and compare results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from importlib import import_module
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from onsetflow.cli import available_jobs
 from onsetflow.sources.schemas import SCHEMAS
+from onsetflow.sources.store import VersionedFolder
 
 JOBS = available_jobs()
 
+# Keeps Spark from merging the partitions of small data, so that work crosses their boundaries.
+MANY_PARTITIONS = {
+    "spark.sql.shuffle.partitions": "7",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 Records = Iterable[Mapping[str, object]]
 
 
@@ -32,7 +43,19 @@ def arrow_table(name: str, records: Records) -> pa.Table:
 
 
 def table(spark: SparkSession, name: str, records: Records) -> DataFrame:
-    return spark.createDataFrame(arrow_table(name, records))
+    return spark.createDataFrame(arrow_table(name, records), SCHEMAS[name])
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """Any small DataFrame, from tuples and column definitions."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def replacing(folder: Path, **tables: DataFrame) -> dict[str, Path | DataFrame]:
+    """The inputs in ``folder``, with some tables replaced."""
+    return {path.stem: path for path in folder.glob("*.parquet")} | tables
 
 
 def write_tables(folder: Path, **tables: Records) -> Path:
@@ -81,6 +104,32 @@ def assert_same(actual: DataFrame, expected: pa.Table) -> None:
     assert_rows(rows_of(actual), rows_of(expected))
 
 
+def pairwise_auroc(scores: np.ndarray, labels: np.ndarray) -> float:
+    """The AUROC by comparing every positive with every negative."""
+    scores, labels = np.asarray(scores), np.asarray(labels)
+    return (np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2
+
+
+def run_with_stops(job: Callable[[], DataFrame]) -> DataFrame:
+    """Run ``job`` to its end, crashing and restarting it right after each of its writes."""
+    write, survived = VersionedFolder.write, set()
+
+    def write_and_crash(folder, writer, tag=None, *arguments, **options):
+        path = write(folder, writer, tag, *arguments, **options)
+        if (folder.path, tag) not in survived:
+            survived.add((folder.path, tag))
+            raise RuntimeError("simulated stop")
+        return path
+
+    with patch.object(VersionedFolder, "write", write_and_crash):
+        while True:
+            try:
+                return job()
+            except (RuntimeError, StreamingQueryException) as error:
+                if "simulated stop" not in str(error):
+                    raise
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

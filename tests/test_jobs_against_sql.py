@@ -1,15 +1,57 @@
 """Every job whose result can be stated in SQL returns exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import JOBS, assert_same, query, statement_of
+from onsetflow.sources.schemas import SCHEMAS
+from tests.awkward import write_awkward_tables
+from tests.support import JOBS, assert_same, query, statement_of, write_tables
 
 STATED_JOBS = [name for name in JOBS if statement_of(name)]
+DATA_SETS = ("sample", "awkward", "empty")
+
+
+@pytest.fixture(scope="module")
+def empty(tmp_path_factory):
+    """Settings tables, but no clinical records."""
+    folder = write_awkward_tables(tmp_path_factory.mktemp("empty"))
+    clinical = SCHEMAS.keys() - {"signal_specs", "risk_weights"}
+    return write_tables(folder, **dict.fromkeys(clinical, []))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run a few at a time because small jobs mostly wait."""
+
+    def compare(job, data_set, folder):
+        expected = query(folder, statement_of(job))
+        assert expected.num_rows > 0 or data_set == "empty"
+        assert_same(JOBS[job](spark, folder), expected)
+
+    selected = [
+        (item.callspec.params["job"], item.callspec.params["data_set"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (job, data_set): pool.submit(compare, job, data_set, request.getfixturevalue(data_set))
+        for job, data_set in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_sample_tables(spark, data_dir, job):
-    folder = data_dir / "sf0.01"
-    expected = query(folder, statement_of(job))
-    assert expected.num_rows > 0
-    assert_same(JOBS[job](spark, folder), expected)
+@pytest.mark.parametrize("data_set", DATA_SETS)
+def test_job_matches_its_statement(comparisons, job, data_set):
+    comparisons[job, data_set].result()
+
+
+@pytest.mark.parametrize("job", sorted(JOBS.keys() - STATED_JOBS))
+def test_other_jobs_accept_empty_tables(spark, empty, job):
+    rows = JOBS[job](spark, empty).collect()
+    if job == "logistic_risk_coefficients":
+        assert {row.coefficient for row in rows} == {0.0}
+    else:
+        assert rows == []

@@ -73,7 +73,11 @@ def standardized_ridge(strength: float) -> Penalty:
 def fit_classifiers(
     examples: DataFrame, tasks: Mapping[str, Task], penalty: Penalty
 ) -> dict[str, Classifier]:
-    """Fit one classifier per task. A task without labelled rows gets zero coefficients."""
+    """Fit one classifier per task. A task without labelled rows gets zero coefficients.
+
+    The examples are cached between passes. If they are stored or checkpointed, a lost executor
+    costs only a re-read of its share.
+    """
     columns = list(dict.fromkeys(name for task in tasks.values() for name in task.features))
     matrix = examples.select(
         *(task.label.cast("double").alias(f"y{i}") for i, task in enumerate(tasks.values())),

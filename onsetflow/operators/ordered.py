@@ -71,6 +71,19 @@ def with_row_number(
     return counted.withColumn(name, F.zeroifnull(name) + 1)
 
 
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], time: str, slice_length: timedelta = DAY
+) -> DataFrame:
+    """Add the struct ``previous``: the other columns of the key's row before, or null.
+
+    A key has at most one row per ``time``.
+    """
+    # Carrying the whole row lets both evaluations of ``rows`` share one shuffle.
+    row = F.struct(time, *rows.drop(time, *keys).columns)
+    slices = bin_index(time, slice_length)
+    return with_preceding(rows, keys, [time], {"previous": highest(row)}, slices)
+
+
 def with_run_number(
     intervals: DataFrame,
     name: str,

@@ -61,9 +61,14 @@ def first_actions(actions: DataFrame) -> DataFrame:
     return actions.groupBy("subject_id").agg(*aggregates(first_action_measures()))
 
 
-def with_care_stage(rows: DataFrame, firsts: DataFrame, at: ColumnOrName) -> DataFrame:
-    """Add the patient's :func:`first_actions` and stage as they stood at the time ``at``."""
+def stage_as_of(rows: DataFrame, at: ColumnOrName) -> DataFrame:
+    """In rows that have the first times, hide those after ``at`` and add the stage at that time."""
     so_far = {
         name: F.when(F.col(name) <= as_column(at), F.col(name)) for name in _FIRST_TIMES.values()
     }
-    return lookup(rows, firsts, ["subject_id"]).withColumns(so_far).withColumns(stage_columns())
+    return rows.withColumns(so_far).withColumns(stage_columns())
+
+
+def with_care_stage(rows: DataFrame, firsts: DataFrame, at: ColumnOrName) -> DataFrame:
+    """Add the patient's :func:`first_actions` and stage as they stood at the time ``at``."""
+    return stage_as_of(lookup(rows, firsts, ["subject_id"]), at)

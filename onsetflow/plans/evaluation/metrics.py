@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from onsetflow.functions.times import month_label
 from onsetflow.operators.joins import lookup
 from onsetflow.operators.ranking import exact_metrics, precision, ranked_tallies, sketched_auroc
-from onsetflow.plans.cohort.actions import with_care_stage
+from onsetflow.plans.cohort.actions import stage_as_of
 
 MODEL_KEYS = ("target", "variant")
 FULL_VARIANT = "full"
@@ -85,8 +85,9 @@ def ablation(scored: DataFrame) -> DataFrame:
 
 def stage_metrics(scored: DataFrame, stays: DataFrame, firsts: DataFrame) -> DataFrame:
     """Ranking metrics and the Brier score per target and care stage, for known stays."""
-    with_patient = lookup(scored, stays.select("stay_id", "subject_id"), ["stay_id"], "inner")
+    firsts_by_stay = lookup(stays.select("stay_id", "subject_id"), firsts, ["subject_id"])
+    staged = stage_as_of(lookup(scored, firsts_by_stay, ["stay_id"], "inner"), "t")
     score, positives, negatives = F.col("score"), F.col("positives"), F.col("negatives")
     squared_error = positives * (1 - score) * (1 - score) + negatives * score * score
     brier = (F.sum(squared_error) / F.sum(positives + negatives)).alias("brier")
-    return exact_metrics(with_care_stage(with_patient, firsts, "t"), ["target", "stage"], brier)
+    return exact_metrics(staged, ["target", "stage"], brier)

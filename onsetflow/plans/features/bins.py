@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from onsetflow.codes import CELSIUS_ITEM, FAHRENHEIT_ITEM
 from onsetflow.functions.measures import Measures, aggregates
 from onsetflow.functions.times import (
+    DAY,
     MINUTE,
     boundaries_crossed,
     end_within_hour,
@@ -21,6 +22,9 @@ BIN_MINUTES = 15
 BIN_KEYS = ("stay_id", "vital", "bin_start")
 FEATURES = (*STATISTICS, "slope", "prev_last_val", "delta_last")
 
+# How much of a binned series one task puts in order: at most a few thousand rows.
+BINS_SLICE = 30 * DAY
+
 _WIDE_FEATURES = {
     "min": "min_val",
     "max": "max_val",

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onsetflow.functions.measures import Measures, aggregates, highest, lowest, tally, total
-from onsetflow.functions.times import DAY, MINUTE, bin_index, elapsed_whole, floor_time
+from onsetflow.functions.times import MINUTE, elapsed_whole, floor_time
 from onsetflow.operators.joins import join_settings
-from onsetflow.operators.ordered import with_preceding
+from onsetflow.operators.ordered import with_previous
 from onsetflow.operators.series import (
     STATISTICS,
     per_source,
@@ -22,7 +22,7 @@ from onsetflow.operators.series import (
     with_delta,
     with_statistics,
 )
-from onsetflow.plans.features.bins import BIN_MINUTES, reading_measures
+from onsetflow.plans.features.bins import BIN_MINUTES, BINS_SLICE, reading_measures
 from onsetflow.plans.features.readings import LOOKBACK_HOURS, in_lookback
 from onsetflow.sources.inputs import literal_table
 from onsetflow.sources.schemas import SCHEMAS
@@ -154,8 +154,6 @@ def whole_stay_fused(
         "last_val",
         F.zeroifnull(displaced).alias("n_displaced"),
     )
-    previous = {"previous": highest(sample("bin_start", "last_val"))}
-    month = bin_index("bin_start", 30 * DAY)
-    linked = with_preceding(fused, series, ["bin_start"], previous, month)
-    delta = F.col("last_val") - F.col("previous.value")
+    linked = with_previous(fused, series, "bin_start", BINS_SLICE)
+    delta = F.col("last_val") - F.col("previous.last_val")
     return linked.select(*fused.columns, delta.alias("delta_last"))

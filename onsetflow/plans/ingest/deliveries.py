@@ -12,10 +12,10 @@ from onsetflow.sources.schemas import SCHEMAS
 from onsetflow.sources.store import Store
 
 
-def csv_delivery(store: Store, inputs: Inputs, table: str) -> str:
-    """Export an input table as CSV files, once per store, and return their folder."""
+def csv_delivery(store: Store, inputs: Inputs, table: str, tag: str | None = None) -> str:
+    """Export an input table as CSV files, once per ``tag``, and return their folder."""
     rows = read_input(store.spark, inputs, table)
-    return store.folder(f"deliveries/{table}").write(csv_writer(rows), tag="export")
+    return store.folder(f"deliveries/{table}").write(csv_writer(rows), tag)
 
 
 def load_deliveries(store: Store, folders: Mapping[str, str]) -> dict[str, DataFrame]:

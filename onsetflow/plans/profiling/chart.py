@@ -8,9 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onsetflow.functions.measures import highest
 from onsetflow.functions.times import DAY, HOUR, MINUTE, bin_index, boundaries_crossed, elapsed
-from onsetflow.operators.ordered import with_preceding
+from onsetflow.operators.ordered import with_previous
 from onsetflow.plans.features.bins import BIN_MINUTES
 
 # A quantile's rank is off by at most one in this many values.
@@ -73,25 +72,20 @@ def delay_profile(readings: DataFrame) -> DataFrame:
 def sampling_gaps(readings: DataFrame, bin_minutes: int = BIN_MINUTES) -> DataFrame:
     """Per stay and vital, the minutes between distinct reading times and the share of bins hit."""
     series, size = ["stay_id", "vital"], bin_minutes * MINUTE
-    times = with_preceding(
-        readings.select(*series, "charttime").distinct(),
-        series,
-        ["charttime"],
-        {"previous": highest("charttime")},
-        bin_index("charttime", DAY),
+    times = with_previous(readings.select(*series, "charttime").distinct(), series, "charttime")
+    previous = F.col("previous.charttime")
+    gaps = times.groupBy(*series, elapsed(previous, "charttime", MINUTE).alias("gap")).agg(
+        F.count("*").alias("n"),
+        F.count_if(boundaries_crossed(previous, "charttime", size) > 0).alias("n_new_bins"),
+        F.min("charttime").alias("first_time"),
+        F.max("charttime").alias("last_time"),
     )
-    steps = times.withColumns(
-        {
-            "gap": elapsed("previous", "charttime", MINUTE),
-            "new_bin": boundaries_crossed("previous", "charttime", size) > 0,
-        }
-    )
-    n_bins = boundaries_crossed(F.min("charttime"), F.max("charttime"), size) + 1
-    # The median keeps a count per distinct gap. Gaps add up to the length of the stay, so their
-    # number grows only with its square root, however densely the stay is sampled.
-    return steps.groupBy(*series).agg(
-        F.count("*").alias("n_times"),
-        F.median("gap").alias("median_gap"),
+    n_bins = boundaries_crossed(F.min("first_time"), F.max("last_time"), size) + 1
+    # Gaps add up to the length of the stay, so the number of distinct ones that the percentile
+    # has to hold grows only with its square root, however densely the stay is sampled.
+    return gaps.groupBy(*series).agg(
+        F.sum("n").alias("n_times"),
+        F.percentile("gap", 0.5, F.col("n")).alias("median_gap"),
         F.max("gap").alias("max_gap"),
-        ((F.count_if("new_bin") + 1) / n_bins).alias("coverage"),
+        ((F.sum("n_new_bins") + 1) / n_bins).alias("coverage"),
     )

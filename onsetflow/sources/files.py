@@ -2,6 +2,7 @@
 
 import os
 import re
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,10 @@ def _resolve(spark: SparkSession, location: str) -> tuple:
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
     return file_system.isDirectory(path)
@@ -23,8 +28,7 @@ def is_folder(spark: SparkSession, location: str) -> bool:
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths within ``folder`` that match ``pattern``; none if the folder does not exist."""
-    literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    file_system, path = _resolve(spark, f"{literal_folder}/{pattern}")
+    file_system, path = _resolve(spark, f"{_without_wildcards(folder)}/{pattern}")
     found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path))
     if found is None:
         return []
@@ -40,6 +44,7 @@ def fingerprint(*tables: DataFrame) -> str:
     files = [table.inputFiles() for table in tables]
     if not all(files):
         return uuid4().hex
-    listing = tables[0].sparkSession.read.format("binaryFile").load(sorted(set().union(*files)))
+    paths = [_without_wildcards(unquote(uri)) for uri in set().union(*files)]
+    listing = tables[0].sparkSession.read.format("binaryFile").load(paths)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return listing.agg(F.hex(digest)).first()[0]

@@ -145,9 +145,10 @@ class Table:
         )
         return self._write(changes, tag, _CHANGES)
 
-    def compact(self) -> None:
-        """Fold all changes into one version, after which older folders are no longer read."""
-        self._write(self.read(), None, _COMPACTED)
+    def compact(self, max_versions: int = 1) -> None:
+        """Fold the table into one version if it has more. Older folders are then no longer read."""
+        if len(self._current_versions(None)) > max_versions:
+            self._write(self.read(), None, _COMPACTED)
 
     def read(
         self,

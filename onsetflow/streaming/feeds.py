@@ -1,12 +1,11 @@
 """Opening input tables as streams, and running a stream into its tables."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from onsetflow.functions.times import epoch_seconds
 from onsetflow.sources.files import Location, is_folder
@@ -22,11 +21,13 @@ class Pace:
     """How a live job runs.
 
     By default it works off the files that are there, in about ``batches`` micro-batches, and
-    ends. With ``every``, a trigger interval such as "1 minute", it keeps running.
+    ends. With ``every``, a trigger interval such as "1 minute", it keeps running. A table is
+    compacted whenever reading it would take more than ``max_versions`` folders.
     """
 
     batches: int = 3
     every: str | None = None
+    max_versions: int = 200
 
 
 class LiveJob:
@@ -42,6 +43,12 @@ class LiveJob:
         self.inputs = inputs
         self.pace = pace
         self.store = Store(spark, Store(spark, output).path(name))
+        self._tables: list[Table] = []
+
+    def table(self, name: str, keys: Sequence[str] = (), time: str | None = None) -> Table:
+        """A table that this job writes to and keeps compact."""
+        self._tables.append(self.store.table(name, keys, time))
+        return self._tables[-1]
 
     def feed(self, table: str) -> DataFrame:
         """An input as a stream with its declared schema, in no particular order.
@@ -80,9 +87,28 @@ class LiveJob:
                 replay.append(rows.where(span == number), f"span.{number}")
                 yield reader.parquet(f"{replay.folder.path}/*")
 
-    def run(self, stream: DataFrame, update: Callable[[DataFrame, str], object]) -> None:
+    def run(
+        self,
+        stream: DataFrame,
+        update: Callable[[DataFrame, str], object],
+        output_mode: str = "append",
+    ) -> None:
         """Call ``update`` with each micro-batch and a tag that is the same if it is retried."""
-        self._run(stream.writeStream.foreachBatch(lambda rows, n: update(rows, f"batch.{n}")))
+
+        def on_batch(rows: DataFrame, number: int) -> None:
+            update(rows, f"batch.{number}")
+            for table in self._tables:
+                table.compact(self.pace.max_versions)
+
+        every = self.pace.every
+        (
+            stream.writeStream.outputMode(output_mode)
+            .foreachBatch(on_batch)
+            .option("checkpointLocation", self.store.path("progress"))
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .start()
+            .awaitTermination()
+        )
 
     def run_aggregation(self, aggregated: DataFrame, table: Table, output_mode: str) -> None:
         """Upsert the results of a streaming aggregation, which keeps its state in Spark's store.
@@ -90,14 +116,7 @@ class LiveJob:
         A retried batch must be read in full for its state to be committed, so it is not skipped
         by its tag. Its rows are complete values, which are harmless to write twice.
         """
-        writer = aggregated.writeStream.outputMode(output_mode)
-        self._run(writer.foreachBatch(lambda rows, _: table.upsert(rows)))
-
-    def _run(self, writer: DataStreamWriter) -> None:
-        every = self.pace.every
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = writer.option("checkpointLocation", self.store.path("progress"))
-        writer.trigger(**trigger).start().awaitTermination()
+        self.run(aggregated, lambda rows, _tag: table.upsert(rows), output_mode)
 
     def _watched_folder(self, table: str) -> str | None:
         source = locate(self.inputs, table)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from onsetflow.functions.measures import Measure, highest
 from onsetflow.functions.numeric import count_present
-from onsetflow.functions.times import DAY, bin_index, shift
+from onsetflow.functions.times import bin_index, shift
 from onsetflow.operators.changes import changed_rows
 from onsetflow.operators.ordered import with_preceding
 from onsetflow.operators.series import sample
 from onsetflow.plans.cohort.actions import first_action_measures, with_care_stage
+from onsetflow.plans.features.bins import BINS_SLICE
 from onsetflow.plans.risk.linear import LinearModel
 from onsetflow.sources.store import Table
 from onsetflow.streaming.state import accumulated, first_day, update_series
@@ -35,11 +36,11 @@ def update_risk_history(history: Table, readings: DataFrame, tag: str, model: Li
 
     def score(bins: DataFrame) -> DataFrame:
         earlier = {f"earlier_{column}": highest(column) for column in model.items}
-        month = bin_index("bin_end", 30 * DAY)
+        slices = bin_index("bin_end", BINS_SLICE)
         carried = {column: F.greatest(column, f"earlier_{column}") for column in model.items}
         previous_risk = model.risk(lambda column: F.col(f"earlier_{column}.value"))
         return (
-            with_preceding(bins, ["stay_id"], ["bin_end"], earlier, month)
+            with_preceding(bins, ["stay_id"], ["bin_end"], earlier, slices)
             .withColumns(carried)
             .withColumns(_risk_columns(model))
             .withColumn("prev_risk", F.when(count_present(earlier) > 0, previous_risk))

@@ -12,16 +12,15 @@ from onsetflow.functions.times import (
     HOUR,
     SECOND,
     arrived_late,
-    bin_index,
     bin_start,
     boundaries_crossed,
     epoch_seconds,
     floor_time,
 )
 from onsetflow.functions.vectors import VectorMean
-from onsetflow.operators.ordered import with_preceding
+from onsetflow.operators.ordered import with_previous
 from onsetflow.operators.series import STATISTICS, sample, with_statistics
-from onsetflow.plans.features.bins import BIN_KEYS, reading_measures
+from onsetflow.plans.features.bins import BIN_KEYS, BINS_SLICE, reading_measures
 from onsetflow.plans.features.fusion import by_source, fused_levels, level_measures
 from onsetflow.plans.features.readings import vital_readings, vital_values
 from onsetflow.plans.features.trends import TRENDS, change, trend_measures
@@ -67,14 +66,13 @@ def update_deltas(deltas: Table, readings: DataFrame, tag: str) -> None:
     """Keep each bin's last value and its change from the previous non-empty bin current."""
 
     def link(bins: DataFrame) -> DataFrame:
-        previous = {"previous": highest(sample("bin_start", "last.value"))}
-        month = bin_index("bin_start", 30 * DAY)
-        return with_preceding(bins, ["stay_id", "vital"], ["bin_start"], previous, month).select(
+        last, previous_last = F.col("last.value"), F.col("previous.last.value")
+        return with_previous(bins, ["stay_id", "vital"], "bin_start", BINS_SLICE).select(
             *bins.columns,
-            F.col("last.value").alias("last_val"),
-            F.col("previous.time").alias("prev_bin_start"),
-            F.col("previous.value").alias("prev_last_val"),
-            (F.col("last.value") - F.col("previous.value")).alias("delta_last"),
+            last.alias("last_val"),
+            F.col("previous.bin_start").alias("prev_bin_start"),
+            previous_last.alias("prev_last_val"),
+            (last - previous_last).alias("delta_last"),
         )
 
     update_series(deltas, readings, {"last": highest(sample("charttime", "valuenum"))}, link, tag)

@@ -115,13 +115,14 @@ def test_a_dataframe_input_is_cast_safely(spark):
 
 
 def test_fingerprint_follows_the_files(spark, tmp_path, pairs):
+    folder = write_tables(tmp_path / "with space", cohort=[])
+
     def current():
-        return fingerprint(read_input(spark, tmp_path, "cohort"))
+        return fingerprint(read_input(spark, folder, "cohort"))
 
-    write_tables(tmp_path, cohort=[])
     first = current()
     assert current() == first
-    write_tables(tmp_path, cohort=[{"stay_id": 1}])
+    write_tables(folder, cohort=[{"stay_id": 1}])
     assert current() != first
     assert fingerprint(pairs((1, "a"))) != fingerprint(pairs((1, "a")))
 

@@ -30,6 +30,14 @@ def test_a_job_stopped_after_every_write_still_ends_right(spark, awkward, tmp_pa
     assert len(list(tmp_path.glob("*/progress/commits/[0-9]*"))) >= 2
 
 
+@pytest.mark.parametrize("job", ["stream_vital_bins", "stream_risk_alerts"])
+def test_compacting_between_batches_changes_nothing(spark, awkward, tmp_path, job):
+    pace = Pace(batches=4, max_versions=2)
+    result = run_with_stops(lambda: JOBS[job](spark, awkward, tmp_path, pace=pace))
+    assert_same(result, query(awkward, statement_of(job)))
+    assert any("compacted" in file for file in result.inputFiles())
+
+
 class Ward:
     """Input folders that a test adds files to between runs of a live job."""
 

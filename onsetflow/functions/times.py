@@ -36,6 +36,11 @@ def interval(span: timedelta) -> Column:
     return F.expr(f"INTERVAL {span // TICK} MICROSECONDS")
 
 
+def duration(span: timedelta) -> str:
+    """A span in the form that windows and watermarks take."""
+    return f"{_whole_seconds(span)} seconds"
+
+
 def shift(time: ColumnOrName, span: timedelta) -> Column:
     """The time ``span`` later, or earlier if ``span`` is negative."""
     return as_column(time) + interval(span) if span else as_column(time)
@@ -63,6 +68,15 @@ def floor_time(time: ColumnOrName, size: timedelta) -> Column:
     return bin_start(bin_index(time, size), size)
 
 
+def window_start(time: ColumnOrName, size: timedelta, step: timedelta | None = None) -> Column:
+    """:func:`floor_time` by Spark's ``window``, which is several times cheaper on large scans.
+
+    It drops rows whose time is null, and a projection can hold only one. With ``step``, windows
+    overlap and a row is repeated for each that holds it.
+    """
+    return F.window(time, duration(size), duration(step or size))["start"]
+
+
 def floor_within_hour(time: ColumnOrName, size: timedelta) -> Column:
     """Like :func:`floor_time`, but bins restart every hour: 25 minutes gives :00, :25 and :50."""
     seconds = epoch_seconds(time)

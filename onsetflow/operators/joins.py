@@ -1,13 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from onsetflow.functions import ColumnOrName, as_column
-from onsetflow.functions.times import bin_index
+from onsetflow.functions.times import bin_index, bin_start, window_start
 
 # The most rows of a settings table or a model that are ever collected or broadcast.
 SMALL_TABLE_ROWS = 10_000
@@ -33,6 +33,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def once_per_key(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Join ``rows`` to the columns that ``compute`` adds to their distinct ``keys``.
+
+    However many rows share a key, ``compute`` sees it once. Rows whose key it drops are dropped.
+    """
+    return lookup(rows, compute(rows.select(*keys).distinct()), keys, "inner")
+
+
 def join_settings(rows: DataFrame, settings: DataFrame, key: str) -> DataFrame:
     """Inner-join ``rows`` to a settings table.
 
@@ -64,10 +74,15 @@ def band_join(
     The result has a row per pair. To aggregate events per band, use
     :mod:`onsetflow.operators.sliding`, which forms no pairs.
     """
-    blocks = F.sequence(bin_index(start, block), bin_index(end, block))
+    blocks = F.explode(F.sequence(bin_index("_start", block), bin_index("_end", block)))
+    pieces = (
+        bands.withColumns({"_start": as_column(start), "_end": as_column(end)})
+        .withColumn("_block", blocks)
+        .withColumn("_block", bin_start("_block", block))
+    )
     return (
-        events.withColumn("_block", bin_index(time, block))
-        .join(bands.withColumn("_block", F.explode(blocks)), [*keys, "_block"])
-        .where(as_column(time).between(as_column(start), as_column(end)))
-        .drop("_block")
+        events.withColumn("_block", window_start(time, block))
+        .join(pieces, [*keys, "_block"])
+        .where(as_column(time).between(F.col("_start"), F.col("_end")))
+        .drop("_block", "_start", "_end")
     )

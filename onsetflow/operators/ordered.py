@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from onsetflow.functions import ColumnOrName, as_column
-from onsetflow.functions.measures import Measures, highest, lowest, tally, total
-from onsetflow.functions.times import DAY, bin_index, shift
+from onsetflow.functions.measures import Measures, aggregates, highest, lowest, tally, total
+from onsetflow.functions.times import DAY, bin_index, shift, window_start
+from onsetflow.operators.joins import lookup
 from onsetflow.sources.scratch import materialize
 
 
@@ -31,10 +32,10 @@ def with_preceding(
     which suits any distribution but checkpoints ``rows`` at once.
     """
     if slice_by is None:
-        rows = with_even_slices(rows, "_slice", [*keys, *order])
+        sliced = with_even_slices(rows, "_slice", [*keys, *order])
     else:
-        rows = rows.withColumn("_slice", as_column(slice_by))
-    rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
+        sliced = rows.withColumn("_slice", as_column(slice_by))
+    rows = sliced.withColumns({name: measure.value for name, measure in measures.items()})
 
     def over_earlier(partition: Sequence[str], ordering: Sequence[ColumnOrName]) -> dict:
         window = Window.partitionBy(*partition).orderBy(*ordering)
@@ -47,9 +48,12 @@ def with_preceding(
         .agg(*(measure.aggregate(name).alias(name) for name, measure in measures.items()))
         .withColumns({**over_earlier(keys, ["_slice"]), "_seed": F.lit(True)})
     )
+    seeded = rows.unionByName(seeds, allowMissingColumns=True)
+    if slice_by is None:
+        # Even slices are as large as partitions, so hashing would pile several onto one task.
+        seeded = seeded.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
     return (
-        rows.unionByName(seeds, allowMissingColumns=True)
-        .withColumns(over_earlier([*keys, "_slice"], [F.asc_nulls_last("_seed"), *order]))
+        seeded.withColumns(over_earlier([*keys, "_slice"], [F.asc_nulls_last("_seed"), *order]))
         .where(F.isnull("_seed"))
         .drop("_slice", "_seed")
     )
@@ -76,11 +80,11 @@ def with_previous(
 ) -> DataFrame:
     """Add the struct ``previous``: the other columns of the key's row before, or null.
 
-    A key has at most one row per ``time``.
+    A key has at most one row per ``time``, which is not null.
     """
     # Carrying the whole row lets both evaluations of ``rows`` share one shuffle.
     row = F.struct(time, *rows.drop(time, *keys).columns)
-    slices = bin_index(time, slice_length)
+    slices = window_start(time, slice_length)
     return with_preceding(rows, keys, [time], {"previous": highest(row)}, slices)
 
 
@@ -120,13 +124,15 @@ def with_next_times(
     arbitrarily far away; the column is null if there is none.
     """
     time = as_column(time)
-    instants = events.groupBy(*keys, time.alias("_at")).agg(
-        *(F.min(F.when(condition, time)).alias(name) for name, condition in kinds.items())
-    )
-    timeline = probes.withColumns({"_at": as_column(after), "_probe": F.lit(True)}).unionByName(
-        instants, allowMissingColumns=True
+    probes = probes.withColumn("_at", as_column(after))
+    marked = events.select(
+        *keys, time.alias("_at"), *(F.when(test, time).alias(name) for name, test in kinds.items())
     )
-    backwards = [F.desc("_at"), F.asc_nulls_last("_probe")]
     measures = {name: lowest(name) for name in kinds}
-    found = with_preceding(timeline, keys, backwards, measures, -bin_index("_at", DAY))
-    return found.where("_probe").drop("_at", "_probe")
+    instants = (
+        marked.unionByName(probes.select(*keys, "_at"), allowMissingColumns=True)
+        .groupBy(*keys, "_at")
+        .agg(*aggregates(measures))
+    )
+    later = with_preceding(instants, keys, [F.desc("_at")], measures, -bin_index("_at", DAY))
+    return lookup(probes, later, [*keys, "_at"], "inner").drop("_at")

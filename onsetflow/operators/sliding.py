@@ -7,7 +7,9 @@ running aggregate forwards and one backwards through a block then answer all pro
 method of van Herk, Gil and Werman). Nothing is subtracted, so minima work and sums stay exact.
 
 Events are first reduced to one row per key and instant, and a task sees one block of a key, so
-neither a long nor a densely sampled key ends up in one place. Probe times must not be null.
+neither a long nor a densely sampled key ends up in one place. Probes that can repeat an instant
+should be reduced likewise, with :func:`onsetflow.operators.joins.once_per_key`. Probe times must
+not be null.
 """
 
 from collections.abc import Mapping, Sequence

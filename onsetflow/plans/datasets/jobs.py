@@ -6,22 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onsetflow.codes import EMBEDDING_SIZE, VITAL_ITEMS
-from onsetflow.functions.measures import mean_measures, mean_of
 from onsetflow.plans.cohort.actions import first_actions, with_care_stage
 from onsetflow.plans.cohort.tables import read_actions, read_onsets
-from onsetflow.plans.datasets import anchors, labels, points
+from onsetflow.plans.datasets import anchors, labels, point_features
 from onsetflow.plans.datasets.anchors import EARLY_GAP_HOURS
 from onsetflow.plans.datasets.labels import HORIZONS
 from onsetflow.plans.features.bins import BIN_MINUTES
 from onsetflow.plans.features.grid import Grid
-from onsetflow.plans.features.readings import (
-    LOOKBACK_HOURS,
-    observed_spans,
-    vital_readings,
-    vital_values,
-    with_trailing,
-)
-from onsetflow.plans.notes.pooling import with_mean_embedding
+from onsetflow.plans.features.readings import LOOKBACK_HOURS, observed_spans, vital_readings
 from onsetflow.sources.files import Location
 from onsetflow.sources.inputs import Inputs, read_input, read_inputs
 from onsetflow.sources.scratch import materialize
@@ -82,8 +74,8 @@ def horizon_labels(
     spark: SparkSession, inputs: Inputs, *, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
     """Mark the prediction points that an onset follows within each horizon."""
-    moments = read_input(spark, inputs, "prediction_points").drop("subject_id")
-    labelled = labels.with_onset_labels(moments, read_onsets(spark, inputs), horizons)
+    points = read_input(spark, inputs, "prediction_points").drop("subject_id")
+    labelled = labels.with_onset_labels(points, read_onsets(spark, inputs), horizons)
     return labelled.withColumnsRenamed({f"onset_{h}h": f"label_{h}h" for h in horizons})
 
 
@@ -91,15 +83,15 @@ def action_labels(
     spark: SparkSession, inputs: Inputs, *, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
     """Mark the prediction points that a blood culture or a systemic antibiotic follows soon."""
-    moments = read_input(spark, inputs, "prediction_points")
-    labelled = labels.with_action_labels(moments, read_actions(spark, inputs), horizons)
+    points = read_input(spark, inputs, "prediction_points")
+    labelled = labels.with_action_labels(points, read_actions(spark, inputs), horizons)
     return labelled.drop("subject_id", "stay_id", "t")
 
 
 def care_stage(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Place each prediction point before (1) or after (2) both culture and antibiotic."""
-    moments = read_input(spark, inputs, "prediction_points")
-    staged = with_care_stage(moments, first_actions(read_actions(spark, inputs)), "t")
+    points = read_input(spark, inputs, "prediction_points")
+    staged = with_care_stage(points, first_actions(read_actions(spark, inputs)), "t")
     return staged.drop("subject_id", "stay_id", "t")
 
 
@@ -107,23 +99,23 @@ def trailing_vital_features(
     spark: SparkSession, inputs: Inputs, *, spans: Sequence[int] = (1, 4, 12)
 ) -> DataFrame:
     """Summarise every vital over several spans of hours that end at each prediction point."""
-    moments, chart = read_inputs(spark, inputs, "prediction_points", "chartevents")
-    return points.trailing_summaries(moments, chart, spans)
+    points, chart = read_inputs(spark, inputs, "prediction_points", "chartevents")
+    return point_features.trailing_summaries(points, chart, spans)
 
 
 def known_vitals_at_points(
     spark: SparkSession, inputs: Inputs, *, lookback_hours: int = LOOKBACK_HOURS
 ) -> DataFrame:
     """Reconstruct the latest vitals that a live system would have had at each prediction point."""
-    moments, chart = read_inputs(spark, inputs, "prediction_points", "chartevents")
-    known = points.with_latest_vitals(moments, chart, hours=lookback_hours, as_known=True)
+    points, chart = read_inputs(spark, inputs, "prediction_points", "chartevents")
+    known = point_features.with_latest_vitals(points, chart, hours=lookback_hours, as_known=True)
     return known.select("point_id", *VITAL_ITEMS, F.col("n_vitals").alias("n_known"))
 
 
 def vital_trend_flags(spark: SparkSession, inputs: Inputs, *, hours: int = 4) -> DataFrame:
     """Flag the prediction points at which mean pressure has fallen or breathing has quickened."""
-    moments, chart = read_inputs(spark, inputs, "prediction_points", "chartevents")
-    return points.trend_flags(moments, chart, hours)
+    points, chart = read_inputs(spark, inputs, "prediction_points", "chartevents")
+    return point_features.trend_flags(points, chart, hours)
 
 
 def multitask_examples(
@@ -134,20 +126,21 @@ def multitask_examples(
     embedding_size: int = EMBEDDING_SIZE,
 ) -> DataFrame:
     """Store vitals, notes, stage and three four-hour targets per point at risk, by split."""
-    moments, notes = read_inputs(spark, inputs, "prediction_points", "notes")
+    tables = ("prediction_points", "chartevents", "notes")
+    points, chart, notes = read_inputs(spark, inputs, *tables)
     actions = read_actions(spark, inputs)
-    rows = labels.with_action_labels(moments, actions, [4])
+    rows = labels.with_action_labels(points, actions, [4])
     rows = labels.points_at_risk(rows, read_onsets(spark, inputs), [4])
-    rows = labels.with_split(with_care_stage(rows, first_actions(actions), "t"))
-    targets = ["onset_4h", "culture_4h", "antibiotic_4h"]
-    identity = ["point_id", "subject_id", "split", "stage"]
-    rows = rows.select(*identity, *targets, "stay_id", "t")
-    means = mean_measures(vital_values(VITAL_ITEMS))
-    rows = with_trailing(rows, _readings(spark, inputs), means)
-    examples = with_mean_embedding(rows, notes, embedding_size).select(
-        *identity,
-        F.array(*map(mean_of, VITAL_ITEMS)).alias("vital_means"),
+    rows = materialize(labels.with_split(with_care_stage(rows, first_actions(actions), "t")))
+    examples = point_features.with_multimodal_means(rows, chart, notes, embedding_size).select(
+        "point_id",
+        "subject_id",
+        "split",
+        "stage",
+        "vital_means",
         "note_embedding",
-        *targets,
+        "onset_4h",
+        "culture_4h",
+        "antibiotic_4h",
     )
     return Store(spark, output).table("multitask_examples").replace(examples, ["split"])

@@ -1,6 +1,7 @@
-"""Vital-sign features at prediction points. None looks past the point's time ``t``."""
+"""Features at prediction points. None looks past the point's time ``t``."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,13 @@ from onsetflow.operators.series import per_source
 from onsetflow.operators.sliding import with_latest
 from onsetflow.plans.features.readings import (
     LOOKBACK_HOURS,
+    per_moment,
     vital_readings,
     vital_values,
     with_trailing,
 )
 from onsetflow.plans.features.trends import TREND_ITEMS, TRENDS, change, trend_measures
+from onsetflow.plans.notes.pooling import with_mean_embedding
 
 
 def trailing_summaries(
@@ -27,13 +30,15 @@ def trailing_summaries(
     spans = sorted(set(spans))
     longest = spans[-1]
     readings, values = vital_readings(chart, items), vital_values(items)
-    wide = points.select("point_id", "stay_id", "t")
-    for hours in spans:
-        measures = mean_measures(values, f"_{hours}h")
-        if hours == longest:
-            measures |= {f"{vital}_min": lowest(value) for vital, value in values.items()}
-            measures |= {f"{vital}_max": highest(value) for vital, value in values.items()}
-        wide = with_trailing(wide, readings, measures, hours)
+
+    def with_all_spans(moments: DataFrame) -> DataFrame:
+        for hours in spans:
+            measures = mean_measures(values, f"_{hours}h")
+            if hours == longest:
+                measures |= {f"{vital}_min": lowest(value) for vital, value in values.items()}
+                measures |= {f"{vital}_max": highest(value) for vital, value in values.items()}
+            moments = with_trailing(moments, readings, measures, hours)
+        return moments
 
     def summary(vital: str) -> Column:
         return F.struct(
@@ -44,6 +49,7 @@ def trailing_summaries(
             F.col(f"{vital}_max").alias(f"max_{longest}h"),
         )
 
+    wide = per_moment(points, with_all_spans)
     per_vital = wide.select("point_id", F.inline(F.array(*map(summary, items))))
     return per_vital.where(F.col(f"count_{longest}h") > 0)
 
@@ -60,23 +66,39 @@ def with_latest_vitals(
     With ``as_known``, readings that were stored after ``t`` are passed over, as they would have
     been by a live system.
     """
-    latest = with_latest(
-        points,
-        vital_readings(chart, items),
-        ["stay_id"],
-        vital_values(items),
+    latest = partial(
+        with_latest,
+        events=vital_readings(chart, items),
+        keys=["stay_id"],
+        values=vital_values(items),
         at="t",
         time="charttime",
         within=hours * HOUR,
         arrival="storetime" if as_known else None,
     )
-    return latest.withColumn("n_vitals", count_present(items))
+    return per_moment(points, latest).withColumn("n_vitals", count_present(items))
+
+
+def with_multimodal_means(
+    points: DataFrame, chart: DataFrame, notes: DataFrame, embedding_size: int
+) -> DataFrame:
+    """Add the lookback's ``vital_means``, one element per vital, and mean ``note_embedding``."""
+
+    def means(moments: DataFrame) -> DataFrame:
+        measures = mean_measures(vital_values(VITAL_ITEMS))
+        vitals = with_trailing(moments, vital_readings(chart), measures).select(
+            *moments.columns, F.array(*map(mean_of, VITAL_ITEMS)).alias("vital_means")
+        )
+        return with_mean_embedding(vitals, notes, embedding_size)
+
+    return per_moment(points, means)
 
 
 def trend_flags(points: DataFrame, chart: DataFrame, hours: int) -> DataFrame:
     """Per point, each watched vital's change over the last ``hours`` and whether it is worrying."""
     measures = per_source(trend_measures(), "vital", TREND_ITEMS)
-    ends = with_trailing(points, vital_readings(chart, TREND_ITEMS), measures, hours)
+    readings = vital_readings(chart, TREND_ITEMS)
+    ends = per_moment(points, lambda moments: with_trailing(moments, readings, measures, hours))
     changes = {trend: change(f"{trend.vital}_first", f"{trend.vital}_last") for trend in TRENDS}
     return ends.select(
         "point_id",

@@ -12,8 +12,8 @@ from onsetflow.functions.times import (
     MINUTE,
     boundaries_crossed,
     end_within_hour,
-    floor_time,
     floor_within_hour,
+    window_start,
 )
 from onsetflow.operators.series import STATISTICS, summary_measures, with_delta, with_statistics
 from onsetflow.plans.features.readings import LOOKBACK_HOURS, in_lookback
@@ -109,13 +109,10 @@ def widen(features: DataFrame, vitals: Iterable[str]) -> DataFrame:
 
 def whole_stay_bins(readings: DataFrame, resolutions: Sequence[int]) -> DataFrame:
     """Statistics and slope over whole stays, for each bin size in minutes, from one scan."""
-    bins = (
-        F.struct(
-            F.lit(minutes).alias("bin_minutes"),
-            floor_time("charttime", minutes * MINUTE).alias("bin_start"),
-        )
-        for minutes in sorted(set(resolutions))
-    )
+    bins = {f"bin_{minutes}": minutes for minutes in resolutions}
+    for name, minutes in bins.items():
+        start = window_start("charttime", minutes * MINUTE).alias("bin_start")
+        readings = readings.withColumn(name, F.struct(start, F.lit(minutes).alias("bin_minutes")))
     summaries = (
         readings.select("*", F.inline(F.array(*bins)))
         .groupBy("bin_start", "stay_id", "vital", "bin_minutes")

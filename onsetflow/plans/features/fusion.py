@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onsetflow.functions.measures import Measures, aggregates, highest, lowest, tally, total
-from onsetflow.functions.times import MINUTE, elapsed_whole, floor_time
+from onsetflow.functions.times import MINUTE, elapsed_whole, window_start
 from onsetflow.operators.joins import join_settings
 from onsetflow.operators.ordered import with_previous
 from onsetflow.operators.series import (
@@ -70,7 +70,7 @@ def is_plausible() -> Column:
 def signal_readings(chart: DataFrame, specs: DataFrame, bin_minutes: int) -> DataFrame:
     """The plausible :func:`signal_rows` with their ``bin_start``. Nothing is clipped."""
     plausible = signal_rows(chart, specs).where(is_plausible())
-    return plausible.withColumn("bin_start", floor_time("charttime", bin_minutes * MINUTE))
+    return plausible.withColumn("bin_start", window_start("charttime", bin_minutes * MINUTE))
 
 
 def by_source(measures: Measures) -> Measures:

@@ -1,5 +1,6 @@
 """Picking vital-sign readings from the chart, and those in the hours before an anchor time."""
 
+from collections.abc import Callable
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from onsetflow.codes import VITAL_ITEMS, VitalItems
 from onsetflow.functions.measures import Measures, highest, tally
 from onsetflow.functions.times import HOUR, SECOND, elapsed, shift
-from onsetflow.operators.joins import band_join, lookup
+from onsetflow.operators.joins import band_join, lookup, once_per_key
 from onsetflow.operators.ordered import with_preceding
 from onsetflow.operators.sliding import aggregate_window
 
@@ -52,12 +53,17 @@ def in_lookback(
     )
 
 
+def per_moment(points: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add to prediction points what ``compute`` adds to their distinct ``stay_id`` and ``t``."""
+    return once_per_key(points, ["stay_id", "t"], compute)
+
+
 def with_trailing(
-    points: DataFrame, events: DataFrame, measures: Measures, hours: int = LOOKBACK_HOURS
+    moments: DataFrame, events: DataFrame, measures: Measures, hours: int = LOOKBACK_HOURS
 ) -> DataFrame:
     """Add the measures over what was charted for the stay in the ``hours`` up to ``t``."""
     return aggregate_window(
-        points, events, ["stay_id"], measures, at="t", time="charttime", before=hours * HOUR
+        moments, events, ["stay_id"], measures, at="t", time="charttime", before=hours * HOUR
     )
 
 

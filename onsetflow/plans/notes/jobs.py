@@ -1,12 +1,14 @@
 """Entry points that work on clinical notes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from onsetflow.codes import EMBEDDING_SIZE
 from onsetflow.plans.cohort.tables import read_onsets
 from onsetflow.plans.features.bins import BIN_MINUTES
 from onsetflow.plans.features.grid import Grid, dense_means
-from onsetflow.plans.features.readings import LOOKBACK_HOURS
+from onsetflow.plans.features.readings import LOOKBACK_HOURS, per_moment
 from onsetflow.plans.notes.encoding import encode_notes, learn_word_vectors
 from onsetflow.plans.notes.pooling import attention_pool, pool_by_bin, with_grid_notes
 from onsetflow.plans.notes.text import label_notes, phrase_contrast, split_sections
@@ -35,7 +37,8 @@ def note_attention_pooling(
 ) -> DataFrame:
     """Blend the recent notes at each prediction point, the more salient ones counting more."""
     points, notes = read_inputs(spark, inputs, "prediction_points", "notes")
-    return attention_pool(points, notes, embedding_size, lookback_hours)
+    pool = partial(attention_pool, notes=notes, size=embedding_size, hours=lookback_hours)
+    return per_moment(points, pool).drop("subject_id", "stay_id", "t")
 
 
 def multimodal_bins(

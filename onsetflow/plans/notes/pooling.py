@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from onsetflow.codes import EMBEDDING_SIZE
 from onsetflow.functions.measures import aggregates, lowest, tally
-from onsetflow.functions.times import HOUR, MINUTE, floor_time
+from onsetflow.functions.times import HOUR, MINUTE, window_start
 from onsetflow.functions.vectors import VectorMean
 from onsetflow.operators.sliding import aggregate_window
 from onsetflow.plans.features.bins import BIN_MINUTES
@@ -27,7 +27,7 @@ def pool_by_bin(
 ) -> DataFrame:
     """Per stay and clock bin with a note, the counts and the mean embedding."""
     mean = VectorMean("embedding", size)
-    bin_start = floor_time("charttime", bin_minutes * MINUTE).alias("bin_start")
+    bin_start = window_start("charttime", bin_minutes * MINUTE).alias("bin_start")
     return (
         notes.where(F.isnotnull("stay_id"))
         .groupBy("stay_id", bin_start)
@@ -58,33 +58,29 @@ def with_grid_notes(
 
 
 def with_mean_embedding(
-    points: DataFrame, notes: DataFrame, size: int = EMBEDDING_SIZE, hours: int = LOOKBACK_HOURS
+    moments: DataFrame, notes: DataFrame, size: int = EMBEDDING_SIZE, hours: int = LOOKBACK_HOURS
 ) -> DataFrame:
     """Add ``note_embedding``, the mean over the stay's notes of the last ``hours``, or null."""
     mean = VectorMean("embedding", size)
-    sums = with_trailing(points, embedded_notes(notes), mean.measures(), hours)
-    return sums.select(*points.columns, mean.result().alias("note_embedding"))
+    sums = with_trailing(moments, embedded_notes(notes), mean.measures(), hours)
+    return sums.select(*moments.columns, mean.result().alias("note_embedding"))
 
 
 def attention_pool(
-    points: DataFrame, notes: DataFrame, size: int = EMBEDDING_SIZE, hours: int = LOOKBACK_HOURS
+    moments: DataFrame, notes: DataFrame, size: int = EMBEDDING_SIZE, hours: int = LOOKBACK_HOURS
 ) -> DataFrame:
-    """Per point with notes in the last ``hours``, their mean weighted by softmax of salience.
+    """Per moment with notes in the last ``hours``, their mean weighted by softmax of salience.
 
-    A stable softmax subtracts the point's highest salience, which would take a row for every
-    pair of point and note. Instead, saliences are grouped into wide tiers, and a note is
+    A stable softmax subtracts the moment's highest salience, which would take a row for every
+    pair of moment and note. Instead, saliences are grouped into wide tiers, and a note is
     weighted relative to its own tier and to the next higher one. A first pass finds the tier of
-    each point's top note, and a second sums the weights of that tier. Notes further below are
+    each moment's top note, and a second sums the weights of that tier. Notes further below are
     too light to change any digit of the result.
     """
     notes = embedded_notes(notes).fillna({"salience": 0.0})
     rank = F.struct((-F.col("salience")).alias("negated_salience"), "note_id")
-    found = with_trailing(
-        points.select("point_id", "stay_id", "t"),
-        notes,
-        {"n_notes": tally(), "top": lowest(rank)},
-        hours,
-    ).where(F.isnotnull("n_notes"))
+    counted = with_trailing(moments, notes, {"n_notes": tally(), "top": lowest(rank)}, hours)
+    found = counted.where(F.isnotnull("n_notes"))
 
     salience, top_salience = F.col("salience"), -F.col("top.negated_salience")
     tiers = F.array_distinct(F.array(_tier(salience), _tier(salience) + 1))
@@ -99,7 +95,7 @@ def attention_pool(
         before=hours * HOUR,
     )
     return sums.select(
-        "point_id",
+        *moments.columns,
         "n_notes",
         mean.result().alias("embedding"),
         F.col("top.note_id").alias("top_note_id"),

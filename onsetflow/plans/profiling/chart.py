@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onsetflow.functions.times import DAY, HOUR, MINUTE, bin_index, boundaries_crossed, elapsed
+from onsetflow.functions.times import DAY, HOUR, MINUTE, boundaries_crossed, elapsed, window_start
 from onsetflow.operators.ordered import with_previous
 from onsetflow.plans.features.bins import BIN_MINUTES
 
@@ -45,11 +45,12 @@ def coverage_estimates(chart: DataFrame) -> DataFrame:
         sketch = F.hll_sketch_agg(F.when(F.isnotnull("valuenum"), key), _SKETCH_BITS)
         return F.hll_sketch_estimate(sketch)
 
-    return chart.groupBy("itemid").agg(
+    hourly = chart.withColumn("hour", window_start("charttime", HOUR))
+    return hourly.groupBy("itemid").agg(
         F.count("*").alias("n_rows"),
         F.count("valuenum").alias("n_numeric"),
         distinct(F.col("stay_id")).alias("approx_stays"),
-        distinct(F.xxhash64("stay_id", bin_index("charttime", HOUR))).alias("approx_stay_hours"),
+        distinct(F.xxhash64("stay_id", "hour")).alias("approx_stay_hours"),
     )
 
 

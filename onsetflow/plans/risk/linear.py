@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from onsetflow.codes import VitalItems
 from onsetflow.functions.numeric import clip, count_present, row_sum, sigmoid
-from onsetflow.functions.times import MINUTE, floor_time
+from onsetflow.functions.times import MINUTE, window_start
 from onsetflow.operators.joins import collect_small
 from onsetflow.plans.features.bins import BIN_MINUTES
 from onsetflow.plans.features.readings import in_lookback, vital_readings, vital_values
@@ -102,7 +102,7 @@ def top_windows(
     """The ``k`` bins before each onset whose mean vitals contribute most, and the leading vital."""
     means = (
         in_lookback(vital_readings(chart, model.items), onsets, "onset_time")
-        .groupBy("stay_id", floor_time("charttime", bin_minutes * MINUTE).alias("bin_start"))
+        .groupBy("stay_id", window_start("charttime", bin_minutes * MINUTE).alias("bin_start"))
         .agg(*(F.avg(value).alias(name) for name, value in vital_values(model.items).items()))
     )
     importance = row_sum(F.abs(term.contribution(F.col(term.column))) for term in model.terms)

@@ -14,8 +14,9 @@ from onsetflow.functions.times import (
     arrived_late,
     bin_start,
     boundaries_crossed,
+    duration,
     epoch_seconds,
-    floor_time,
+    window_start,
 )
 from onsetflow.functions.vectors import VectorMean
 from onsetflow.operators.ordered import with_previous
@@ -44,18 +45,14 @@ def closed_bins(readings: DataFrame, size: timedelta, patience: timedelta) -> Da
     summaries = (
         readings.where(~arrived_late("charttime", "storetime", patience))
         .withColumn("instant", instant)
-        .withWatermark("instant", _duration(patience))
-        .groupBy(F.window("instant", _duration(size)), "stay_id", "vital")
+        .withWatermark("instant", duration(patience))
+        .groupBy(F.window("instant", duration(size)), "stay_id", "vital")
         .agg(*aggregates(reading_measures()))
         .withColumn("bin_start", bin_start(F.unix_seconds("window.start") - head_start, SECOND))
     )
     return with_statistics(summaries, boundaries_crossed).select(*BIN_KEYS, *STATISTICS, "slope")
 
 
-def _duration(span: timedelta) -> str:
-    return f"{span // SECOND} seconds"
-
-
 def update_fused(bins: Table, readings: DataFrame, tag: str) -> None:
     """Keep one signal's fused level current. Both sources stay stored, and the better one shows."""
     sources = accumulated(bins, readings, by_source(level_measures()), tag)
@@ -78,12 +75,6 @@ def update_deltas(deltas: Table, readings: DataFrame, tag: str) -> None:
     update_series(deltas, readings, {"last": highest(sample("charttime", "valuenum"))}, link, tag)
 
 
-def with_sliding_windows(readings: DataFrame, length: timedelta, step: timedelta) -> DataFrame:
-    """Each reading once for every ``window_start`` of a clock-aligned window that holds it."""
-    window = F.window("charttime", _duration(length), _duration(step))
-    return readings.withColumn("window_start", window["start"])
-
-
 def update_warnings(windows: Table, warnings: Table, readings: DataFrame, tag: str) -> None:
     """Warn of windows with a worrying change, and withdraw warnings that later readings undo."""
     measures = {"count_val": tally(), **trend_measures()}
@@ -110,7 +101,7 @@ def multimodal_feed(chart: DataFrame, notes: DataFrame) -> DataFrame:
     readings = vital_readings(chart).select("stay_id", "charttime", "itemid", "valuenum")
     embeddings = embedded_notes(notes).select("stay_id", "charttime", "embedding")
     both = readings.unionByName(embeddings, allowMissingColumns=True)
-    return both.withColumn("hour_start", floor_time("charttime", HOUR))
+    return both.withColumn("hour_start", window_start("charttime", HOUR))
 
 
 def update_multimodal(hours: Table, rows: DataFrame, tag: str, embedding_size: int) -> None:

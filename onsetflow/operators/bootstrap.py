@@ -7,12 +7,12 @@ resample, which makes reruns and retried tasks agree.
 
 import math
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onsetflow.functions.numeric import clip
@@ -39,16 +39,7 @@ def auroc_interval(
         F.sum("positives").alias("n_positive"),
         F.sum("negatives").alias("n_negative"),
     )
-    position = sum(
-        F.zeroifnull(F.try_divide(F.col(so_far) - F.col(here) / 2, overall)) / 2
-        for so_far, here, overall in (
-            ("true_positives", "positives", "n_positive"),
-            ("false_positives", "negatives", "n_negative"),
-        )
-    )
-    bands = lookup(ranked, groups, keys).select(
-        *keys, "score", F.least(F.floor(position * _BANDS), F.lit(_BANDS - 1)).alias("band")
-    )
+    bands = lookup(ranked, groups, keys).select(*keys, "score", _band().alias("band"))
     cells = (
         lookup(scored, bands, [*keys, "score"], "inner")
         .groupBy(
@@ -57,23 +48,15 @@ def auroc_interval(
             (F.col("band") * 2 + F.col("label")).alias("cell"),
         )
         .count()
-        .repartition("group", "cluster")
-        .sortWithinPartitions("group", "cluster")
     )
+    original, estimate = F.col("resample") == 0, F.col("estimate")
     tail = (1 - confidence) / 2
     spread = (
-        cells.mapInPandas(
-            lambda batches: _resampled_histograms(batches, resamples),
-            "group long, resample int, histogram array<double>",
-        )
-        .groupBy("group", F.col("resample") % 16)
-        .applyInPandas(_histogram_aurocs, "group long, resample int, estimate double")
+        _resampled_aurocs(cells, resamples)
         .groupBy("group")
         .agg(
-            F.max(F.when(F.col("resample") == 0, F.col("estimate"))).alias("banded"),
-            F.percentile(F.when(F.col("resample") > 0, F.col("estimate")), [tail, 1 - tail]).alias(
-                "bounds"
-            ),
+            F.max(F.when(original, estimate)).alias("banded"),
+            F.percentile(F.when(~original, estimate), [tail, 1 - tail]).alias("bounds"),
         )
     )
     # Banding shifts the original sample and its resamples alike, so the shift is taken out again.
@@ -89,6 +72,32 @@ def auroc_interval(
     )
 
 
+def _band() -> Column:
+    """A ranked tally's band, from 0 for the highest scores. Both classes weigh the same."""
+
+    def share_above(so_far: str, here: str, overall: str) -> Column:
+        return F.zeroifnull(F.try_divide(F.col(so_far) - F.col(here) / 2, overall))
+
+    positives = share_above("true_positives", "positives", "n_positive")
+    negatives = share_above("false_positives", "negatives", "n_negative")
+    return F.floor((positives + negatives) / 2 * _BANDS)
+
+
+def _resampled_aurocs(cells: DataFrame, resamples: int) -> DataFrame:
+    """An ``estimate`` per group and resample, from each cluster's count per band and label."""
+
+    def sorted_by(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.repartition(*columns).sortWithinPartitions(*columns)
+
+    partial_histograms = sorted_by(cells, "group", "cluster").mapInPandas(
+        lambda batches: _resampled_histograms(batches, resamples),
+        "group long, resample int, histogram array<double>",
+    )
+    return sorted_by(partial_histograms, "group", "resample").mapInPandas(
+        _histogram_aurocs, "group long, resample int, estimate double"
+    )
+
+
 def _poisson_weights(clusters: np.ndarray, resamples: int) -> np.ndarray:
     """A weight per resample and cluster hash. Resample 0 is the original sample."""
     steps = np.arange(resamples + 1, dtype=np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
@@ -121,17 +130,13 @@ def _resampled_histograms(
         )
 
 
-def _histogram_aurocs(parts: pd.DataFrame) -> pd.DataFrame:
-    """Add up the partitions' histograms of some resamples. Those that lack a class are dropped."""
-    sums = pd.DataFrame(np.stack(parts["histogram"])).groupby(parts["resample"].to_numpy()).sum()
-    negatives, positives = sums.to_numpy()[:, 0::2], sums.to_numpy()[:, 1::2]
-    wins = (negatives * (positives.cumsum(axis=1) - positives / 2)).sum(axis=1)
-    n_pairs = negatives.sum(axis=1) * positives.sum(axis=1)
-    usable = n_pairs > 0
-    return pd.DataFrame(
-        {
-            "group": parts["group"].iloc[0],
-            "resample": sums.index[usable],
-            "estimate": wins[usable] / n_pairs[usable],
-        }
-    )
+def _histogram_aurocs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add up each resample's partial histograms. Resamples that lack a class get no AUROC."""
+    rows = chain.from_iterable(batch.itertuples(index=False) for batch in batches)
+    estimates = []
+    for (group, resample), parts in groupby(rows, key=itemgetter(0, 1)):
+        negatives, positives = sum(part.histogram for part in parts).reshape(_BANDS, 2).T
+        if n_pairs := negatives.sum() * positives.sum():
+            wins = negatives @ (positives.cumsum() - positives / 2)
+            estimates.append((group, resample, wins / n_pairs))
+    yield pd.DataFrame(estimates, columns=["group", "resample", "estimate"])

@@ -1,5 +1,6 @@
 """Expressions over free text and hand-typed fields."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -15,7 +16,8 @@ _TIME = rf"\A{_DATE}([ T]{_CLOCK}( UTC)?)?\z"
 
 def is_one_of(text: ColumnOrName, names: Iterable[str]) -> Column:
     """Whether ``text`` is one of ``names``, ignoring case and outer spaces."""
-    return F.upper(F.trim(text)).isin([name.upper() for name in names])
+    alternatives = "|".join(map(re.escape, names))
+    return F.trim(text).rlike(rf"(?iu)\A(?:{alternatives})\z")
 
 
 def parse_integer(text: ColumnOrName) -> Column:

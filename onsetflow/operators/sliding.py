@@ -37,9 +37,17 @@ def aggregate_window(
     time: ColumnOrName,
     before: timedelta,
     after: timedelta = timedelta(0),
+    reduced: bool = False,
 ) -> DataFrame:
-    """Add to each probe the measures over its key's events in ``[at - before, at + after]``."""
-    instants = events.groupBy(*keys, as_column(time).alias("_time")).agg(*aggregates(measures))
+    """Add to each probe the measures over its key's events in ``[at - before, at + after]``.
+
+    ``reduced`` says that the events have only one row per key and instant already.
+    """
+    instant = [*keys, as_column(time).alias("_time")]
+    if reduced:
+        instants = events.select(*instant, *(m.value.alias(name) for name, m in measures.items()))
+    else:
+        instants = events.groupBy(*instant).agg(*aggregates(measures))
     if not before + after:
         same_instant = probes.withColumn("_time", shift(at, after))
         return lookup(same_instant, instants, [*keys, "_time"]).drop("_time")

@@ -59,12 +59,15 @@ def per_moment(points: DataFrame, compute: Callable[[DataFrame], DataFrame]) ->
 
 
 def with_trailing(
-    moments: DataFrame, events: DataFrame, measures: Measures, hours: int = LOOKBACK_HOURS
+    moments: DataFrame,
+    events: DataFrame,
+    measures: Measures,
+    hours: int = LOOKBACK_HOURS,
+    reduced: bool = False,
 ) -> DataFrame:
     """Add the measures over what was charted for the stay in the ``hours`` up to ``t``."""
-    return aggregate_window(
-        moments, events, ["stay_id"], measures, at="t", time="charttime", before=hours * HOUR
-    )
+    window = {"at": "t", "time": "charttime", "before": hours * HOUR}
+    return aggregate_window(moments, events, ["stay_id"], measures, **window, reduced=reduced)
 
 
 def observed_spans(readings: DataFrame) -> DataFrame:

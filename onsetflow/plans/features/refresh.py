@@ -46,9 +46,10 @@ def merge_readings(
     late = materialize(
         lookback_summaries(onsets, delivered, "onset_time", lookback_hours, bin_minutes)
     )
+    of_same_stays = features.read(matching=late.select("stay_id"))
     changed = revise(
         late,
-        features.read(matching=late.select("stay_id", "vital")),
+        of_same_stays.join(late, ["stay_id", "vital"], "left_semi"),
         [*BIN_KEYS, "onset_time"],
         reading_measures(),
         lambda summaries: with_features(summaries, "onset_time", bin_minutes),

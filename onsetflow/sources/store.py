@@ -23,6 +23,7 @@ from onsetflow.sources.scratch import shared_folder
 _FULL, _COMPACTED, _CHANGES = "full", "compacted", "changes"
 _TAG = r"[\w.-]+"
 _VERSION_NAME = re.compile(rf"(\d{{10}})-({_FULL}|{_COMPACTED}|{_CHANGES})(?:-({_TAG}))?")
+_MAX_LISTED_IDS = 5_000
 _BOOKKEEPING = T.StructType().add("_version", "long").add("_deleted", "boolean").add("_day", "date")
 
 
@@ -159,21 +160,21 @@ class Table:
     ) -> DataFrame:
         """The current rows, or the rows as they were before the write tagged ``before``.
 
-        ``since`` is the first wanted date of ``time``, and ``matching`` holds wanted values of some
-        key columns. Both apply at the scan, before each key's newest row is picked.
+        ``since`` is the first wanted date of ``time``, and ``matching`` holds the wanted values of
+        an integer key. Both apply at the scan, before each key's newest row is picked.
         """
         versions = self._current_versions(before)
         if not versions:
             raise FileNotFoundError(f"{self.folder.path} has no finished version")
 
+        restrict = _restriction(matching)
+
         def scan(chosen: Sequence[Version]) -> DataFrame:
             rows = self._load([version.path for version in chosen])
             if since is not None:
                 # Spark skips Parquet row groups by dates, but not by times without a zone.
                 rows = rows.where((F.col("_day") >= since) | F.isnull("_day"))
-            if matching is not None:
-                rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-            return rows
+            return restrict(rows)
 
         keys = self.keys or self._schema_of(versions[0].path)["_version"].metadata.get("keys")
         if not keys or len(versions) == 1:
@@ -214,6 +215,22 @@ class Table:
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
 
+def _restriction(wanted: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows that have one of the ids in the single column of ``wanted``.
+
+    A short list of ids goes into the scan, which skips the row groups that lack them. So a small
+    change reads little of a large table.
+    """
+    if wanted is None:
+        return lambda rows: rows
+    (key,) = wanted.columns
+    ids = wanted.dropna().distinct()
+    listed = [str(int(row[key])) for row in ids.take(_MAX_LISTED_IDS + 1)]
+    if len(listed) > _MAX_LISTED_IDS:
+        return lambda rows: rows.join(ids, key, "left_semi")
+    return lambda rows: rows.where(f"`{key}` IN ({', '.join(listed) or 'NULL'})")
+
+
 def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     newest = F.max_by(F.struct(*changes.drop(*keys).columns), "_version").alias("newest")
     return changes.groupBy(*keys).agg(newest).select(*keys, "newest.*").select(*changes.columns)

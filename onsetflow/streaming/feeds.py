@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,8 @@ from onsetflow.sources.schemas import SCHEMAS
 from onsetflow.sources.store import Store, Table
 
 _MAX_ROWS_PER_FILE = 1_000_000
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -116,7 +119,8 @@ class LiveJob:
         A retried batch must be read in full for its state to be committed, so it is not skipped
         by its tag. Its rows are complete values, which are harmless to write twice.
         """
-        self.run(aggregated, lambda rows, _tag: table.upsert(rows), output_mode)
+        with _state_on_disk(self.spark):
+            self.run(aggregated, lambda rows, _tag: table.upsert(rows), output_mode)
 
     def _watched_folder(self, table: str) -> str | None:
         source = locate(self.inputs, table)
@@ -129,3 +133,16 @@ class LiveJob:
 
     def _per_batch(self, amount: int) -> int:
         return max(1, math.ceil(amount / self.pace.batches))
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Use RocksDB unless the session chose a store. Spark's default keeps all state on the heap."""
+    if spark.conf.get(_STATE_STORE, None) is not None:
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)

@@ -99,7 +99,7 @@ def update_episodes(
     if not episodes.exists(before=tag):
         episodes.upsert(_merge_pieces(pieces, series, max_gap), tag)
         return
-    old = episodes.read(matching=alerts.select(*series), before=tag)
+    old = episodes.read(matching=alerts.select("stay_id"), before=tag)
     new = _merge_pieces(pieces.unionByName(old), series, max_gap)
     episodes.upsert(changed_rows(old, new, episodes.keys), tag, delete=F.isnull("last_time"))
 

@@ -74,13 +74,17 @@ def test_spark_can_split_the_hot_key_of_a_lookup(spark):
         assert "skew=true" in plan_of(joined)
 
 
-def test_a_live_batch_skips_stored_files_from_before_its_time(spark, tmp_path):
+@pytest.mark.parametrize("limit", ["since", "matching"])
+def test_a_small_batch_skips_stored_files_that_it_cannot_affect(spark, tmp_path, limit):
     stored = Store(spark, tmp_path).table("bins", time="time")
-    for day in ("01", "02", "03"):
-        stored.append(frame(spark, [(at(day),)] * 100, "time timestamp_ntz"))
-    batch = frame(spark, [(at("03 12:00"),)], "time timestamp_ntz")
+    columns = "id long, time timestamp_ntz"
+    for day in (1, 2, 3):
+        rows = [(n % 20 * 3 + day, at(f"0{day}")) for n in range(200)]
+        stored.append(frame(spark, rows, columns))
+    batch = frame(spark, [(n * 3 + 3, at("03 12:00")) for n in range(20)], columns)
+    limits = {"since": first_day(batch, "time"), "matching": batch.select("id")}
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        recent = stored.read(since=first_day(batch, "time"))
-        assert len(recent.collect()) == 100
-    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() == 100
+        affected = stored.read(**{limit: limits[limit]})
+        assert len(affected.collect()) == 200
+    scan = affected._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 200

@@ -43,7 +43,13 @@ def test_upserts_insert_update_and_delete(stored, pairs):
     assert rows_of(stored().read()) == [(1, "y"), (3, "c")]
     assert rows_of(stored().read(before="second")) == [(1, "x"), (3, "c"), (4, "d")]
     assert rows_of(Table(stored().spark, stored().folder.path).read()) == [(1, "y"), (3, "c")]
-    assert rows_of(stored().read(matching=pairs((3, ""), (3, "")).select("key"))) == [(3, "c")]
+
+
+@pytest.mark.parametrize("n_wanted", [0, 1, 5_000, 6_000])
+def test_any_number_of_keys_can_be_looked_up(spark, stored, n_wanted):
+    stored().replace(spark.range(10_000).toDF("key"))
+    wanted = spark.range(n_wanted).toDF("key")
+    assert rows_of(stored().read(matching=wanted.union(wanted))) == rows_of(wanted)
 
 
 def test_a_tag_is_written_once_even_after_compaction(stored, pairs):

@@ -53,6 +53,7 @@ def logistic_corrections(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     ]
 
     def evaluate(points: Points) -> dict[tuple, Loss]:
+        # One row per group, whose number was checked.
         rows = tallies.join(F.broadcast(as_table(points)), list(keys))
         return {
             tuple(row[name] for name in sizes.columns): Loss(

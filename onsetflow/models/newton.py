@@ -61,7 +61,7 @@ def minimize(
                 next_trials[model] = (solutions[model] + point) / 2
                 continue
             step = -np.linalg.solve(loss.hessian, loss.gradient)
-            if np.abs(step).max() <= _FINAL_STEP:
+            if np.allclose(point + step, point, rtol=1e-7, atol=_FINAL_STEP):
                 solutions[model] = point + step
             else:
                 solutions[model], lowest[model] = point, loss.value

@@ -12,7 +12,7 @@ should be reduced likewise, with :func:`onsetflow.operators.joins.once_per_key`.
 not be null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -150,7 +150,7 @@ def _timeline(
     return pieces.unionByName(markers, allowMissingColumns=True)
 
 
-def _running(keys: Sequence[str], direction) -> WindowSpec:
+def _running(keys: Sequence[str], direction: Callable[[str], Column]) -> WindowSpec:
     window = Window.partitionBy(*keys, "_block").orderBy(direction("_at"), direction("_role"))
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onsetflow.functions.times import HOUR, arrived_late
 from onsetflow.operators.changes import compare
 from onsetflow.plans.cohort import courses, reports
 from onsetflow.plans.cohort.actions import blood_cultures, systemic_orders
@@ -25,8 +24,9 @@ from onsetflow.plans.cohort.suspicion import (
 )
 from onsetflow.plans.cohort.tables import cohort_export, cohort_table, read_onsets, suspicion_table
 from onsetflow.sources.csv_files import csv_writer
-from onsetflow.sources.files import Location, fingerprint
+from onsetflow.sources.files import Location
 from onsetflow.sources.inputs import Inputs, read_at, read_input, read_inputs
+from onsetflow.sources.late_rows import Delivery
 from onsetflow.sources.store import Store
 
 
@@ -164,37 +164,65 @@ def antibiotic_initiations(
     return courses.antibiotic_courses(read_input(spark, inputs, "antibiotic"), max_pause_hours)
 
 
+def _late_results(
+    results: DataFrame, delivery: Location | None, late_hours: int, *other_inputs: DataFrame
+) -> Delivery:
+    if delivery is None:
+        return Delivery.replay(results, "chartdate", late_hours, *other_inputs)
+    return Delivery.from_files(results, "microbiologyevents", delivery)
+
+
 def suspicion_refresh(
-    spark: SparkSession, inputs: Inputs, output: Location | None = None, *, late_hours: int = 48
+    spark: SparkSession,
+    inputs: Inputs,
+    output: Location | None = None,
+    *,
+    delivery: Location | None = None,
+    late_hours: int = 48,
+    window: CultureWindow = CultureWindow(),
 ) -> DataFrame:
-    """Store the suspicion table from timely results, merge the late ones in and mark changes."""
+    """Merge late culture results into the stored suspicion table, and mark the changed rows.
+
+    ``delivery`` holds the new results; earlier deliveries must be part of the inputs by now.
+    Without it, history is replayed: results stored over ``late_hours`` late are the delivery.
+    """
     orders, results = read_inputs(spark, inputs, "antibiotic", "microbiologyevents")
-    timely, late = _split_by_arrival(results, late_hours)
-    run = f"{fingerprint(orders, results)}.{late_hours}"
+    late = _late_results(results, delivery, late_hours, orders)
     table = suspicion_table(Store(spark, output))
-    table.replace_once(f"timely.{run}", lambda: suspicion_of_infection(orders, timely))
-    changed = refresh_suspicion(table, timely, late, f"late.{run}")
+    late.state_before(table, lambda: suspicion_of_infection(orders, late.known, window))
+    changed = refresh_suspicion(table, late.known, late.rows, late.tag, window)
     marks = changed.select(*table.keys, F.lit(True).alias("changed"))
     marked = table.read().join(marks, table.keys, "left").fillna({"changed": False})
     return marked.select(*changed.columns, "changed")
 
 
 def onset_cohort_refresh(
-    spark: SparkSession, inputs: Inputs, output: Location | None = None, *, late_hours: int = 48
+    spark: SparkSession,
+    inputs: Inputs,
+    output: Location | None = None,
+    *,
+    delivery: Location | None = None,
+    late_hours: int = 48,
+    window: CultureWindow = CultureWindow(),
+    rule: OnsetRule = OnsetRule(),
 ) -> DataFrame:
-    """Store the cohort from timely results, merge the late ones in and show each stay's fate."""
+    """Merge late culture results into the stored cohort, and show what became of each stay.
+
+    ``delivery`` holds the new results; earlier deliveries must be part of the inputs by now.
+    Without it, history is replayed: results stored over ``late_hours`` late are the delivery.
+    """
     orders, results, sofa = read_inputs(spark, inputs, "antibiotic", "microbiologyevents", "sofa")
-    timely, late = _split_by_arrival(results, late_hours)
-    run = f"{fingerprint(orders, results, sofa)}.{late_hours}"
-    first_load, delivery = f"timely.{run}", f"late.{run}"
+    late = _late_results(results, delivery, late_hours, orders, sofa)
     store = Store(spark, output)
     suspicion, cohort = suspicion_table(store), cohort_table(store)
-    judged = suspicion.replace_once(first_load, lambda: suspicion_of_infection(orders, timely))
-    old = cohort.replace_once(first_load, lambda: sepsis_cohort(judged, sofa))
+    judged = late.state_before(
+        suspicion, lambda: suspicion_of_infection(orders, late.known, window)
+    )
+    old = late.state_before(cohort, lambda: sepsis_cohort(judged, sofa, rule))
 
-    changed = refresh_suspicion(suspicion, timely, late, delivery)
+    changed = refresh_suspicion(suspicion, late.known, late.rows, late.tag, window)
     change_log = store.table("onset_cohort_changes")
-    refresh_cohort(cohort, change_log, suspicion.read(), changed, sofa, delivery)
+    refresh_cohort(cohort, change_log, suspicion.read(), changed, sofa, late.tag, rule)
 
     times = ("sofa_time", "suspected_infection_time")
     return compare(old, cohort.read(), cohort.keys, times).select(
@@ -202,8 +230,3 @@ def onset_cohort_refresh(
         *(F.col(side)[time].alias(f"{side}_{time}") for time in times for side in ("old", "new")),
         "action",
     )
-
-
-def _split_by_arrival(results: DataFrame, late_hours: int) -> tuple[DataFrame, DataFrame]:
-    late = arrived_late("chartdate", "storetime", late_hours * HOUR)
-    return results.where(~late), results.where(late)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onsetflow.functions.measures import lowest, tally
@@ -79,11 +79,11 @@ def rule_sensitivity(
     for limits, measures in passes.items():
         suspicions = with_nearby_scores(suspicions, scores, measures, limits)
 
-    def first_pair(name: str):
+    def first_pair(name: str) -> Column:
         pair = F.struct("suspected_infection_time", F.col(name).alias("sofa_time"))
         return F.min(F.when(F.isnotnull(name), pair)).alias(name)
 
-    def summary(rule: OnsetRule):
+    def summary(rule: OnsetRule) -> Column:
         onset, baseline_onset = F.col(columns[rule]), F.col(columns[baseline])
         delay = elapsed(onset["suspected_infection_time"], onset["sofa_time"], HOUR)
         return F.struct(

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,7 +109,7 @@ def _matching_starts(window: CultureWindow) -> Column:
     matched by whole days, and is on both sides of a start on the same day.
     """
 
-    def side(name: str, origin: Column, earliest, latest) -> Column:
+    def side(name: str, origin: Column, earliest: timedelta, latest: timedelta) -> Column:
         return F.struct(
             F.lit(name).alias("side"),
             shift(origin, earliest).alias("earliest_start"),
@@ -120,7 +121,7 @@ def _matching_starts(window: CultureWindow) -> Column:
     taken, end_of_day = F.col("charttime"), DAY - TICK
     timed = F.array(side(PRIOR, taken, TICK, before), side(NEXT, taken, -after, -TICK))
     dated = F.array(
-        side(PRIOR, _midnight(), 0 * DAY, days_before + end_of_day),
+        side(PRIOR, _midnight(), timedelta(0), days_before + end_of_day),
         side(NEXT, _midnight(), -days_after, end_of_day),
     )
     return F.when(taken.isNotNull(), timed).otherwise(dated)

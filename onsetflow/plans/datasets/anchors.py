@@ -1,5 +1,7 @@
 """Training samples that are anchored at an onset, or at a moment without one."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -122,8 +124,8 @@ def sequences(
     nothing = F.array_repeat(F.lit(None).cast("double"), len(items))
     dense = F.transform(grid.steps(), lambda step: F.coalesce(F.col("by_step")[step], nothing))
 
-    def each_cell(convert) -> Column:
-        return F.transform("dense", lambda step: F.transform(step, lambda mean: convert(mean)))
+    def each_cell(convert: Callable[[Column], Column]) -> Column:
+        return F.transform("dense", lambda step: F.transform(step, convert))
 
     return (
         anchors.join(observed, ["stay_id", "anchor"], "left")

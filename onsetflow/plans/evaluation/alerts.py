@@ -100,6 +100,7 @@ def clearest_cases(
         .where(F.col("rank_no") <= per_kind)
     )
     age = F.col("t") - F.col("charttime")
+    # There are at most three times per_kind cases, so they can be broadcast.
     latest = (
         notes.join(F.broadcast(cases), "stay_id")
         .where(F.col("charttime") <= F.col("t"))

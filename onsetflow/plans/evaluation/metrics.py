@@ -1,6 +1,6 @@
 """How well logged scores rank and match their outcomes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onsetflow.functions.times import month_label
@@ -72,7 +72,7 @@ def ablation(scored: DataFrame) -> DataFrame:
     metrics = exact_metrics(pairs.select(*MODEL_KEYS, "label", sides), [*MODEL_KEYS, "is_full"])
     names = ("auroc", "auprc")
 
-    def of_side(is_full: int, name: str):
+    def of_side(is_full: int, name: str) -> Column:
         return F.max(F.when(F.col("is_full") == is_full, F.col(name)))
 
     return metrics.groupBy(*MODEL_KEYS).agg(

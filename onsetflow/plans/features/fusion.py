@@ -74,6 +74,7 @@ def signal_readings(chart: DataFrame, specs: DataFrame, bin_minutes: int) -> Dat
 
 
 def by_source(measures: Measures) -> Measures:
+    """Each measure for the arterial and for the cuff readings, to be chosen by :func:`fuse`."""
     return per_source(measures, "source", SOURCES)
 
 

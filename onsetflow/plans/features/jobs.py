@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onsetflow.codes import POOLED_VITAL_ITEMS, VITAL_ITEMS, VitalItems
-from onsetflow.functions.times import HOUR, arrived_late
 from onsetflow.operators.changes import compare
 from onsetflow.plans.cohort.onset import earliest_onsets, sepsis_cohort
 from onsetflow.plans.cohort.suspicion import suspicion_of_infection
@@ -26,6 +25,7 @@ from onsetflow.plans.ingest.onset_lists import accepted, import_onset_list
 from onsetflow.sources.csv_files import csv_writer, read_csv
 from onsetflow.sources.files import Location, fingerprint
 from onsetflow.sources.inputs import Inputs, read_checked_inputs, read_input, read_inputs
+from onsetflow.sources.late_rows import Delivery
 from onsetflow.sources.store import Store
 
 
@@ -198,18 +198,29 @@ def stay_fused_bins(
 
 
 def vital_bins_upsert(
-    spark: SparkSession, inputs: Inputs, output: Location | None = None, *, late_hours: int = 1
+    spark: SparkSession,
+    inputs: Inputs,
+    output: Location | None = None,
+    *,
+    delivery: Location | None = None,
+    late_hours: int = 1,
 ) -> DataFrame:
-    """Store features of the timely readings, merge the late ones in and show what changed."""
+    """Merge late-charted readings into stored pre-onset features, and show what changed.
+
+    ``delivery`` holds readings that the stored features lack; the chart is then read only for a
+    first load. Without it, history is replayed: readings stored over ``late_hours`` late are the
+    delivery. The onsets must be those that the features were built for.
+    """
     onsets, chart = _onsets_and_chart(spark, inputs)
-    readings = vital_readings(chart)
-    late = arrived_late("charttime", "storetime", late_hours * HOUR)
-    run = f"{fingerprint(onsets, chart)}.{late_hours}"
+    if delivery is None:
+        late = Delivery.replay(chart, "charttime", late_hours, onsets)
+    else:
+        late = Delivery.from_files(chart, "chartevents", delivery)
     table = Store(spark, output).table("mergeable_vital_features", BIN_KEYS)
-    first_load = table.replace_once(
-        f"timely.{run}", lambda: mergeable_features(onsets, readings.where(~late))
+    first_load = late.state_before(
+        table, lambda: mergeable_features(onsets, vital_readings(late.known))
     )
-    merge_readings(table, onsets, readings.where(late), f"late.{run}")
+    merge_readings(table, onsets, vital_readings(late.rows), late.tag)
     old, new = bins.as_positive_samples(first_load), bins.as_positive_samples(table.read())
     changes = compare(old, new, BIN_KEYS, ["count_val", "prev_last_val"])
     return changes.select(*BIN_KEYS, "new.*", "action")

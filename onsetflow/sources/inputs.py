@@ -28,7 +28,7 @@ def locate(inputs: Inputs, table: str) -> str | DataFrame:
     return source if isinstance(source, DataFrame) else os.fspath(source)
 
 
-def _open(spark: SparkSession, inputs: Inputs, table: str) -> str | DataFrame:
+def resolve(spark: SparkSession, inputs: Inputs, table: str) -> str | DataFrame:
     """Like :func:`locate`, with a stored table resolved to its current rows."""
     source = locate(inputs, table)
     if isinstance(source, str) and (stored := Table(spark, source)).exists():
@@ -38,7 +38,7 @@ def _open(spark: SparkSession, inputs: Inputs, table: str) -> str | DataFrame:
 
 def read_input(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
     """One input table with its declared schema."""
-    source = _open(spark, inputs, table)
+    source = resolve(spark, inputs, table)
     if isinstance(source, DataFrame):
         return conform(table, source)
     return spark.read.schema(SCHEMAS[table]).parquet(source)
@@ -59,7 +59,7 @@ def read_checked_inputs(spark: SparkSession, inputs: Inputs, *tables: str) -> li
     Parquet fills a declared column that the files lack with nulls; this refuses such an input.
     """
     for table in tables:
-        source = _open(spark, inputs, table)
+        source = resolve(spark, inputs, table)
         if isinstance(source, str):
             check_schema(table, spark.read.parquet(source).schema)
     return read_inputs(spark, inputs, *tables)

@@ -149,7 +149,8 @@ class Table:
     def compact(self, max_versions: int = 1) -> None:
         """Fold the table into one version if it has more. Older folders are then no longer read."""
         if len(self._current_versions(None)) > max_versions:
-            self._write(self.read(), None, _COMPACTED)
+            rows = self.read()
+            self._write(rows.orderBy(self.time) if self.time else rows, None, _COMPACTED)
 
     def read(
         self,

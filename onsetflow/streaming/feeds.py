@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from onsetflow.functions.times import epoch_seconds
 from onsetflow.sources.files import Location, is_folder
-from onsetflow.sources.inputs import Inputs, locate, read_at, read_input
+from onsetflow.sources.inputs import Inputs, read_at, read_input, resolve
 from onsetflow.sources.schemas import SCHEMAS
 from onsetflow.sources.store import Store, Table
 
@@ -56,8 +56,8 @@ class LiveJob:
     def feed(self, table: str) -> DataFrame:
         """An input as a stream with its declared schema, in no particular order.
 
-        A streaming DataFrame is used as it is, and a folder is watched for new Parquet files. A
-        single file or a batch DataFrame cannot grow; it is replayed from a copy in several files.
+        A streaming DataFrame is used as it is, and a folder is watched for new Parquet files. Any
+        other input, such as a single file, is replayed from a copy in several files.
         """
         rows = read_input(self.spark, self.inputs, table)
         if rows.isStreaming:
@@ -123,7 +123,7 @@ class LiveJob:
             self.run(aggregated, lambda rows, _tag: table.upsert(rows), output_mode)
 
     def _watched_folder(self, table: str) -> str | None:
-        source = locate(self.inputs, table)
+        source = resolve(self.spark, self.inputs, table)
         return source if isinstance(source, str) and is_folder(self.spark, source) else None
 
     def _replay_copy(self, rows: DataFrame, table: str) -> str:

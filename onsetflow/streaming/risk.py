@@ -55,7 +55,8 @@ def update_patient_state(
 ) -> None:
     """Upsert the stays that have a new reading, or whose patient has a new action.
 
-    ``events`` holds readings, which name a stay, and clinical actions, which name a patient.
+    ``events`` holds readings, which name a stay, and clinical actions, which name a patient. A
+    stay that is not in ``stays`` yet keeps its readings, with a null ``subject_id``.
     """
     actions = events.where(F.isnotnull("action"))
     patients = firsts.upsert(accumulated(firsts, actions, first_action_measures(), tag), tag)
@@ -65,7 +66,9 @@ def update_patient_state(
     touched = events.where(F.isnull("action")).unionByName(restaged, allowMissingColumns=True)
     measures = {"last_time": highest("charttime"), **_latest_samples(model)}
     vitals = accumulated(state, touched, measures, tag).where(F.isnotnull("last_time"))
-    staged = with_care_stage(vitals.join(stays, "stay_id"), firsts.read(), "last_time")
+    their_patients = stays.join(touched.select("stay_id").distinct(), "stay_id", "left_semi")
+    their_firsts = firsts.read(matching=their_patients.select("subject_id"))
+    staged = with_care_stage(vitals.join(stays, "stay_id", "left"), their_firsts, "last_time")
     state.upsert(staged.withColumns(_risk_columns(model)), tag)
 
 

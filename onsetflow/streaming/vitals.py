@@ -27,7 +27,7 @@ from onsetflow.plans.features.readings import vital_readings, vital_values
 from onsetflow.plans.features.trends import TRENDS, change, trend_measures
 from onsetflow.plans.notes.pooling import embedded_notes
 from onsetflow.sources.store import Table
-from onsetflow.streaming.state import accumulated, update_series
+from onsetflow.streaming.state import accumulated, first_day, update_series
 
 
 def update_bins(bins: Table, readings: DataFrame, tag: str) -> None:
@@ -91,7 +91,8 @@ def update_warnings(windows: Table, warnings: Table, readings: DataFrame, tag: s
     )
     changes = judged.where(worrying)
     if warnings.exists(before=tag):
-        undone = judged.where(~worrying).join(warnings.read(before=tag), warnings.keys, "left_semi")
+        standing = warnings.read(since=first_day(touched, "window_start"), before=tag)
+        undone = judged.where(~worrying).join(standing, warnings.keys, "left_semi")
         changes = changes.unionByName(undone)
     warnings.upsert(changes, tag, delete=~worrying)
 

@@ -84,9 +84,7 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, in an order that small floating-point differences do not change."""
     if columns:
         result = result.select(list(columns))
-    if isinstance(result, DataFrame):
-        result = result.toArrow()
-    return sorted(zip(*(column.to_pylist() for column in result.columns)), key=_sort_key)
+    return sorted(_tuples(result), key=_sort_key)
 
 
 def assert_rows(actual: list[tuple], expected: Iterable[tuple]) -> None:
@@ -101,7 +99,7 @@ def assert_same(actual: DataFrame, expected: pa.Table) -> None:
     """Equal column names, column types and rows."""
     schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert actual.schema.simpleString() == schema.simpleString()
-    assert_rows(rows_of(actual), rows_of(expected))
+    assert_rows(_tuples(actual), _tuples(expected))
 
 
 def pairwise_auroc(scores: np.ndarray, labels: np.ndarray) -> float:
@@ -146,6 +144,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def _tuples(result: DataFrame | pa.Table) -> list[tuple]:
+    if isinstance(result, DataFrame):
+        result = result.toArrow()
+    return list(zip(*(column.to_pylist() for column in result.columns)))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is None, value) for value in row if not isinstance(value, float | list)]
     inexact = [f"{value:.6g}" for value in row if isinstance(value, float)]

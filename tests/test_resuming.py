@@ -1,5 +1,6 @@
 """Batch jobs that are stopped, repeated or given more input."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,6 +15,7 @@ from tests.support import (
     assert_same,
     at,
     query,
+    replacing,
     rows_of,
     run_with_stops,
     statement_of,
@@ -67,6 +69,27 @@ def test_a_refreshed_cohort_equals_a_fresh_one_and_its_export(spark, awkward, tm
     assert set(rows_of(fates.where("action != 'unchanged'"), "stay_id", "action")) <= set(logged)
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "fresh_job"),
+    [
+        ("suspicion_refresh", "microbiologyevents", "suspected_infection"),
+        ("vital_bins_upsert", "chartevents", "vital_bin_features"),
+    ],
+)
+def test_deliveries_add_up_and_a_repeated_one_is_ignored(
+    spark, awkward, tmp_path, job, table, fresh_job
+):
+    rows = pq.read_table(awkward / f"{table}.parquet")
+    parts = [str(tmp_path / f"part-{number}.parquet") for number in range(3)]
+    for number, part in enumerate(parts):
+        pq.write_table(rows.take(list(range(number, len(rows), 3))), part)
+    for number in (1, 2, 1):
+        inputs = replacing(awkward, **{table: spark.read.parquet(*parts[:number])})
+        merged = JOBS[job](spark, inputs, tmp_path / "output", delivery=parts[number])
+    assert_same(merged.drop("changed", "action"), query(awkward, statement_of(fresh_job)))
+    assert len(finished_writes(tmp_path)) == 3
+
+
 def test_a_late_earlier_culture_can_remove_an_onset(spark, tmp_path):
     def culture(number, taken, stored):
         return {

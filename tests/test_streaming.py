@@ -1,5 +1,7 @@
 """Live jobs under restarts, retried batches and late rows."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -48,11 +50,13 @@ class Ward:
     def deliver(self, table, *records):
         folder = self.inputs / f"{table}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(table, records), folder / f"{next(self.numbers)}.parquet")
+        # A stream must not see a file before it is complete.
+        pq.write_table(arrow_table(table, records), folder / ".incoming")
+        (folder / ".incoming").rename(folder / f"{next(self.numbers)}.parquet")
 
     def chart(self, item, values, stored=None):
         common = {"stay_id": 1, "itemid": item, "storetime": stored and at(stored)}
-        readings = [{**common, "charttime": at(time), "valuenum": v} for time, v in values.items()]
+        readings = [{**common, "charttime": at(t), "valuenum": v} for t, v in values.items()]
         self.deliver("chartevents", *readings)
 
     def run(self, job, *columns):
@@ -109,7 +113,7 @@ def test_a_warning_is_withdrawn_when_the_pressure_recovers(ward):
 def test_a_late_score_merges_two_episodes(ward):
     def scores(*times):
         common = {"stay_id": 1, "target": "onset_4h", "variant": "full", "score": 0.5}
-        ward.deliver("risk_scores", *({**common, "t": at(time)} for time in times))
+        ward.deliver("risk_scores", *({**common, "t": at(t)} for t in times))
         return ward.run("stream_risk_alerts", "first_time", "n_times")
 
     assert scores("10 02:00", "10 10:00") == [(at("10 02:00"), 1), (at("10 10:00"), 1)]
@@ -130,9 +134,52 @@ def test_an_action_restages_a_stay_and_an_old_reading_changes_nothing(ward):
     assert ward.run("stream_patient_state", "risk", "stage") == [(0.5, 2)]
 
 
+def test_readings_from_before_the_admission_record_are_not_lost(ward):
+    weight = {"vital": "pulse", "itemid": 220045, "weight": 1, "center": 80, "spread": 10}
+    write_tables(ward.inputs, risk_weights=[weight], antibiotic=[], microbiologyevents=[])
+    ward.deliver("icustays")
+    ward.chart(220045, {"10 10:00": 110})
+    assert ward.run("stream_patient_state", "risk") == []
+    ward.deliver("icustays", {"stay_id": 1, "subject_id": 9})
+    ward.chart(220045, {"10 08:00": 200})
+    assert ward.run("stream_patient_state", "risk") == [(0.5,)]
+
+
 def test_any_streaming_dataframe_can_be_the_feed(spark, ward):
     ward.chart(220045, {"10 10:00": 80})
     folder = str(ward.inputs / "chartevents.parquet")
     feed = spark.readStream.schema(SCHEMAS["chartevents"]).parquet(folder)
     bins = JOBS["stream_vital_bins"](spark, {"chartevents": feed})
     assert rows_of(bins, "vital", "mean_val") == [("heart_rate", 80.0)]
+
+
+def test_a_stored_table_is_replayed_as_it_stands(spark, tmp_path):
+    stored = Store(spark, tmp_path).table("chartevents.parquet")
+    for value in (70, 80):
+        reading = {"stay_id": 1, "itemid": 220045, "charttime": at("10"), "valuenum": value}
+        stored.replace(spark.createDataFrame(arrow_table("chartevents", [reading])))
+    assert rows_of(JOBS["stream_vital_bins"](spark, tmp_path), "mean_val") == [(80.0,)]
+
+
+def test_a_running_job_picks_up_new_files(spark, ward):
+    bins = Store(spark, ward.output).table("live_vital_bins/bins")
+
+    def wait_for(tag):
+        deadline = time.monotonic() + 120
+        while bins.folder.find(tag) is None:
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    ward.chart(220045, {"10 10:00": 80})
+    with ThreadPoolExecutor() as pool:
+        job, pace = JOBS["stream_vital_bins"], Pace(every="100 milliseconds")
+        running = pool.submit(job, spark, ward.inputs, ward.output, pace=pace)
+        try:
+            wait_for("batch.0")
+            ward.chart(220045, {"10 10:05": 90})
+            wait_for("batch.1")
+        finally:
+            for stream in spark.streams.active:
+                stream.processAllAvailable()
+                stream.stop()
+    assert rows_of(running.result(), "mean_val") == [(85.0,)]

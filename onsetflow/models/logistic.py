@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from onsetflow.functions.numeric import row_sum, sigmoid
+from onsetflow.functions.numeric import sigmoid
 from onsetflow.models.newton import Loss, Points, minimize
 from onsetflow.models.partials import sum_over_partitions
 from onsetflow.operators.joins import collect_small
@@ -39,10 +39,10 @@ class Classifier:
     def risk(self) -> Column:
         """The predicted probability. A null feature counts as 0, as it did in fitting."""
         terms = (
-            F.lit(value) if term == INTERCEPT else F.col(term) * value
+            F.lit(value) if term == INTERCEPT else F.zeroifnull(term) * value
             for term, value in sorted(self.coefficients.items())
         )
-        return sigmoid(row_sum(terms))
+        return sigmoid(sum(terms))
 
 
 def ridge_per_row(strength: float) -> Penalty:

@@ -1,6 +1,8 @@
 """Comparing and merging two states of a keyed table."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +45,7 @@ def merge_measures(
     new: DataFrame, stored: DataFrame, keys: Sequence[str], measures: Measures
 ) -> DataFrame:
     """The rows of ``new``, their measures merged with those stored for the same keys."""
-    return _merge(new, stored.select(*keys, *measures), keys, measures, "left").drop("_stored")
+    return _merge(new, stored, keys, measures, "left").select(*new.columns)
 
 
 def revise(
@@ -59,16 +61,19 @@ def revise(
     to rows of measures. The result is the rows that are new or differ from the stored ones.
     """
     revised = derive(_merge(new, stored, keys, measures, "full"))
-    same = F.struct(*stored.drop(*keys).columns).eqNullSafe(F.col("_stored"))
-    return revised.where(~same).select(*stored.columns)
+    same = (F.col(name).eqNullSafe(F.col(_stored(name))) for name in stored.drop(*keys).columns)
+    return revised.where(~reduce(and_, same)).select(*stored.columns)
+
+
+def _stored(name: str) -> str:
+    return f"_stored_{name}"
 
 
 def _merge(
     new: DataFrame, stored: DataFrame, keys: Sequence[str], measures: Measures, how: str
 ) -> DataFrame:
-    earlier = stored.select(*keys, F.struct(*stored.drop(*keys).columns).alias("_stored"))
+    earlier = stored.toDF(*(name if name in keys else _stored(name) for name in stored.columns))
     merged = {
-        name: measure.merge(F.col(f"_stored.{name}"), F.col(name))
-        for name, measure in measures.items()
+        name: measure.merge(F.col(_stored(name)), F.col(name)) for name, measure in measures.items()
     }
     return new.join(earlier, list(keys), how).withColumns(merged)

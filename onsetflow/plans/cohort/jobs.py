@@ -185,6 +185,7 @@ def suspicion_refresh(
 
     ``delivery`` holds the new results; earlier deliveries must be part of the inputs by now.
     Without it, history is replayed: results stored over ``late_hours`` late are the delivery.
+    The other settings must stay the same for as long as an output is refreshed.
     """
     orders, results = read_inputs(spark, inputs, "antibiotic", "microbiologyevents")
     late = _late_results(results, delivery, late_hours, orders)
@@ -210,6 +211,7 @@ def onset_cohort_refresh(
 
     ``delivery`` holds the new results; earlier deliveries must be part of the inputs by now.
     Without it, history is replayed: results stored over ``late_hours`` late are the delivery.
+    The other settings must stay the same for as long as an output is refreshed.
     """
     orders, results, sofa = read_inputs(spark, inputs, "antibiotic", "microbiologyevents", "sofa")
     late = _late_results(results, delivery, late_hours, orders, sofa)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from onsetflow.codes import VitalItems
-from onsetflow.functions.numeric import clip, count_present, row_sum, sigmoid
+from onsetflow.functions.numeric import count_present, sigmoid
 from onsetflow.functions.times import MINUTE, window_start
 from onsetflow.operators.joins import collect_small
 from onsetflow.plans.features.bins import BIN_MINUTES
@@ -36,7 +36,9 @@ class Term:
         return f"item_{self.itemid}".replace("-", "minus_")
 
     def z(self, value: Column) -> Column:
-        return clip((value - self.center) / self.spread, -_Z_LIMIT, _Z_LIMIT)
+        """The standardised and limited value; 0 if it is missing."""
+        z = (F.coalesce(value, F.lit(self.center)) - self.center) / self.spread
+        return F.least(F.greatest(z, F.lit(-_Z_LIMIT)), F.lit(_Z_LIMIT))
 
     def contribution(self, value: Column) -> Column:
         return self.z(value) * self.weight
@@ -63,7 +65,7 @@ class LinearModel:
     def risk(self, value_of: Callable[[str], Column] = F.col) -> Column:
         """The risk, where ``value_of`` gives the value that belongs to a term's column."""
         contributions = (term.contribution(value_of(term.column)) for term in self.terms)
-        return sigmoid(row_sum(contributions) + _BASELINE_LOG_ODDS)
+        return sigmoid(sum(contributions, start=F.lit(_BASELINE_LOG_ODDS)))
 
     def ranked_contributions(self) -> Column:
         """An array of ``vital``, ``value`` and ``contribution``, the largest in size first."""
@@ -71,17 +73,17 @@ class LinearModel:
         def entry(term: Term) -> Column:
             value = F.col(term.column)
             contribution = term.contribution(value)
+            size = F.round(F.abs(contribution), _RANK_DECIMALS)
             return F.struct(
-                (-F.round(F.abs(contribution), _RANK_DECIMALS)).alias("sort_key"),
+                F.when(value.isNull(), 1).otherwise(-size).alias("sort_key"),
                 F.lit(term.vital).alias("vital"),
                 value.alias("value"),
                 contribution.alias("contribution"),
             )
 
         ranked = F.sort_array(F.array(*map(entry, self.terms)))
-        n_present = count_present(self.items)
-        # Missing vitals have a null key and sort first.
-        return F.slice(ranked, len(self.terms) - n_present + 1, n_present)
+        # Missing vitals sort last and are cut off.
+        return F.slice(ranked, 1, count_present(self.items))
 
 
 def top_contributors(latest: DataFrame, model: LinearModel, k: int) -> DataFrame:
@@ -105,7 +107,7 @@ def top_windows(
         .groupBy("stay_id", window_start("charttime", bin_minutes * MINUTE).alias("bin_start"))
         .agg(*(F.avg(value).alias(name) for name, value in vital_values(model.items).items()))
     )
-    importance = row_sum(F.abs(term.contribution(F.col(term.column))) for term in model.terms)
+    importance = sum(F.abs(term.contribution(F.col(term.column))) for term in model.terms)
     order = F.round("importance", _RANK_DECIMALS).desc(), F.desc("bin_start")
     return (
         means.withColumn("importance", importance)

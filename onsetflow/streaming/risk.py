@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from onsetflow.functions.measures import Measure, highest
 from onsetflow.functions.numeric import count_present
-from onsetflow.functions.times import bin_index, shift
+from onsetflow.functions.times import bin_index, shift, window_start
 from onsetflow.operators.changes import changed_rows
 from onsetflow.operators.ordered import with_preceding
 from onsetflow.operators.series import sample
@@ -15,7 +15,7 @@ from onsetflow.plans.cohort.actions import first_action_measures, with_care_stag
 from onsetflow.plans.features.bins import BINS_SLICE
 from onsetflow.plans.risk.linear import LinearModel
 from onsetflow.sources.store import Table
-from onsetflow.streaming.state import accumulated, first_day, update_series
+from onsetflow.streaming.state import accumulated, first_day, revised_series
 
 
 def _latest_samples(model: LinearModel) -> dict[str, Measure]:
@@ -24,30 +24,30 @@ def _latest_samples(model: LinearModel) -> dict[str, Measure]:
     return {term.column: latest.only(F.col("itemid") == term.itemid) for term in model.terms}
 
 
-def _risk_columns(model: LinearModel) -> dict[str, Column]:
-    return {
-        "n_vitals": count_present(model.items),
-        "risk": model.risk(lambda column: F.col(f"{column}.value")),
-    }
-
-
 def update_risk_history(history: Table, readings: DataFrame, tag: str, model: LinearModel) -> None:
     """Keep a risk for every ``bin_end`` with readings, from each vital's last value by then."""
 
-    def score(bins: DataFrame) -> DataFrame:
+    def carry_forward(bins: DataFrame) -> DataFrame:
         earlier = {f"earlier_{column}": highest(column) for column in model.items}
-        slices = bin_index("bin_end", BINS_SLICE)
-        carried = {column: F.greatest(column, f"earlier_{column}") for column in model.items}
-        previous_risk = model.risk(lambda column: F.col(f"earlier_{column}.value"))
-        return (
-            with_preceding(bins, ["stay_id"], ["bin_end"], earlier, slices)
-            .withColumns(carried)
-            .withColumns(_risk_columns(model))
-            .withColumn("prev_risk", F.when(count_present(earlier) > 0, previous_risk))
-            .drop(*earlier)
+        slices = window_start("bin_end", BINS_SLICE)
+        return with_preceding(bins, ["stay_id"], ["bin_end"], earlier, slices).withColumns(
+            {column: F.greatest(column, f"earlier_{column}") for column in model.items}
+            | {name: F.col(f"{name}.value") for name in earlier}
         )
 
-    update_series(history, readings, _latest_samples(model), score, tag)
+    changed = revised_series(history, readings, _latest_samples(model), carry_forward, tag)
+    now = F.struct(*(F.col(f"{column}.value").alias(column) for column in model.items))
+    before = F.struct(*(F.col(f"earlier_{column}").alias(column) for column in model.items))
+    has_previous = count_present(f"earlier_{column}" for column in model.items) > 0
+    # Two copies of the formula would make the generated method too long for the JVM to compile.
+    risks = F.transform(F.array(now, before), lambda values: model.risk(values.getField))
+    scored = changed.withColumn("risks", risks).select(
+        *changed.columns,
+        count_present(model.items).alias("n_vitals"),
+        F.col("risks")[0].alias("risk"),
+        F.when(has_previous, F.col("risks")[1]).alias("prev_risk"),
+    )
+    history.upsert(scored, tag)
 
 
 def update_patient_state(
@@ -69,7 +69,8 @@ def update_patient_state(
     their_patients = stays.join(touched.select("stay_id").distinct(), "stay_id", "left_semi")
     their_firsts = firsts.read(matching=their_patients.select("subject_id"))
     staged = with_care_stage(vitals.join(stays, "stay_id", "left"), their_firsts, "last_time")
-    state.upsert(staged.withColumns(_risk_columns(model)), tag)
+    risk = model.risk(lambda column: F.col(f"{column}.value"))
+    state.upsert(staged.withColumns({"n_vitals": count_present(model.items), "risk": risk}), tag)
 
 
 def update_episodes(

@@ -27,7 +27,7 @@ from onsetflow.plans.features.readings import vital_readings, vital_values
 from onsetflow.plans.features.trends import TRENDS, change, trend_measures
 from onsetflow.plans.notes.pooling import embedded_notes
 from onsetflow.sources.store import Table
-from onsetflow.streaming.state import accumulated, first_day, update_series
+from onsetflow.streaming.state import accumulated, first_day, revised_series
 
 
 def update_bins(bins: Table, readings: DataFrame, tag: str) -> None:
@@ -72,7 +72,8 @@ def update_deltas(deltas: Table, readings: DataFrame, tag: str) -> None:
             (last - previous_last).alias("delta_last"),
         )
 
-    update_series(deltas, readings, {"last": highest(sample("charttime", "valuenum"))}, link, tag)
+    measures = {"last": highest(sample("charttime", "valuenum"))}
+    deltas.upsert(revised_series(deltas, readings, measures, link, tag), tag)
 
 
 def update_warnings(windows: Table, warnings: Table, readings: DataFrame, tag: str) -> None:
@@ -106,12 +107,19 @@ def multimodal_feed(chart: DataFrame, notes: DataFrame) -> DataFrame:
 
 
 def update_multimodal(hours: Table, rows: DataFrame, tag: str, embedding_size: int) -> None:
-    """Keep each stay's hourly vital means and mean note embedding current."""
+    """Keep each stay's hourly sums and counts of vitals and note embeddings current."""
+    measures = mean_measures(vital_values(VITAL_ITEMS))
+    measures |= VectorMean("embedding", embedding_size).measures()
+    hours.upsert(accumulated(hours, rows, measures, tag), tag)
+
+
+def hourly_means(hours: DataFrame, embedding_size: int) -> DataFrame:
+    """The means that the rows of :func:`update_multimodal` stand for."""
     notes = VectorMean("embedding", embedding_size)
-    measures = {**mean_measures(vital_values(VITAL_ITEMS)), **notes.measures()}
-    results = {
-        **{f"{vital}_mean": mean_of(vital) for vital in VITAL_ITEMS},
-        "n_notes": F.zeroifnull(notes.weight_column),
-        "note_embedding": notes.result(),
-    }
-    hours.upsert(accumulated(hours, rows, measures, tag).withColumns(results), tag)
+    return hours.select(
+        "stay_id",
+        "hour_start",
+        *(mean_of(vital).alias(f"{vital}_mean") for vital in VITAL_ITEMS),
+        F.zeroifnull(notes.weight_column).alias("n_notes"),
+        notes.result().alias("note_embedding"),
+    )

@@ -40,7 +40,9 @@ def attach(docs: DataFrame, found: DataFrame) -> tuple[DataFrame, Column]:
     """Add the row of ``found`` that has each document's ``KEY``, or null, as one struct column."""
     name = unused_name(docs)
     same_key = [part == F.col(name)[field] for field, part in zip(KEY, _key_parts())]
-    return docs.join(found.select(F.struct("*").alias(name)), same_key, "left"), F.col(name)
+    # These results grow with the corpus, so they are merged at every size and never broadcast.
+    results = found.select(F.struct("*").alias(name)).hint("merge")
+    return docs.join(results, same_key, "left"), F.col(name)
 
 
 def compute(

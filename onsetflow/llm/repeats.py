@@ -57,14 +57,8 @@ def repeated_spans(docs: DataFrame, min_length: int = 200, max_bucket: int = 512
         raise ValueError("min_length must be positive")
     texts = docs.select(*key_columns(), text_bytes().alias("text"))
     with Workspace(docs.sparkSession) as work:
-        anchored = work.table(texts.mapInArrow(partial(_anchor, length=min_length), _ANCHORED))
-        shared = anchored.groupBy("anchor").count().where(F.col("count") > 1)
-        suspects = work.table(
-            anchored.join(shared, "anchor", "left_semi")
-            .groupBy(*KEY)
-            .agg(F.collect_set(F.struct("start", "windows", "anchor", "lead")).alias("suspect"))
-        )
-        fragments = texts.join(suspects, KEY).mapInArrow(
+        suspects = _suspects(work, texts, min_length)
+        fragments = texts.join(suspects.hint("merge"), KEY).mapInArrow(
             partial(_cut_fragments, length=min_length), _FRAGMENTS
         )
         cleared = (
@@ -118,6 +112,18 @@ def remove_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
     return with_text(docs.where(edited.isNull() | edited.rlike(r"\S")), edited).drop(found, edited)
 
 
+def _suspects(work: Workspace, texts: DataFrame, length: int) -> DataFrame:
+    """Per document, the runs of windows whose anchor occurs again."""
+    with Workspace(work.spark) as scratch:
+        anchored = scratch.table(texts.mapInArrow(partial(_anchor, length=length), _ANCHORED))
+        shared = scratch.table(anchored.groupBy("anchor").count().where(F.col("count") > 1))
+        return work.table(
+            anchored.join(shared, "anchor", "left_semi")
+            .groupBy(*KEY)
+            .agg(F.collect_set(F.struct("start", "windows", "anchor", "lead")).alias("suspect"))
+        )
+
+
 def _anchor_length(length: int) -> int:
     return (length + 1) // 2
 

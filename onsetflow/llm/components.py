@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onsetflow.llm.workspace import Workspace
+from onsetflow.operators.joins import lookup
 
 
 def connected_components(work: Workspace, links: DataFrame) -> DataFrame:
@@ -38,12 +39,12 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node's larger neighbours under its least one."""
     least = _least_neighbours(edges).withColumnRenamed("node", "root")
-    lifted = edges.join(least, "root", "left")
+    lifted = lookup(edges, least, ["root"])
     return lifted.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node and its smaller neighbours under the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_least_neighbours(edges), "node")
+    joined = lookup(edges, _least_neighbours(edges), ["node"], "inner")
     return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()

@@ -1,7 +1,6 @@
 """Shingle sets, their MinHash signatures, and the merging of posting lists within one task."""
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -94,14 +93,14 @@ class _Sets:
         return others[100 * shared >= self._percent * (len(own) + sizes - shared)]
 
 
-def spanning_links(
+def merge_groups(
     texts: pa.Array,
     lists: np.ndarray,
     list_offsets: np.ndarray,
     groups: np.ndarray,
     similarity: Similarity,
-) -> Iterator[tuple[int, int]]:
-    """Pairs of rows that connect whatever the similar texts on common posting lists connect.
+) -> np.ndarray:
+    """Each row's least group, once similar texts on common posting lists have joined theirs.
 
     Each row is on the ``lists`` of its prefix, and rows of equal ``groups`` are connected already.
     A row merges its prefix lists to find candidates, and skips those connected with it. The long
@@ -132,7 +131,8 @@ def spanning_links(
         while len(candidates):
             for other in sets.similar(row, candidates[:step]).tolist():
                 if groups[other] != groups[row]:
-                    groups[groups == groups[row]] = groups[other]
-                    yield row, other
+                    lesser, greater = sorted(groups[[row, other]])
+                    groups[groups == greater] = lesser
             candidates, step = candidates[step:], step * 8
             candidates = candidates[groups[candidates] != groups[row]]
+    return groups

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from onsetflow.llm import arrays
 from onsetflow.llm.components import connected_components
 from onsetflow.llm.documents import KEY, KEY_FIELDS, attach, key_columns, text_bytes, unused_name
-from onsetflow.llm.minhash import Similarity, shingle_sets, signatures, spanning_links
+from onsetflow.llm.minhash import Similarity, merge_groups, shingle_sets, signatures
 from onsetflow.llm.workspace import Workspace
+from onsetflow.operators.joins import lookup
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -93,7 +94,8 @@ def _groups(docs: DataFrame, similarity: Similarity, tile_size: int) -> DataFram
 
         rooted = _with_roots(nodes.select("digest", "node", "first"), roots)
         leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
-        grouped = worded.join(rooted.join(leaders, "root").select("digest", "leader"), "digest")
+        led = lookup(rooted, leaders, ["root"], "inner")
+        grouped = worded.join(led.select("digest", "leader"), "digest")
         alone = signed.where(F.col("n_shingles") == 0).withColumn("leader", rank)
         return work.result(
             grouped.unionByName(alone).select(
@@ -133,7 +135,7 @@ def _neighbourhoods(work: Workspace, nodes: DataFrame, similarity: Similarity) -
         "node",
         (F.col("value").cast("long") * similarity.coordinates + F.col("coordinate")).alias("list"),
     )
-    shared = postings.groupBy("list").count().where(F.col("count") > 1)
+    shared = work.table(postings.groupBy("list").count().where(F.col("count") > 1))
     # The lists that hold only this node come first in its prefix, and need no posting.
     lonely = similarity.coordinates - F.size("shared")
     prefixes = work.table(
@@ -148,7 +150,7 @@ def _neighbourhoods(work: Workspace, nodes: DataFrame, similarity: Similarity) -
     )
     hubs = prefixes.groupBy("list").agg(F.min("node").alias("hub"), F.count("*").alias("count"))
     return (
-        prefixes.join(hubs.where(F.col("count") > 1), "list")
+        lookup(prefixes, hubs.where(F.col("count") > 1), ["list"], "inner")
         .groupBy("hub", "node")
         .agg(F.collect_list("list").alias("lists"))
     )
@@ -164,8 +166,8 @@ class _Linker:
     def roots(self, members: DataFrame) -> DataFrame:
         """The connected components of all similar members that share a list."""
         work = self._work
-        wanted = self._texts.join(members.select(*KEY, "node").distinct(), KEY)
-        texts = work.table(wanted.groupBy("node").agg(F.first("text").alias("text")))
+        wanted = self._texts.join(members.select(*KEY, "node").distinct().hint("merge"), KEY)
+        texts = work.table(wanted.dropDuplicates(KEY).select("node", "text"))
         sizes = work.table(members.groupBy("hub").agg(self._chunks(F.lit(True)).alias("chunks")))
 
         every_chunk = F.sequence(F.lit(0), F.col("chunks") - 1)
@@ -175,7 +177,10 @@ class _Linker:
         links = self._links(tiles.withColumn("root", F.col("node")), texts)
         roots = connected_components(work, links)
 
-        spread = members.join(sizes.where(F.col("chunks") > 1), "hub", "left_semi")
+        large = sizes.where(F.col("chunks") > 1)
+        if large.isEmpty():
+            return roots
+        spread = members.join(large, "hub", "left_semi")
         tiles = work.table(self._stray_tiles(work.table(_with_roots(spread, roots))))
         if tiles.isEmpty():
             return roots
@@ -194,7 +199,7 @@ class _Linker:
         """
         pieces = members.groupBy("hub", "root").count()
         largest = F.max(F.struct("count", "root"))["root"].alias("largest")
-        members = self._work.table(members.join(pieces.groupBy("hub").agg(largest), "hub"))
+        members = self._work.table(lookup(members, pieces.groupBy("hub").agg(largest), ["hub"]))
         strays = F.col("root") != F.col("largest")
         sizes = members.groupBy("hub").agg(
             self._chunks(strays).alias("stray"), self._chunks(~strays).alias("settled")
@@ -227,6 +232,5 @@ def _link_tiles(batches: Batches, similarity: Similarity) -> Batches:
     for batch in arrays.whole_groups(arrays.portions(batches, limit=1 << 19), "tile"):
         offsets = arrays.list_offsets(batch["lists"])
         lists, groups = batch["lists"].flatten().to_numpy(), batch["root"].to_numpy()
-        links = list(spanning_links(batch["text"], lists, offsets, groups, similarity))
-        left, right = batch["node"].to_numpy()[np.array(links, int).reshape(-1, 2).T]
-        yield pa.record_batch({"left": left, "right": right})
+        merged = merge_groups(batch["text"], lists, offsets, groups, similarity)
+        yield pa.record_batch({"left": groups, "right": merged}).filter(merged != groups)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from onsetflow.functions.measures import tally
 from onsetflow.llm.documents import text_bytes
 from onsetflow.llm.workspace import Workspace
+from onsetflow.operators.joins import lookup
 from onsetflow.operators.ordered import with_preceding
 
 # Bytes that a stored document needs besides its text.
@@ -39,7 +40,8 @@ def equal_text_links(docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias("left"), F.unhex(F.sha2("text", 256)).alias("digest")
     )
     groups = digests.groupBy("digest").agg(F.min("left").alias("right"), F.count("*").alias("n"))
-    return digests.join(groups.where(F.col("n") > 1), "digest").select("left", "right")
+    copies = lookup(digests, groups.where(F.col("n") > 1), ["digest"], "inner")
+    return copies.select("left", "right")
 
 
 def shard_documents(
@@ -132,7 +134,7 @@ def _edges(links: DataFrame, rows: DataFrame) -> DataFrame:
     )
     pairs = pairs.distinct()
     for end in pairs.columns:
-        pairs = pairs.join(rows.select(F.col("doc_id").alias(end)).distinct(), end, "left_semi")
+        pairs = pairs.join(rows.select(F.col("doc_id").alias(end)), end, "left_semi")
     forward = F.struct("doc_id", "neighbour")
     backward = F.struct(F.col("neighbour").alias("doc_id"), F.col("doc_id").alias("neighbour"))
     return pairs.select(F.inline(F.array(forward, backward)))

@@ -59,14 +59,15 @@ def cut_pieces(
     A piece has ``length`` of its document's ``doc_tokens`` ids, from ``start`` on, as little-endian
     32-bit ``ids``. ``copy`` numbers the rows of a partition that share a ``doc_id``.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(
-        Path(tokenizer or default_tokenizer()).read_text(encoding="utf-8")
-    )
+    definition = Path(tokenizer or default_tokenizer()).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = None, Counter()
+        # A worker keeps its copy of a broadcast, so its tasks share one encoder and its memory.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        encoder, seen = shared.value["encoder"], Counter()
         for batch in arrays.portions(batches):
-            encoder = encoder or Encoder(definition.value)
             ids, offsets = encoder.encode(batch["text"])
             doc_tokens = np.diff(offsets) + 1
             copies = np.empty(len(batch), np.int32)

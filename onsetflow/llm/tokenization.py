@@ -9,47 +9,52 @@ from tokenizers import Tokenizer
 from onsetflow.llm import arrays
 
 _SPACE = 0x20
-_CACHED_CHUNKS = 1 << 19
+_CACHED_CHUNKS = 1 << 20
 _CHUNKS_PER_CALL = 1024
+_IS_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
 
 
-def _tokenizes_words_apart(definition: dict) -> bool:
-    """Whether the ids before a word's leading space never depend on the text after it."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
+def _word_enders(definition: dict) -> np.ndarray:
+    """For each byte, whether the tokenizer is sure to start afresh there if a letter precedes it.
+
+    Only the plain byte-level splitter is known to, at ASCII that is in no special token.
+    """
+    splitter, specials = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", ())
+    is_plain = (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not any(
-            " " in token["content"] or token.get("rstrip")
-            for token in definition.get("added_tokens", ())
-        )
+        and not any(token.get("rstrip") or token.get("single_word") for token in specials)
     )
+    enders = is_plain & (np.arange(256) < 0x80) & ~_IS_LETTER
+    enders[list("".join(token["content"] for token in specials).encode())] = False
+    return enders
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """The spaces that surely follow something other than white space.
+def _cuts(data: np.ndarray, enders: np.ndarray) -> np.ndarray:
+    """Enders after an ASCII letter, and spaces after anything that is surely not white space.
 
-    Those follow a visible ASCII character, or a two-byte character from U+00C0 on.
+    That is visible ASCII, and the two-byte characters from U+00C0 on.
     """
-    spaces = np.flatnonzero(data[2:] == _SPACE) + 2
-    last, lead = data[spaces - 1], data[spaces - 2]
-    return spaces[((last > _SPACE) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))]
+    places = np.flatnonzero(enders[data[2:]]) + 2
+    last, lead = data[places - 1], data[places - 2]
+    visible = ((last > _SPACE) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    return places[_IS_LETTER[last] | (visible & (data[places] == _SPACE))]
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, for many texts.
 
     Most of a corpus is the same few words. Where the tokenizer treats words apart, texts are cut
-    into chunks at spaces, and only chunks that this encoder has not met lately are tokenized.
+    into chunks at word ends, and only chunks that this encoder has not met lately are tokenized.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _tokenizes_words_apart(json.loads(definition))
+        self._enders = _word_enders(json.loads(definition))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,8 +62,7 @@ class Encoder:
         data, offsets = arrays.flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
-        if self._by_word:
-            is_cut[_word_starts(data)] = True
+        is_cut[_cuts(data, self._enders)] = True
         cuts = np.flatnonzero(is_cut)
         chunks = arrays.binary_column(data, cuts).dictionary_encode()
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False)

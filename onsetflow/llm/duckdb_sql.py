@@ -12,7 +12,8 @@ BENCHMARK_OVERLAP = f"""
     ), items AS (
         SELECT item_id, {_PLAIN_WORDS}, least(len(words), 10) AS size FROM benchmark WHERE size > 0
     ), windows AS (
-        SELECT item_id, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS run
+        SELECT item_id,
+            unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS run
         FROM items
     ), runs AS (
         SELECT doc_id, size, unnest(range(1, len(words) + 1)) AS place,

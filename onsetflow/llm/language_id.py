@@ -125,7 +125,7 @@ def _characters(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np
     follows_word[offsets] = False
     kept = np.flatnonzero(in_word | follows_word[:-1])
     spaced = np.where(in_word, codes, np.uint32(_SPACE))[kept]
-    has_letter = np.array([is_letter[first:last].any() for first, last in zip(offsets, offsets[1:])])
+    has_letter = np.array([letters.any() for letters in np.split(is_letter, offsets[1:-1])])
     return *frame(spaced, np.searchsorted(kept, offsets), order - 1), has_letter
 
 

@@ -35,7 +35,7 @@ class Sharding(NamedTuple):
 
 
 def equal_text_links(docs: DataFrame) -> DataFrame:
-    """Links (``left``, ``right``) from each document to the least id with the same non-null text."""
+    """Links (``left``, ``right``) from each document to the least id with its non-null text."""
     digests = docs.where(F.col("text").isNotNull()).select(
         F.col("doc_id").alias("left"), F.unhex(F.sha2("text", 256)).alias("digest")
     )

@@ -65,7 +65,7 @@ def test_text_is_decoded_and_spaced_as_a_browser_would(trained):
     assert main_texts([page], trained) == ["a&b <i> café 😀 unbroken x y inner tail"]
 
 
-@given(st.lists(st.sampled_from(["<", ">", "</", "<![", "<!", "p", "li ", "a href", "svg", "&#", "9"])))
+@given(st.lists(st.sampled_from("<,>,</,<![,<!,p,li ,a href,svg,&#,9".split(","))))
 def test_any_markup_can_be_read(pieces):
     assert len(main_texts(["".join(pieces)], PRIOR)) == 1
 

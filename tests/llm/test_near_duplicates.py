@@ -68,7 +68,7 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_collisions_follow_the_binomial_law():
-    pairs = [[f"p{n}w{w}" for w in range(shift, shift + 90)] for n in range(3000) for shift in (0, 10)]
+    pairs = [[f"p{n}w{w}" for w in range(lag, lag + 90)] for n in range(3000) for lag in (0, 10)]
     texts = pa.array([" ".join(words).encode() for words in pairs])
     signature = signatures(*shingle_sets(texts, 1), 128)
     collisions = (signature[::2] == signature[1::2]).sum(axis=1)

@@ -15,7 +15,8 @@ COLUMNS = "vec_id long, embedding array<float>"
 
 def test_few_leaves_give_high_recall_on_clustered_vectors_of_any_length(spark):
     rng = np.random.default_rng(0)
-    points = rng.normal(size=(40, 16))[rng.integers(40, size=6000)] + rng.normal(size=(6000, 16)) / 3
+    centres = rng.normal(size=(40, 16))
+    points = centres[rng.integers(40, size=6000)] + rng.normal(size=(6000, 16)) / 3
     points = (points * rng.lognormal(sigma=0.3, size=(6000, 1))).astype(np.float32)
     points[::3] = points[0]
     vectors = frame(spark, enumerate(points.tolist()), COLUMNS)
@@ -57,7 +58,8 @@ def test_no_candidates_give_no_rows(spark, rows):
 
 def test_the_job_reaches_its_recall(spark, data_dir):
     vectors = read_table(spark, data_dir / "sf0.1", "embeddings")
-    queries, found = vectors.where("vec_id % 20 = 0"), embedding_neighbours(spark, data_dir / "sf0.1")
+    queries = vectors.where("vec_id % 20 = 0")
+    found = embedding_neighbours(spark, data_dir / "sf0.1")
     assert found.count() == 20 * queries.count()
     assert measure_recall(found, vectors, queries) >= 0.95
     assert measure_recall(found.where("rank <= 5"), vectors, queries) == pytest.approx(0.25)

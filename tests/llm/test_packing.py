@@ -68,8 +68,8 @@ def test_sequences_hold_every_id_once(spark, ids_of):
         pieces = np.split(sequence.input_ids[:used], np.cumsum(sequence.lengths)[:-1])
         found += [(doc_id, tuple(ids.tolist())) for doc_id, ids in zip(sequence.doc_ids, pieces)]
     tokenized = [(doc_id, ids_of(text)) for doc_id, text in rows]
-    expected = [(n, tuple(ids[at : at + 64])) for n, ids in tokenized for at in range(0, len(ids), 64)]
-    assert_rows(found, expected)
+    cut = [(n, tuple(ids[at : at + 64])) for n, ids in tokenized for at in range(0, len(ids), 64)]
+    assert_rows(found, cut)
 
 
 def test_a_flood_of_identical_rows_is_spread_over_the_groups(spark):

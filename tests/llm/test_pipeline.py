@@ -46,8 +46,8 @@ def test_each_stage_catches_its_own_cases_and_nothing_else(spark, tmp_path):
     ]
     for (name, _), effect in zip(corpus_pipeline.STAGES, effects):
         expected = {n: text for n, text in (expected | effect).items() if text is not None}
-        written = pq.read_table(tmp_path / "out" / name)
-        assert sorted(rows_of(written)) == [(n, t, "aa", "web", len(t)) for n, t in expected.items()]
+        written = sorted(rows_of(pq.read_table(tmp_path / "out" / name)))
+        assert written == [(n, t, "aa", "web", len(t)) for n, t in expected.items()]
 
     ids = {doc_id: [] for doc_id in expected}
     for doc_id, _, packed in sorted(rows_of(pieces, "doc_id", "start", "ids")):

@@ -1,4 +1,4 @@
-"""Perplexity against the textbook recursion, and the filter. The texts are made up for the tests."""
+"""Perplexity against the textbook recursion, and the filter. Texts are made up for the tests."""
 
 import math
 from collections import Counter, defaultdict

@@ -29,7 +29,8 @@ class Forest(NamedTuple):
         random = np.random.default_rng(seed)
         shape = (trees, 1 << depth)
         forest = cls(np.zeros((*shape, sample.shape[1] + 1)), np.zeros(shape), max_norm)
-        points = forest._on_sphere(sample)
+        # No plane separates copies of one vector, so they would only use up the depth.
+        points = forest._on_sphere(np.unique(sample, axis=0))
         for tree in range(trees):
             cells = {1: points}
             for node in range(1, 1 << depth):

@@ -20,6 +20,7 @@ from onsetflow.llm import arrays
 from onsetflow.llm.documents import KEY, KEY_FIELDS, key_columns, text_bytes
 from onsetflow.llm.words import frame, gram_hashes, positions_after, scramble, split_words
 from onsetflow.llm.workspace import Workspace
+from onsetflow.sources.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -106,12 +107,15 @@ def fit_kneser_ney(trusted: DataFrame, order: int = 3) -> KneserNeyModel:
         return KneserNeyModel(order, work.result(table), math.log(left_over / OPEN_VOCABULARY))
 
 
-def perplexities(docs: DataFrame, model: KneserNeyModel, max_hot: int = 1 << 20) -> DataFrame:
+def perplexities(
+    docs: DataFrame, model: KneserNeyModel, max_hot: int = 1 << 20, waves: int = 2
+) -> DataFrame:
     """``KEY``, ``n_tokens`` and ``perplexity`` of every distinct document, from its whole text.
 
     Frequent n-grams would be the join's hot keys, so up to ``max_hot`` of them are broadcast and
     added in place. The others are joined with the model's shards, except those that a Bloom filter
-    of fixed size shows to be absent, which weigh nothing. Neither changes the result.
+    of fixed size shows to be absent, which weigh nothing. Documents take the join in ``waves``, so
+    that only one wave's n-grams are on disk at a time. None of this changes the result.
     """
     order, is_hot = model.order, _hot_grams(model.weights, max_hot)
     hot = model.weights.where(is_hot).select("gram", "weight").toArrow().sort_by("gram")
@@ -150,15 +154,19 @@ def perplexities(docs: DataFrame, model: KneserNeyModel, max_hot: int = 1 << 20)
 
     texts = docs.select(*key_columns(), text_bytes().alias("text"))
     gain = F.sum(F.col("hot") + F.zeroifnull("weight")) / F.sum("n_tokens")
-    return (
-        texts.mapInArrow(postings, f"{KEY_FIELDS}, gram long, n_tokens long, hot double")
-        .join(model.weights.where(~is_hot), "gram", "left")
-        .groupBy(*KEY)
-        .agg(
-            F.max("n_tokens").alias("n_tokens"),
-            F.exp(-model.token_weight - gain).alias("perplexity"),
+    perplexity = F.exp(-model.token_weight - gain).alias("perplexity")
+
+    def scores(wave: int) -> DataFrame:
+        return (
+            texts.where(F.pmod("_hash", F.lit(waves)) == wave)
+            .mapInArrow(postings, f"{KEY_FIELDS}, gram long, n_tokens long, hot double")
+            .join(model.weights.where(~is_hot), "gram", "left")
+            .groupBy(*KEY)
+            .agg(F.max("n_tokens").alias("n_tokens"), perplexity)
         )
-    )
+
+    with Workspace(docs.sparkSession) as work:
+        return materialize(reduce(DataFrame.union, [work.table(scores(n)) for n in range(waves)]))
 
 
 def _tokens(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:

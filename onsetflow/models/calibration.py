@@ -6,14 +6,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from onsetflow.functions.numeric import clip, logit, sigmoid
-from onsetflow.models.newton import Loss, Points, minimize
-from onsetflow.operators.joins import collect_small
+from onsetflow.models.newton import FINAL_STEP, MAX_PASSES
+from onsetflow.operators.joins import lookup
 from onsetflow.operators.ordered import with_even_slices
 from onsetflow.operators.ranking import score_tallies
-from onsetflow.sources.inputs import literal_table
 from onsetflow.sources.scratch import materialize
 
 # Scores of exactly 0 and 1 have no finite log odds.
@@ -24,7 +22,8 @@ def logistic_corrections(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the ``intercept`` and ``slope`` that best rescale the scores' log odds.
 
     This is Platt scaling with a standard normal prior on both parameters, which keeps them
-    finite with a single class or score. All groups are fitted in the same passes.
+    finite with a single class or score. All groups take their Newton steps in the same passes, as
+    rows of a table, so there can be any number of them.
     """
     tallies = materialize(
         score_tallies(scored, keys).select(
@@ -34,36 +33,49 @@ def logistic_corrections(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
             "positives",
         )
     )
-    sizes = tallies.groupBy(*keys).agg(F.sum("n").alias("n_rows"))
-    schema = T.StructType([*sizes.schema]).add("intercept", "double").add("slope", "double")
-
-    def as_table(points: Points) -> DataFrame:
-        records = (dict(zip(schema.names, (*group, *point))) for group, point in points.items())
-        return literal_table(scored.sparkSession, records, schema)
-
+    origin = dict.fromkeys(["intercept", "slope", "good_intercept", "good_slope"], F.lit(0.0))
+    fits = tallies.groupBy(*keys).agg(F.sum("n").alias("n_rows"))
+    fits = fits.withColumns(origin | {"good_loss": F.lit(np.inf), "done": F.lit(False)})
+    for _ in range(MAX_PASSES):
+        stepped = _newton_step(tallies, fits.where(~F.col("done")), keys)
+        fits = materialize(fits.where("done").unionByName(stepped))
+        if not fits.where(~F.col("done")).count():
+            return fits.select(*keys, "n_rows", "intercept", "slope")
+    raise RuntimeError(f"no convergence in {MAX_PASSES} passes")
+
+
+def _newton_step(tallies: DataFrame, fits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Move each fit on, or halfway back to its last good point if its loss has risen."""
     x, n, positives = F.col("x"), F.col("n"), F.col("positives")
-    log_odds = F.col("intercept") + F.col("slope") * x
+    a, b = F.col("intercept"), F.col("slope")
+    log_odds = a + b * x
     risk = sigmoid(log_odds)
     log_partition = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
     error, curvature = n * risk - positives, n * risk * (1 - risk)
-    sums = [
-        F.sum(n * log_partition - positives * log_odds).alias("loss"),
-        F.array(F.sum(error), F.sum(error * x)).alias("gradient"),
-        F.array(*(F.sum(curvature * power) for power in (1, x, x, x * x))).alias("hessian"),
-    ]
-
-    def evaluate(points: Points) -> dict[tuple, Loss]:
-        # One row per group, whose number was checked.
-        rows = tallies.join(F.broadcast(as_table(points)), list(keys))
-        return {
-            tuple(row[name] for name in sizes.columns): Loss(
-                row.n_rows, row.loss, np.array(row.gradient), np.reshape(row.hessian, (2, 2))
-            )
-            for row in rows.groupBy(*sizes.columns).agg(*sums).collect()
-        }
 
-    groups = {tuple(row): 2 for row in collect_small(sizes, "models to calibrate")}
-    return as_table(minimize(evaluate, groups, lambda _: np.eye(2)))
+    loss = F.sum(n * log_partition - positives * log_odds) + (a * a + b * b) / 2
+    da, db = F.sum(error) + a, F.sum(error * x) + b
+    aa, ab, bb = F.sum(curvature) + 1, F.sum(curvature * x), F.sum(curvature * x * x) + 1
+    determinant = aa * bb - ab * ab
+    evaluated = (
+        lookup(tallies, fits, keys, "inner")
+        .groupBy(*fits.columns)
+        .agg(
+            loss.alias("loss"),
+            ((ab * db - bb * da) / determinant).alias("intercept_step"),
+            ((ab * da - aa * db) / determinant).alias("slope_step"),
+        )
+    )
+    is_good = F.col("loss") <= F.col("good_loss") * (1 + 1e-9)
+    moved = {
+        "good_loss": F.least("loss", "good_loss"),
+        "done": is_good & (F.greatest(F.abs("intercept_step"), F.abs("slope_step")) < FINAL_STEP),
+    }
+    for name in ("intercept", "slope"):
+        here, good = F.col(name), F.col(f"good_{name}")
+        moved[name] = F.when(is_good, here + F.col(f"{name}_step")).otherwise((good + here) / 2)
+        moved[f"good_{name}"] = F.when(is_good, here).otherwise(good)
+    return evaluated.withColumns(moved).select(*fits.columns)
 
 
 def isotonic_blocks(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,9 +106,12 @@ def isotonic_blocks(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _pool_violators(blocks: pd.DataFrame) -> pd.DataFrame:
     """Merge neighbouring blocks until rates rise strictly, comparing rates in exact integers."""
     blocks = blocks.sort_values("score_low", ignore_index=True)
+    sizes, positives = blocks["n_rows"].to_numpy(), blocks["n_positive"].to_numpy()
+    # No rate rises from 1 or to 0. That settles most single scores before the loop.
+    starts = np.flatnonzero(np.append(True, (positives < sizes)[:-1] & (positives > 0)[1:]))
+    sums = (np.add.reduceat(counts, starts).tolist() for counts in (sizes, positives))
     stack: list[tuple[int, int, int]] = []
-    counts = zip(blocks["n_rows"].tolist(), blocks["n_positive"].tolist())
-    for first, (rows, positive) in enumerate(counts):
+    for first, rows, positive in zip(starts.tolist(), *sums):
         while stack and stack[-1][2] * rows >= positive * stack[-1][1]:
             first, earlier_rows, earlier_positive = stack.pop()
             rows, positive = rows + earlier_rows, positive + earlier_positive

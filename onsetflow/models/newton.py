@@ -10,9 +10,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_MAX_PASSES = 100
+MAX_PASSES = 100
 # The last step is taken unchecked. Convergence is quadratic, so it leaves about its square.
-_FINAL_STEP = 1e-4
+FINAL_STEP = 1e-4
 
 
 @dataclass(frozen=True, eq=False)
@@ -48,7 +48,7 @@ def minimize(
     solutions = {model: np.zeros(size) for model, size in sizes.items()}
     trials = dict(solutions)
     penalties, lowest = {}, {}
-    for _ in range(_MAX_PASSES):
+    for _ in range(MAX_PASSES):
         if not trials:
             return solutions
         next_trials = {}
@@ -61,10 +61,10 @@ def minimize(
                 next_trials[model] = (solutions[model] + point) / 2
                 continue
             step = -np.linalg.solve(loss.hessian, loss.gradient)
-            if np.allclose(point + step, point, rtol=1e-7, atol=_FINAL_STEP):
+            if np.allclose(point + step, point, rtol=1e-7, atol=FINAL_STEP):
                 solutions[model] = point + step
             else:
                 solutions[model], lowest[model] = point, loss.value
                 next_trials[model] = point + step
         trials = next_trials
-    raise RuntimeError(f"no convergence in {_MAX_PASSES} passes for {list(trials)}")
+    raise RuntimeError(f"no convergence in {MAX_PASSES} passes for {list(trials)}")

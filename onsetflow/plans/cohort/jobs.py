@@ -1,6 +1,7 @@
 """Entry points that derive, refresh and describe the onset cohort."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from onsetflow.sources.csv_files import csv_writer
 from onsetflow.sources.files import Location
 from onsetflow.sources.inputs import Inputs, read_at, read_input, read_inputs
 from onsetflow.sources.late_rows import Delivery
-from onsetflow.sources.store import Store
+from onsetflow.sources.store import Store, Table
 
 
 def _suspicion_times(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -165,11 +166,11 @@ def antibiotic_initiations(
 
 
 def _late_results(
-    results: DataFrame, delivery: Location | None, late_hours: int, *other_inputs: DataFrame
-) -> Delivery:
+    results: DataFrame, delivery: Location | None, target: Table, hours: int, *others: DataFrame
+) -> list[Delivery]:
     if delivery is None:
-        return Delivery.replay(results, "chartdate", late_hours, *other_inputs)
-    return Delivery.from_files(results, "microbiologyevents", delivery)
+        return [Delivery.replay(results, "chartdate", hours, *others)]
+    return Delivery.from_files(results, "microbiologyevents", delivery, target)
 
 
 def suspicion_refresh(
@@ -188,11 +189,14 @@ def suspicion_refresh(
     The other settings must stay the same for as long as an output is refreshed.
     """
     orders, results = read_inputs(spark, inputs, "antibiotic", "microbiologyevents")
-    late = _late_results(results, delivery, late_hours, orders)
     table = suspicion_table(Store(spark, output))
-    late.state_before(table, lambda: suspicion_of_infection(orders, late.known, window))
-    changed = refresh_suspicion(table, late.known, late.rows, late.tag, window)
-    marks = changed.select(*table.keys, F.lit(True).alias("changed"))
+    pending = _late_results(results, delivery, table, late_hours, orders)
+    pending[0].state_before(table, lambda: suspicion_of_infection(orders, pending[0].known, window))
+    changed = reduce(
+        DataFrame.unionByName,
+        (refresh_suspicion(table, late.known, late.rows, late.tag, window) for late in pending),
+    )
+    marks = changed.select(*table.keys, F.lit(True).alias("changed")).distinct()
     marked = table.read().join(marks, table.keys, "left").fillna({"changed": False})
     return marked.select(*changed.columns, "changed")
 
@@ -214,17 +218,18 @@ def onset_cohort_refresh(
     The other settings must stay the same for as long as an output is refreshed.
     """
     orders, results, sofa = read_inputs(spark, inputs, "antibiotic", "microbiologyevents", "sofa")
-    late = _late_results(results, delivery, late_hours, orders, sofa)
     store = Store(spark, output)
     suspicion, cohort = suspicion_table(store), cohort_table(store)
-    judged = late.state_before(
-        suspicion, lambda: suspicion_of_infection(orders, late.known, window)
+    pending = _late_results(results, delivery, cohort, late_hours, orders, sofa)
+    judged = pending[0].state_before(
+        suspicion, lambda: suspicion_of_infection(orders, pending[0].known, window)
     )
-    old = late.state_before(cohort, lambda: sepsis_cohort(judged, sofa, rule))
+    old = pending[0].state_before(cohort, lambda: sepsis_cohort(judged, sofa, rule))
 
-    changed = refresh_suspicion(suspicion, late.known, late.rows, late.tag, window)
     change_log = store.table("onset_cohort_changes")
-    refresh_cohort(cohort, change_log, suspicion.read(), changed, sofa, late.tag, rule)
+    for late in pending:
+        changed = refresh_suspicion(suspicion, late.known, late.rows, late.tag, window)
+        refresh_cohort(cohort, change_log, suspicion.read(), changed, sofa, late.tag, rule)
 
     times = ("sofa_time", "suspected_infection_time")
     return compare(old, cohort.read(), cohort.keys, times).select(

@@ -212,15 +212,16 @@ def vital_bins_upsert(
     delivery. The onsets must be those that the features were built for.
     """
     onsets, chart = _onsets_and_chart(spark, inputs)
+    table = Store(spark, output).table("mergeable_vital_features", BIN_KEYS)
     if delivery is None:
-        late = Delivery.replay(chart, "charttime", late_hours, onsets)
+        pending = [Delivery.replay(chart, "charttime", late_hours, onsets)]
     else:
-        late = Delivery.from_files(chart, "chartevents", delivery)
-    table = Store(spark, output).table("mergeable_vital_features", BIN_KEYS)
-    first_load = late.state_before(
-        table, lambda: mergeable_features(onsets, vital_readings(late.known))
+        pending = Delivery.from_files(chart, "chartevents", delivery, table)
+    first_load = pending[0].state_before(
+        table, lambda: mergeable_features(onsets, vital_readings(pending[0].known))
     )
-    merge_readings(table, onsets, vital_readings(late.rows), late.tag)
+    for late in pending:
+        merge_readings(table, onsets, vital_readings(late.rows), late.tag)
     old, new = bins.as_positive_samples(first_load), bins.as_positive_samples(table.read())
     changes = compare(old, new, BIN_KEYS, ["count_val", "prev_last_val"])
     return changes.select(*BIN_KEYS, "new.*", "action")

@@ -12,10 +12,13 @@ from onsetflow.sources.schemas import SCHEMAS
 from onsetflow.sources.store import Store
 
 
-def csv_delivery(store: Store, inputs: Inputs, table: str, tag: str | None = None) -> str:
-    """Export an input table as CSV files, once per ``tag``, and return their folder."""
-    rows = read_input(store.spark, inputs, table)
-    return store.folder(f"deliveries/{table}").write(csv_writer(rows), tag)
+def csv_delivery(store: Store, inputs: Inputs, table: str, once: bool = False) -> str:
+    """Export an input table as CSV files, and return their folder.
+
+    With ``once``, an earlier export is used again, and an input that differs from it is refused.
+    """
+    rows, folder = read_input(store.spark, inputs, table), store.folder(f"deliveries/{table}")
+    return folder.write(csv_writer(rows), folder.tag_for_copy(rows)[1] if once else None)
 
 
 def load_deliveries(store: Store, folders: Mapping[str, str]) -> dict[str, DataFrame]:

@@ -72,7 +72,7 @@ def source_files_load(
     """
     store = Store(spark, output)
     folders = {
-        name: f"{csv}/{name}" if csv else csv_delivery(store, inputs, name, tag="export")
+        name: f"{csv}/{name}" if csv else csv_delivery(store, inputs, name, once=True)
         for name in SOURCE_TABLES
     }
     return column_counts(load_deliveries(store, folders))

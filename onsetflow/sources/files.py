@@ -2,10 +2,11 @@
 
 import os
 import re
+from collections.abc import Sequence
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Location = str | os.PathLike
@@ -26,6 +27,11 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.isDirectory(path)
 
 
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths within ``folder`` that match ``pattern``; none if the folder does not exist."""
     file_system, path = _resolve(spark, f"{_without_wildcards(folder)}/{pattern}")
@@ -36,6 +42,13 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return spark._jvm.scala.Predef.genericWrapArray(found).mkString("\n").splitlines()
 
 
+def content_digest(columns: Sequence[str]) -> Column:
+    """An aggregate that identifies some rows and their repeats, in any order and any files."""
+    # A hash skips nulls, so their places are hashed as well.
+    row = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20, 0)")
+    return F.concat_ws("_", F.count("*"), F.sum(row))
+
+
 def fingerprint(*tables: DataFrame) -> str:
     """A token that changes when a file behind ``tables`` is added, removed or rewritten.
 

@@ -4,12 +4,13 @@ import os
 from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from onsetflow.sources.files import Location
-from onsetflow.sources.schemas import SCHEMAS, check_schema, conform
+from onsetflow.sources.schemas import SCHEMAS, check_schema, conform, require_columns
 from onsetflow.sources.store import Table
 
 # Either a folder that holds one ``<table>.parquet`` per input, or a mapping from each table's
@@ -37,13 +38,27 @@ def resolve(spark: SparkSession, inputs: Inputs, table: str) -> str | DataFrame:
 
 
 def read_input(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
-    """One input table with its declared schema."""
+    """One input table with its declared schema.
+
+    Parquet would fill a declared column that the files lack with nulls, so such files are refused.
+    """
     source = resolve(spark, inputs, table)
     if isinstance(source, DataFrame):
         return conform(table, source)
+    require_columns(table, _schema_of_files(spark, source, table))
     return spark.read.schema(SCHEMAS[table]).parquet(source)
 
 
+def _schema_of_files(spark: SparkSession, location: str, table: str) -> StructType:
+    try:
+        return spark.read.parquet(location).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # A folder that is still empty lacks nothing.
+        return SCHEMAS[table]
+
+
 def read_at(spark: SparkSession, location: Location | DataFrame, table: str) -> DataFrame:
     """One input table from a location of its own."""
     return read_input(spark, {table: location}, table)
@@ -54,14 +69,11 @@ def read_inputs(spark: SparkSession, inputs: Inputs, *tables: str) -> list[DataF
 
 
 def read_checked_inputs(spark: SparkSession, inputs: Inputs, *tables: str) -> list[DataFrame]:
-    """Like :func:`read_inputs`, after comparing the files' own schemas with the declared ones.
-
-    Parquet fills a declared column that the files lack with nulls; this refuses such an input.
-    """
+    """Like :func:`read_inputs`, but the files must also have exactly the declared types."""
     for table in tables:
         source = resolve(spark, inputs, table)
         if isinstance(source, str):
-            check_schema(table, spark.read.parquet(source).schema)
+            check_schema(table, _schema_of_files(spark, source, table))
     return read_inputs(spark, inputs, *tables)
 
 

@@ -4,10 +4,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from onsetflow.functions.times import HOUR, arrived_late
-from onsetflow.sources.files import Location, fingerprint
+from onsetflow.operators.joins import collect_small
+from onsetflow.sources.files import Location, content_digest, fingerprint
 from onsetflow.sources.inputs import read_at
+from onsetflow.sources.scratch import materialize
 from onsetflow.sources.store import Table
 
 
@@ -21,10 +24,42 @@ class Delivery:
     is_replay: bool
 
     @classmethod
-    def from_files(cls, known: DataFrame, table: str, location: Location) -> "Delivery":
-        """New rows of the input ``table``, as Parquet files."""
-        rows = read_at(known.sparkSession, location, table)
-        return cls(known, rows, fingerprint(rows), is_replay=False)
+    def from_files(
+        cls, known: DataFrame, table: str, location: Location, target: Table
+    ) -> list["Delivery"]:
+        """What is left to merge of some Parquet files with new rows of the input ``table``.
+
+        A ledger beside ``target``, the last table that a merge writes, lists every file by a digest
+        of its rows. So a file counts once, under any name or date, while repeated rows all count.
+        New files form one delivery, which follows any whose merge was stopped. If nothing is left,
+        the latest delivery is returned, and merging it again changes nothing.
+        """
+        spark = known.sparkSession
+        rows = read_at(spark, location, table)
+        located = rows.withColumn("file", F.input_file_name())
+        files = materialize(
+            located.groupBy("file")
+            .agg(content_digest(rows.columns).alias("digest"))
+            .groupBy("digest")
+            .agg(F.min("file").alias("file"))
+        )
+        ledger = Table(spark, f"{target.folder.path}_ledger")
+        new = files.join(ledger.read(), "digest", "left_anti") if ledger.exists() else files
+        if not ledger.exists() or not new.isEmpty():
+            ledger.append(new.select("digest", F.lit(ledger.folder.next_number()).alias("number")))
+        files, number = materialize(files.join(ledger.read(), "digest")), F.col("number")
+
+        def delivery(own: int) -> "Delivery":
+            earlier, delivered = (
+                located.join(files.where(chosen), "file", "left_semi").drop("file")
+                for chosen in (number < own, number == own)
+            )
+            return cls(known.unionByName(earlier), delivered, f"delivery.{own}", is_replay=False)
+
+        merged = [version.tag for version in target.folder.history() if version.tag]
+        unmerged = files.where(~F.concat(F.lit("delivery."), number).isin(merged)).select(number)
+        numbers = sorted(row.number for row in collect_small(unmerged.distinct(), "deliveries"))
+        return [delivery(own) for own in numbers or [files.agg(F.max(number)).first()[0] or 0]]
 
     @classmethod
     def replay(cls, history: DataFrame, time: str, hours: int, *others: DataFrame) -> "Delivery":

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from onsetflow.sources.files import Location, glob
+from onsetflow.sources.files import Location, content_digest, glob
 from onsetflow.sources.scratch import shared_folder
 
 # A full version starts a new history. A compacted one sums up the history so far and continues it.
@@ -24,6 +24,7 @@ _FULL, _COMPACTED, _CHANGES = "full", "compacted", "changes"
 _TAG = r"[\w.-]+"
 _VERSION_NAME = re.compile(rf"(\d{{10}})-({_FULL}|{_COMPACTED}|{_CHANGES})(?:-({_TAG}))?")
 _MAX_LISTED_IDS = 5_000
+_ID_RANGES = 64
 _BOOKKEEPING = T.StructType().add("_version", "long").add("_deleted", "boolean").add("_day", "date")
 
 
@@ -38,14 +39,23 @@ class Version:
 
 
 class VersionedFolder:
-    """A folder of numbered writes in any file format."""
+    """A folder of numbered writes in any file format.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    The ``sole_writer`` of a folder lists it once and then keeps track of its own writes, back to
+    the last compaction but one. What a write costs it does not grow with the folder's age.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, sole_writer: bool = False) -> None:
         self.spark = spark
         self.path = path
+        self._tracked: tuple[list[Version], int] | None = None
+        if sole_writer:
+            self._tracked = self.history(), self.next_number()
 
     def history(self) -> list[Version]:
         """The finished writes back to the latest full one, newest first."""
+        if self._tracked:
+            return self._tracked[0]
         return _up_to_first(self._list("/_SUCCESS"), {_FULL})
 
     def find(self, tag: str | None) -> Version | None:
@@ -58,16 +68,34 @@ class VersionedFolder:
 
     def next_number(self) -> int:
         """A number above that of every write, finished or not."""
+        if self._tracked:
+            return self._tracked[1]
         return max((version.number for version in self._list("")), default=0) + 1
 
     def write(self, writer: DataFrameWriter, tag: str | None = None, kind: str = _FULL) -> str:
         """Add a version unless ``tag`` was written before, and return its path."""
         if done := self.find(tag):
             return done.path
-        path = f"{self.path}/{self.next_number():010d}-{kind}" + (f"-{tag}" if tag else "")
+        number = self.next_number()
+        path = f"{self.path}/{number:010d}-{kind}" + (f"-{tag}" if tag else "")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
+        if self._tracked:
+            older = _up_to_first(self.history(), {_COMPACTED} if kind == _COMPACTED else set())
+            versions = _up_to_first([Version(number, kind, tag, path), *older], {_FULL})
+            self._tracked = versions, number + 1
         return path
 
+    def tag_for_copy(self, rows: DataFrame) -> tuple[int, str]:
+        """The number of ``rows``, and the tag, or the part of it before a dot, for copies of them.
+
+        A folder that holds a copy of other rows is refused: whatever has consumed that copy would
+        mix the two inputs.
+        """
+        n_rows, tag = rows.agg(F.count("*"), content_digest(rows.columns)).first()
+        if any((version.tag or "").partition(".")[0] != tag for version in self.history()):
+            raise ValueError(f"the input copied to {self.path} has changed; choose a new output")
+        return n_rows, tag
+
     def _list(self, suffix: str) -> list[Version]:
         """The versions for which ``<version folder><suffix>`` exists, newest first."""
         paths = glob(self.spark, self.path, f"*{suffix}")
@@ -94,18 +122,26 @@ class Table:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), time: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        time: str | None = None,
+        sole_writer: bool = False,
     ) -> None:
         self.spark = spark
         self.keys = list(keys)
         self.time = time
-        self.folder = VersionedFolder(spark, path)
+        self.folder = VersionedFolder(spark, path, sole_writer)
         self._schema: T.StructType | None = None
 
     def exists(self, before: str | None = None) -> bool:
         """Whether anything was written, or anything before the write tagged ``before``."""
         return bool(self._current_versions(before))
 
+    def latest_tag(self) -> str | None:
+        return next((version.tag for version in self.folder.history() if version.tag), None)
+
     def written(self, tag: str) -> DataFrame | None:
         """The rows that the write with this tag stored, or None if there was no such write."""
         version = self.folder.find(tag)
@@ -149,8 +185,9 @@ class Table:
     def compact(self, max_versions: int = 1) -> None:
         """Fold the table into one version if it has more. Older folders are then no longer read."""
         if len(self._current_versions(None)) > max_versions:
-            rows = self.read()
-            self._write(rows.orderBy(self.time) if self.time else rows, None, _COMPACTED)
+            # In this order, a row group spans few days and few ids, so that reads can skip it.
+            order = ([F.col(self.time).cast("date")] if self.time else []) + self.keys
+            self._write(self.read().orderBy(*order) if order else self.read(), None, _COMPACTED)
 
     def read(
         self,
@@ -220,7 +257,7 @@ def _restriction(wanted: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
     """A filter for the rows that have one of the ids in the single column of ``wanted``.
 
     A short list of ids goes into the scan, which skips the row groups that lack them. So a small
-    change reads little of a large table.
+    change reads little of a large table. Of a long list, the ranges that it occupies go there.
     """
     if wanted is None:
         return lambda rows: rows
@@ -228,7 +265,10 @@ def _restriction(wanted: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
     ids = wanted.dropna().distinct()
     listed = [str(int(row[key])) for row in ids.take(_MAX_LISTED_IDS + 1)]
     if len(listed) > _MAX_LISTED_IDS:
-        return lambda rows: rows.join(ids, key, "left_semi")
+        slices = ids.repartitionByRange(_ID_RANGES, key).withColumn("slice", F.spark_partition_id())
+        ends = slices.groupBy("slice").agg(F.min(key), F.max(key)).collect()
+        occupied = " OR ".join(f"`{key}` BETWEEN {low} AND {high}" for _, low, high in ends)
+        return lambda rows: rows.where(occupied).join(ids, key, "left_semi")
     return lambda rows: rows.where(f"`{key}` IN ({', '.join(listed) or 'NULL'})")
 
 

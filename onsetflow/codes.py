@@ -39,5 +39,5 @@ ORGANS = ("respiration", "coagulation", "liver", "cardiovascular", "cns", "renal
 BLOOD_SPECIMENS = ("BLOOD CULTURE",)
 SYSTEMIC_ROUTES = ("IV", "IM", "PO")
 
-# The length of the note embeddings that the text encoder supplies.
+# The usual length of supplied note embeddings. Only a live feed needs it declared beforehand.
 EMBEDDING_SIZE = 16

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from onsetflow.functions import ColumnOrName, as_column
 from onsetflow.functions.measures import Measures, aggregates
-from onsetflow.functions.times import DAY, bin_index, shift
+from onsetflow.functions.times import DAY, bin_index, interval, shift
 from onsetflow.operators.joins import lookup
 
 # The roles of timeline rows, in the order that makes both ends of an interval inclusive.
@@ -77,6 +77,118 @@ def aggregate_covering(
     return _sweep(_timeline(probes, distinct, keys, measures, at, block), keys, measures)
 
 
+def aggregate_spans(
+    probes: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    spans: Mapping[int, Measures],
+    *,
+    at: str,
+    time: ColumnOrName,
+    unit: timedelta,
+) -> DataFrame:
+    """Aggregate several windows ``[at - span * unit, at]`` from one scan of the events.
+
+    ``probes`` has distinct ``keys`` and ``at``. The result has those, and ``<measure>_<span>`` for
+    each span's measures; a name means the same measure in every span.
+
+    A window is the tail of one clock unit, some whole units and the head of the probe's own. One
+    sweep in each direction through every unit gives all heads, tails and wholes.
+    """
+    measures = {name: measure for own in spans.values() for name, measure in own.items()}
+    edge, is_event = F.col("_edge"), F.isnull("_edge")
+    instants = events.groupBy(*keys, as_column(time).alias("_at")).agg(*aggregates(measures))
+    # Edge 0 is where a probe's windows end, and the other edges are where each span starts.
+    edges = probes.select(*keys, at, F.explode(F.lit([0, *spans])).alias("_edge"))
+    timeline = instants.unionByName(
+        edges.withColumn("_at", F.col(at) - interval(unit) * edge), allowMissingColumns=True
+    ).withColumns(
+        {
+            "_block": bin_index("_at", unit),
+            "_role": F.when(edge > 0, _OPENS).when(is_event, _PROBE).otherwise(_CLOSES),
+        }
+    )
+
+    def swept(direction: Callable[[str], Column], rows: Column) -> dict[str, Column]:
+        running = _running(keys, direction)
+        return {
+            name: F.when(rows, m.aggregate(F.when(is_event, F.col(name))).over(running)).otherwise(
+                F.col(name)
+            )
+            for name, m in measures.items()
+        }
+
+    # The tail from a unit's first event on is the whole unit.
+    is_whole = is_event & (F.count_if(is_event).over(_running(keys, F.asc)) == 1)
+    pieces = (
+        timeline.withColumns(swept(F.asc, edge == 0) | {"_whole": is_whole})
+        .withColumns(swept(F.desc, ~edge.eqNullSafe(0)))
+        .where(~is_event | F.col("_whole"))
+    )
+
+    # Units are handled in stretches, each of which also gets the last wholes of the one before.
+    longest = max(spans)
+    own_unit = F.when(is_event, F.col("_block")).otherwise(F.col("_block") + edge)
+    reach = F.when(is_event, longest - 1).otherwise(0)
+    stretches = F.sequence(*(F.floor((own_unit + ahead) / (4 * longest)) for ahead in (0, reach)))
+    of_spans = (
+        m.aggregate(F.when(is_event | edge.isin(0, span), F.col(name))).alias(f"{name}_{span}")
+        for span, own in spans.items()
+        for name, m in own.items()
+    )
+    merged = (
+        pieces.withColumn("_unit", own_unit)
+        .withColumn("_stretch", F.explode(stretches))
+        .repartition(*keys, "_stretch")
+        .groupBy(*keys, "_stretch", "_unit", at)
+        .agg(*of_spans)
+    )
+    # Spark works a range frame out once per distinct unit, however many probes share it.
+    by_unit, totals = Window.partitionBy(*keys, "_stretch").orderBy("_unit"), {}
+    for span, own in spans.items():
+        for name, measure in own.items():
+            totals[f"{name}_{span}"] = value = F.col(f"{name}_{span}")
+            if span > 1:
+                wholes = measure.aggregate(F.when(F.isnull(at), value))
+                between = wholes.over(by_unit.rangeBetween(1 - span, -1))
+                totals[f"{name}_{span}"] = measure.merge(value, between)
+    return merged.withColumns(totals).where(F.isnotnull(at)).select(*keys, at, *totals)
+
+
+def sum_covering(
+    probes: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    *,
+    at: ColumnOrName,
+    start: ColumnOrName,
+    end: ColumnOrName,
+) -> DataFrame:
+    """Add to each probe the sums of ``columns`` over its key's intervals that contain ``at``.
+
+    Intervals may have any length. Each is added at its start and taken off after its end, which
+    is exact for integers only. A task sees a whole key, so ``keys`` should include a time bin.
+    """
+    start, end = as_column(start), as_column(end)
+    ends = F.array(
+        F.struct(start.alias("_at"), F.lit(_OPENS).alias("_role")),
+        F.struct(end.alias("_at"), F.lit(_CLOSES).alias("_role")),
+    )
+    sign = F.when(F.col("_role") == _OPENS, 1).otherwise(-1)
+    changes = intervals.where(start <= end).select(*keys, *columns, F.inline(ends))
+    markers = probes.withColumns({"_at": as_column(at), "_role": F.lit(_PROBE)})
+    so_far = Window.partitionBy(*keys).orderBy("_at", "_role")
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        changes.withColumns({name: sign * F.col(name) for name in columns})
+        .unionByName(markers, allowMissingColumns=True)
+        .withColumns({name: F.zeroifnull(F.sum(name).over(so_far)) for name in columns})
+        .where(F.col("_role") == _PROBE)
+        .select(*probes.columns, *columns)
+    )
+
+
 def with_latest(
     probes: DataFrame,
     events: DataFrame,

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onsetflow.codes import EMBEDDING_SIZE, VITAL_ITEMS
+from onsetflow.codes import VITAL_ITEMS
 from onsetflow.plans.cohort.actions import first_actions, with_care_stage
 from onsetflow.plans.cohort.tables import read_actions, read_onsets
 from onsetflow.plans.datasets import anchors, labels, point_features
@@ -119,11 +119,7 @@ def vital_trend_flags(spark: SparkSession, inputs: Inputs, *, hours: int = 4) ->
 
 
 def multitask_examples(
-    spark: SparkSession,
-    inputs: Inputs,
-    output: Location | None = None,
-    *,
-    embedding_size: int = EMBEDDING_SIZE,
+    spark: SparkSession, inputs: Inputs, output: Location | None = None
 ) -> DataFrame:
     """Store vitals, notes, stage and three four-hour targets per point at risk, by split."""
     tables = ("prediction_points", "chartevents", "notes")
@@ -132,7 +128,7 @@ def multitask_examples(
     rows = labels.with_action_labels(points, actions, [4])
     rows = labels.points_at_risk(rows, read_onsets(spark, inputs), [4])
     rows = materialize(labels.with_split(with_care_stage(rows, first_actions(actions), "t")))
-    examples = point_features.with_multimodal_means(rows, chart, notes, embedding_size).select(
+    examples = point_features.with_multimodal_means(rows, chart, notes).select(
         "point_id",
         "subject_id",
         "split",

@@ -11,7 +11,7 @@ from onsetflow.functions.measures import highest, lowest, mean_measures, mean_of
 from onsetflow.functions.numeric import count_present
 from onsetflow.functions.times import HOUR
 from onsetflow.operators.series import per_source
-from onsetflow.operators.sliding import with_latest
+from onsetflow.operators.sliding import aggregate_spans, with_latest
 from onsetflow.plans.features.readings import (
     LOOKBACK_HOURS,
     per_moment,
@@ -31,22 +31,26 @@ def trailing_summaries(
     longest = spans[-1]
     readings, values = vital_readings(chart, items), vital_values(items)
 
-    def with_all_spans(moments: DataFrame) -> DataFrame:
-        for hours in spans:
-            measures = mean_measures(values, f"_{hours}h")
-            if hours == longest:
-                measures |= {f"{vital}_min": lowest(value) for vital, value in values.items()}
-                measures |= {f"{vital}_max": highest(value) for vital, value in values.items()}
-            moments = with_trailing(moments, readings, measures, hours)
-        return moments
+    means = mean_measures(values)
+    extremes = {f"{vital}_min": lowest(value) for vital, value in values.items()}
+    extremes |= {f"{vital}_max": highest(value) for vital, value in values.items()}
+    with_all_spans = partial(
+        aggregate_spans,
+        events=readings,
+        keys=["stay_id"],
+        spans=dict.fromkeys(spans, means) | {longest: means | extremes},
+        at="t",
+        time="charttime",
+        unit=HOUR,
+    )
 
     def summary(vital: str) -> Column:
         return F.struct(
             F.lit(vital).alias("vital"),
-            *(F.zeroifnull(f"{vital}_count_{hours}h").alias(f"count_{hours}h") for hours in spans),
-            *(mean_of(vital, f"_{hours}h").alias(f"mean_{hours}h") for hours in spans),
-            F.col(f"{vital}_min").alias(f"min_{longest}h"),
-            F.col(f"{vital}_max").alias(f"max_{longest}h"),
+            *(F.zeroifnull(f"{vital}_count_{hours}").alias(f"count_{hours}h") for hours in spans),
+            *(mean_of(vital, f"_{hours}").alias(f"mean_{hours}h") for hours in spans),
+            F.col(f"{vital}_min_{longest}").alias(f"min_{longest}h"),
+            F.col(f"{vital}_max_{longest}").alias(f"max_{longest}h"),
         )
 
     wide = per_moment(points, with_all_spans)
@@ -79,9 +83,7 @@ def with_latest_vitals(
     return per_moment(points, latest).withColumn("n_vitals", count_present(items))
 
 
-def with_multimodal_means(
-    points: DataFrame, chart: DataFrame, notes: DataFrame, embedding_size: int
-) -> DataFrame:
+def with_multimodal_means(points: DataFrame, chart: DataFrame, notes: DataFrame) -> DataFrame:
     """Add the lookback's ``vital_means``, one element per vital, and mean ``note_embedding``."""
 
     def means(moments: DataFrame) -> DataFrame:
@@ -89,7 +91,7 @@ def with_multimodal_means(
         vitals = with_trailing(moments, vital_readings(chart), measures).select(
             *moments.columns, F.array(*map(mean_of, VITAL_ITEMS)).alias("vital_means")
         )
-        return with_mean_embedding(vitals, notes, embedding_size)
+        return with_mean_embedding(vitals, notes)
 
     return per_moment(points, means)
 

@@ -91,9 +91,10 @@ def hours_between(start: str, end: str) -> str:
 def mean_vector(vectors: str) -> str:
     """The element-wise mean of a list of embeddings; null if the list is."""
     return f"""
-        CASE WHEN {vectors} IS NOT NULL
-            THEN [list_avg([vector[i]::DOUBLE FOR vector IN {vectors}]) FOR i IN range(1, 17)]
-        END
+        CASE WHEN {vectors} IS NOT NULL THEN [
+            list_avg([vector[i]::DOUBLE FOR vector IN {vectors}])
+            FOR i IN range(1, len({vectors}[1]) + 1)
+        ] END
     """
 
 

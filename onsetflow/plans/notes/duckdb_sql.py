@@ -66,6 +66,30 @@ NOTE_SECTIONS = """
     HAVING section_no > 0 OR body <> ''
 """
 
+NOTE_SEGMENT_ENCODING = rf"""
+    WITH pieces AS (
+        SELECT note_id, section_no, generate_subscripts(parts, 1) AS place,
+            trim(unnest(parts), ' ' || chr(9) || chr(10) || chr(13)) AS phrase
+        FROM (
+            SELECT *, regexp_extract_all(body, '(?s).*?(?:[.!?][ \t\r\n]|$)') AS parts
+            FROM ({NOTE_SECTIONS})
+        )
+    ), segments AS (
+        SELECT note_id, section_no, phrase, regexp_extract_all(lower(phrase), '\pL+') AS words,
+            row_number() OVER (PARTITION BY note_id ORDER BY section_no, place)::INT AS segment_no
+        FROM pieces
+        WHERE phrase <> ''
+    ), known AS (
+        SELECT note_id, segment_no, list(vector) AS vectors
+        FROM (SELECT note_id, segment_no, unnest(words) AS word FROM segments)
+            JOIN word_vectors USING (word)
+        GROUP BY ALL
+    )
+    SELECT note_id, segment_no, section_no, phrase, len(words) AS n_words,
+        coalesce(len(vectors), 0) AS n_known, {mean_vector("vectors")} AS embedding
+    FROM segments LEFT JOIN known USING (note_id, segment_no)
+"""
+
 NOTE_PHRASE_CONTRAST = rf"""
     WITH labelled AS (
         SELECT note_id, onset_time IS NOT NULL AS positive,

@@ -4,55 +4,41 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from onsetflow.codes import EMBEDDING_SIZE
+from onsetflow.functions.vectors import vector_length
 from onsetflow.plans.cohort.tables import read_onsets
 from onsetflow.plans.features.bins import BIN_MINUTES
 from onsetflow.plans.features.grid import Grid, dense_means
 from onsetflow.plans.features.readings import LOOKBACK_HOURS, per_moment
-from onsetflow.plans.notes.encoding import encode_notes, learn_word_vectors
+from onsetflow.plans.notes.encoding import encode_notes, encode_segments
 from onsetflow.plans.notes.pooling import attention_pool, pool_by_bin, with_grid_notes
 from onsetflow.plans.notes.text import label_notes, phrase_contrast, split_sections
 from onsetflow.sources.files import Location
-from onsetflow.sources.inputs import Inputs, read_at, read_input, read_inputs
+from onsetflow.sources.inputs import Inputs, read_input, read_inputs
 from onsetflow.sources.store import Store
 
 
 def note_mean_pooling(
-    spark: SparkSession,
-    inputs: Inputs,
-    *,
-    embedding_size: int = EMBEDDING_SIZE,
-    bin_minutes: int = BIN_MINUTES,
+    spark: SparkSession, inputs: Inputs, *, bin_minutes: int = BIN_MINUTES
 ) -> DataFrame:
     """Average the note embeddings of each stay per clock bin."""
-    return pool_by_bin(read_input(spark, inputs, "notes"), embedding_size, bin_minutes)
+    return pool_by_bin(read_input(spark, inputs, "notes"), bin_minutes)
 
 
 def note_attention_pooling(
-    spark: SparkSession,
-    inputs: Inputs,
-    *,
-    embedding_size: int = EMBEDDING_SIZE,
-    lookback_hours: int = LOOKBACK_HOURS,
+    spark: SparkSession, inputs: Inputs, *, lookback_hours: int = LOOKBACK_HOURS
 ) -> DataFrame:
     """Blend the recent notes at each prediction point, the more salient ones counting more."""
     points, notes = read_inputs(spark, inputs, "prediction_points", "notes")
-    pool = partial(attention_pool, notes=notes, size=embedding_size, hours=lookback_hours)
+    pool = partial(attention_pool, notes=notes, hours=lookback_hours)
     return per_moment(points, pool).drop("subject_id", "stay_id", "t")
 
 
-def multimodal_bins(
-    spark: SparkSession,
-    inputs: Inputs,
-    *,
-    embedding_size: int = EMBEDDING_SIZE,
-    grid: Grid = Grid(),
-) -> DataFrame:
+def multimodal_bins(spark: SparkSession, inputs: Inputs, *, grid: Grid = Grid()) -> DataFrame:
     """Put vital means and pooled note embeddings on the same pre-onset grid."""
     onsets = read_onsets(spark, inputs)
     chart, notes = read_inputs(spark, inputs, "chartevents", "notes")
     cells = dense_means(onsets, chart, grid).drop("charttime")
-    return with_grid_notes(cells, onsets, notes, grid, embedding_size)
+    return with_grid_notes(cells, onsets, notes, grid)
 
 
 def note_sections(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -67,22 +53,18 @@ def note_phrase_contrast(spark: SparkSession, inputs: Inputs, *, min_notes: int
 
 
 def note_text_encoding(
-    spark: SparkSession,
-    inputs: Inputs,
-    output: Location | None = None,
-    *,
-    word_vectors: Location | None = None,
-    embedding_size: int = EMBEDDING_SIZE,
+    spark: SparkSession, inputs: Inputs, output: Location | None = None
+) -> DataFrame:
+    """Store an embedding of every note's whole text, from the pretrained word vectors."""
+    notes, vectors = read_inputs(spark, inputs, "notes", "word_vectors")
+    encoded = encode_notes(notes, vectors, vector_length(vectors, "vector"))
+    return Store(spark, output).table("note_embeddings").replace(encoded)
+
+
+def note_segment_encoding(
+    spark: SparkSession, inputs: Inputs, output: Location | None = None
 ) -> DataFrame:
-    """Store an embedding of every note's whole text, from a word-vector language model.
-
-    ``word_vectors`` is a pretrained model: one row per lower-case word, with a vector of
-    ``embedding_size``. Without it, a model is first learned from the notes and stored as well.
-    """
-    store = Store(spark, output)
-    notes = read_input(spark, inputs, "notes")
-    if word_vectors is None:
-        vectors = store.table("word_vectors").replace(learn_word_vectors(notes, embedding_size))
-    else:
-        vectors = read_at(spark, word_vectors, "word_vectors")
-    return store.table("note_embeddings").replace(encode_notes(notes, vectors, embedding_size))
+    """Store the sentences that the attention model weighs and cites, each with its embedding."""
+    notes, vectors = read_inputs(spark, inputs, "notes", "word_vectors")
+    encoded = encode_segments(notes, vectors, vector_length(vectors, "vector"))
+    return Store(spark, output).table("note_segments").replace(encoded)

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onsetflow.codes import EMBEDDING_SIZE
 from onsetflow.functions.measures import aggregates, lowest, tally
 from onsetflow.functions.times import HOUR, MINUTE, window_start
-from onsetflow.functions.vectors import VectorMean
+from onsetflow.functions.vectors import VectorMean, vector_length
 from onsetflow.operators.sliding import aggregate_window
 from onsetflow.plans.features.bins import BIN_MINUTES
 from onsetflow.plans.features.grid import Grid
@@ -22,11 +21,14 @@ def embedded_notes(notes: DataFrame) -> DataFrame:
     return notes.where(F.isnotnull("stay_id") & F.isnotnull("embedding"))
 
 
-def pool_by_bin(
-    notes: DataFrame, size: int = EMBEDDING_SIZE, bin_minutes: int = BIN_MINUTES
-) -> DataFrame:
+def embedding_mean(notes: DataFrame) -> VectorMean:
+    """The mean of embeddings as long as those of ``notes``."""
+    return VectorMean("embedding", vector_length(notes, "embedding"))
+
+
+def pool_by_bin(notes: DataFrame, bin_minutes: int = BIN_MINUTES) -> DataFrame:
     """Per stay and clock bin with a note, the counts and the mean embedding."""
-    mean = VectorMean("embedding", size)
+    mean = embedding_mean(notes)
     bin_start = window_start("charttime", bin_minutes * MINUTE).alias("bin_start")
     return (
         notes.where(F.isnotnull("stay_id"))
@@ -42,11 +44,9 @@ def pool_by_bin(
     )
 
 
-def with_grid_notes(
-    cells: DataFrame, onsets: DataFrame, notes: DataFrame, grid: Grid, size: int = EMBEDDING_SIZE
-) -> DataFrame:
+def with_grid_notes(cells: DataFrame, onsets: DataFrame, notes: DataFrame, grid: Grid) -> DataFrame:
     """Add ``n_notes`` and their mean ``note_embedding`` to the cells of a pre-onset grid."""
-    mean = VectorMean("embedding", size)
+    mean = embedding_mean(notes)
     sums = grid.aggregate(onsets, embedded_notes(notes), "onset_time", *aggregates(mean.measures()))
     pooled = sums.select(
         "stay_id",
@@ -58,17 +58,15 @@ def with_grid_notes(
 
 
 def with_mean_embedding(
-    moments: DataFrame, notes: DataFrame, size: int = EMBEDDING_SIZE, hours: int = LOOKBACK_HOURS
+    moments: DataFrame, notes: DataFrame, hours: int = LOOKBACK_HOURS
 ) -> DataFrame:
     """Add ``note_embedding``, the mean over the stay's notes of the last ``hours``, or null."""
-    mean = VectorMean("embedding", size)
+    mean = embedding_mean(notes)
     sums = with_trailing(moments, embedded_notes(notes), mean.measures(), hours)
     return sums.select(*moments.columns, mean.result().alias("note_embedding"))
 
 
-def attention_pool(
-    moments: DataFrame, notes: DataFrame, size: int = EMBEDDING_SIZE, hours: int = LOOKBACK_HOURS
-) -> DataFrame:
+def attention_pool(moments: DataFrame, notes: DataFrame, hours: int = LOOKBACK_HOURS) -> DataFrame:
     """Per moment with notes in the last ``hours``, their mean weighted by softmax of salience.
 
     A stable softmax subtracts the moment's highest salience, which would take a row for every
@@ -84,7 +82,7 @@ def attention_pool(
 
     salience, top_salience = F.col("salience"), -F.col("top.negated_salience")
     tiers = F.array_distinct(F.array(_tier(salience), _tier(salience) + 1))
-    mean = VectorMean("embedding", size)
+    mean = embedding_mean(notes)
     sums = aggregate_window(
         found.withColumn("tier", _tier(top_salience)),
         notes.withColumn("tier", F.explode(tiers)),

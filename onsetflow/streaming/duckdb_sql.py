@@ -30,7 +30,7 @@ STREAM_VITAL_BINS = f"""
 STREAM_CLOSED_VITAL_BINS = f"""
     FROM ({STREAM_VITAL_BINS})
     WHERE bin_start + INTERVAL 15 MINUTE
-        <= (SELECT max(charttime) - INTERVAL 2 HOUR FROM ({_TIMELY_READINGS}))
+        <= (SELECT max(storetime) - INTERVAL 2 HOUR FROM ({READINGS}))
 """
 
 STREAM_VITAL_DELTAS = f"""

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onsetflow.functions.times import epoch_seconds
-from onsetflow.sources.files import Location, is_folder
-from onsetflow.sources.inputs import Inputs, read_at, read_input, resolve
+from onsetflow.sources.files import Location, is_folder, size_in_bytes
+from onsetflow.sources.inputs import Inputs, read_input, resolve
 from onsetflow.sources.schemas import SCHEMAS
 from onsetflow.sources.store import Store, Table
 
@@ -24,12 +24,14 @@ class Pace:
     """How a live job runs.
 
     By default it works off the files that are there, in about ``batches`` micro-batches, and
-    ends. With ``every``, a trigger interval such as "1 minute", it keeps running. A table is
-    compacted whenever reading it would take more than ``max_versions`` folders.
+    ends. With ``every``, a trigger interval such as "1 minute", it keeps running. A batch takes
+    at most ``max_bytes`` of a feed's files, or one file. A table is compacted whenever reading it
+    would take more than ``max_versions`` folders.
     """
 
     batches: int = 3
     every: str | None = None
+    max_bytes: int = 1 << 30
     max_versions: int = 200
 
 
@@ -50,7 +52,7 @@ class LiveJob:
 
     def table(self, name: str, keys: Sequence[str] = (), time: str | None = None) -> Table:
         """A table that this job writes to and keeps compact."""
-        self._tables.append(self.store.table(name, keys, time))
+        self._tables.append(Table(self.spark, self.store.path(name), keys, time, sole_writer=True))
         return self._tables[-1]
 
     def feed(self, table: str) -> DataFrame:
@@ -63,32 +65,46 @@ class LiveJob:
         if rows.isStreaming:
             return rows
         folder = self._watched_folder(table) or self._replay_copy(rows, table)
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        if self.pace.every is None:
-            n_files = len(read_at(self.spark, folder, table).inputFiles())
-            reader = reader.option("maxFilesPerTrigger", self._per_batch(n_files))
-        return reader.parquet(folder)
+        if self.pace.every:
+            return self._files(table, folder)
+        # Half a batch of slack keeps uneven files from spilling into one more.
+        share = size_in_bytes(self.spark, folder) / (self.pace.batches - 0.5)
+        return self._files(table, folder, share)
 
-    def ordered_feeds(self, table: str, arrival: Column) -> Iterator[DataFrame]:
-        """Like :meth:`feed` for a query with a watermark, to be run once per stream yielded.
+    def run_in_order(
+        self,
+        table: str,
+        arrival: Column,
+        prepare: Callable[[DataFrame], DataFrame],
+        update: Callable[[DataFrame, str], object],
+        settle: Callable[[], object],
+    ) -> None:
+        """Like :meth:`run` on a prepared feed, with ``settle`` called whenever the feed has
+        brought everything that arrived before some time.
 
-        A watermark drops rows that a replay brings out of order. A folder's backlog is therefore
-        read as one batch, and a copy grows between runs by one span of ``arrival`` times.
+        A stream or a folder is taken to come in that order, so this is after every batch. Any
+        other input is replayed in spans of ``arrival`` times, and it is after every span.
         """
         rows = read_input(self.spark, self.inputs, table)
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        if rows.isStreaming:
-            yield rows
-        elif folder := self._watched_folder(table):
-            yield reader.parquet(folder)
-        else:
-            replay = self.store.table(f"replays/{table}")
-            seconds = epoch_seconds(arrival)
-            first, last = (end or 0 for end in rows.agg(F.min(seconds), F.max(seconds)).first())
-            span = F.floor((seconds - first) / self._per_batch(last - first + 1))
-            for number in range(self.pace.batches):
-                replay.append(rows.where(span == number), f"span.{number}")
-                yield reader.parquet(f"{replay.folder.path}/*")
+        if rows.isStreaming or (folder := self._watched_folder(table)):
+
+            def update_and_settle(batch: DataFrame, tag: str) -> None:
+                update(batch, tag)
+                settle()
+
+            feed = rows if rows.isStreaming else self._files(table, folder)
+            self.run(prepare(feed), update_and_settle)
+            return
+
+        replay = self.store.table(f"replays/{table}")
+        _, tag = replay.folder.tag_for_copy(rows)
+        seconds = epoch_seconds(arrival)
+        first, last = (end or 0 for end in rows.agg(F.min(seconds), F.max(seconds)).first())
+        span = F.floor((seconds - first) / self._per_batch(last - first + 1))
+        for number in range(self.pace.batches):
+            replay.append(rows.where(span == number), f"{tag}.{number}")
+            self.run(prepare(self._files(table, f"{replay.folder.path}/*")), update)
+            settle()
 
     def run(
         self,
@@ -99,7 +115,11 @@ class LiveJob:
         """Call ``update`` with each micro-batch and a tag that is the same if it is retried."""
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            update(rows, f"batch.{number}")
+            rows.persist()
+            try:
+                update(rows, f"batch.{number}")
+            finally:
+                rows.unpersist()
             for table in self._tables:
                 table.compact(self.pace.max_versions)
 
@@ -126,10 +146,17 @@ class LiveJob:
         source = resolve(self.spark, self.inputs, table)
         return source if isinstance(source, str) and is_folder(self.spark, source) else None
 
+    def _files(self, table: str, folder: str, batch_bytes: float = math.inf) -> DataFrame:
+        limit = max(1, int(min(batch_bytes, self.pace.max_bytes)))
+        reader = self.spark.readStream.schema(SCHEMAS[table])
+        return reader.option("maxBytesPerTrigger", limit).parquet(folder)
+
     def _replay_copy(self, rows: DataFrame, table: str) -> str:
-        rows_per_file = min(self._per_batch(rows.count()), _MAX_ROWS_PER_FILE)
+        folder = self.store.folder(f"replays/{table}")
+        n_rows, tag = folder.tag_for_copy(rows)
+        rows_per_file = min(self._per_batch(n_rows), _MAX_ROWS_PER_FILE)
         writer = rows.write.format("parquet").option("maxRecordsPerFile", rows_per_file)
-        return self.store.folder(f"replays/{table}").write(writer, tag="replay")
+        return folder.write(writer, tag)
 
     def _per_batch(self, amount: int) -> int:
         return max(1, math.ceil(amount / self.pace.batches))

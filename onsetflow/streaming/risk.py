@@ -1,5 +1,6 @@
 """Each stay's linear risk over live feeds, and the alert episodes of a feed of scores."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -7,13 +8,14 @@ from pyspark.sql import functions as F
 
 from onsetflow.functions.measures import Measure, highest
 from onsetflow.functions.numeric import count_present
-from onsetflow.functions.times import bin_index, shift, window_start
+from onsetflow.functions.times import bin_index, shift
 from onsetflow.operators.changes import changed_rows
-from onsetflow.operators.ordered import with_preceding
 from onsetflow.operators.series import sample
 from onsetflow.plans.cohort.actions import first_action_measures, with_care_stage
-from onsetflow.plans.features.bins import BINS_SLICE
 from onsetflow.plans.risk.linear import LinearModel
+from onsetflow.sources.inputs import literal_table
+from onsetflow.sources.schemas import SCHEMAS
+from onsetflow.sources.scratch import materialize
 from onsetflow.sources.store import Table
 from onsetflow.streaming.state import accumulated, first_day, revised_series
 
@@ -24,53 +26,79 @@ def _latest_samples(model: LinearModel) -> dict[str, Measure]:
     return {term.column: latest.only(F.col("itemid") == term.itemid) for term in model.terms}
 
 
-def update_risk_history(history: Table, readings: DataFrame, tag: str, model: LinearModel) -> None:
+def update_risk_history(
+    history: Table, latest: Table, readings: DataFrame, tag: str, model: LinearModel
+) -> None:
     """Keep a risk for every ``bin_end`` with readings, from each vital's last value by then."""
-
-    def carry_forward(bins: DataFrame) -> DataFrame:
-        earlier = {f"earlier_{column}": highest(column) for column in model.items}
-        slices = window_start("bin_end", BINS_SLICE)
-        return with_preceding(bins, ["stay_id"], ["bin_end"], earlier, slices).withColumns(
-            {column: F.greatest(column, f"earlier_{column}") for column in model.items}
-            | {name: F.col(f"{name}.value") for name in earlier}
-        )
-
-    changed = revised_series(history, readings, _latest_samples(model), carry_forward, tag)
-    now = F.struct(*(F.col(f"{column}.value").alias(column) for column in model.items))
-    before = F.struct(*(F.col(f"earlier_{column}").alias(column) for column in model.items))
+    changed = revised_series(history, latest, readings, _latest_samples(model), tag)
+    values = {column: F.coalesce(column, f"earlier_{column}")["value"] for column in model.items}
+    now = F.struct(*(value.alias(column) for column, value in values.items()))
+    before = F.struct(*(F.col(f"earlier_{c}.value").alias(c) for c in model.items))
     has_previous = count_present(f"earlier_{column}" for column in model.items) > 0
     # Two copies of the formula would make the generated method too long for the JVM to compile.
     risks = F.transform(F.array(now, before), lambda values: model.risk(values.getField))
     scored = changed.withColumn("risks", risks).select(
         *changed.columns,
-        count_present(model.items).alias("n_vitals"),
+        count_present(values.values()).alias("n_vitals"),
         F.col("risks")[0].alias("risk"),
         F.when(has_previous, F.col("risks")[1]).alias("prev_risk"),
     )
     history.upsert(scored, tag)
 
 
-def update_patient_state(
-    state: Table, firsts: Table, events: DataFrame, tag: str, stays: DataFrame, model: LinearModel
-) -> None:
-    """Upsert the stays that have a new reading, or whose patient has a new action.
+@dataclass(frozen=True, eq=False)
+class PatientState:
+    """Each stay's ``state``, each patient's ``firsts`` of the actions, and the stays ``waiting``.
 
-    ``events`` holds readings, which name a stay, and clinical actions, which name a patient. A
-    stay that is not in ``stays`` yet keeps its readings, with a null ``subject_id``.
+    A stay waits while it has readings but no admission record. Its state has a null ``subject_id``.
     """
-    actions = events.where(F.isnotnull("action"))
-    patients = firsts.upsert(accumulated(firsts, actions, first_action_measures(), tag), tag)
-
-    stays = stays.select("stay_id", "subject_id")
-    restaged = stays.join(patients, "subject_id", "left_semi").select("stay_id")
-    touched = events.where(F.isnull("action")).unionByName(restaged, allowMissingColumns=True)
-    measures = {"last_time": highest("charttime"), **_latest_samples(model)}
-    vitals = accumulated(state, touched, measures, tag).where(F.isnotnull("last_time"))
-    their_patients = stays.join(touched.select("stay_id").distinct(), "stay_id", "left_semi")
-    their_firsts = firsts.read(matching=their_patients.select("subject_id"))
-    staged = with_care_stage(vitals.join(stays, "stay_id", "left"), their_firsts, "last_time")
-    risk = model.risk(lambda column: F.col(f"{column}.value"))
-    state.upsert(staged.withColumns({"n_vitals": count_present(model.items), "risk": risk}), tag)
+
+    state: Table
+    firsts: Table
+    waiting: Table
+    model: LinearModel
+
+    def update(self, events: DataFrame, tag: str, stays: DataFrame) -> None:
+        """Upsert the stays with a new reading, a new action of their patient, or a new record.
+
+        ``events`` holds readings, which name a stay, and clinical actions, which name a patient.
+        """
+        actions = events.where(F.isnotnull("action"))
+        firsts = accumulated(self.firsts, actions, first_action_measures(), tag)
+        restaged = stays.join(self.firsts.upsert(firsts, tag), "subject_id", "left_semi")
+        revisited = restaged.select("stay_id")
+        if self.waiting.exists(before=tag):
+            revisited = revisited.union(self._admitted(stays, tag))
+        readings = events.where(F.isnull("action"))
+        self._refresh(readings.unionByName(revisited, allowMissingColumns=True), tag, stays)
+
+    def admit_waiting(self, stays: DataFrame) -> None:
+        """Complete the waiting stays whose record has come, although no event has."""
+        admitted = materialize(self._admitted(stays, None))
+        if not admitted.isEmpty():
+            nothing = literal_table(stays.sparkSession, [], SCHEMAS["chartevents"])
+            self._refresh(nothing.unionByName(admitted, allowMissingColumns=True), None, stays)
+
+    def _admitted(self, stays: DataFrame, tag: str | None) -> DataFrame:
+        return self.waiting.read(before=tag).join(stays, "stay_id", "left_semi").select("stay_id")
+
+    def _refresh(self, touched: DataFrame, tag: str | None, stays: DataFrame) -> None:
+        model, stays = self.model, stays.select("stay_id", "subject_id")
+        measures = {"last_time": highest("charttime"), **_latest_samples(model)}
+        vitals = accumulated(self.state, touched, measures, tag).where(F.isnotnull("last_time"))
+        their_patients = stays.join(touched.select("stay_id").distinct(), "stay_id", "left_semi")
+        their_firsts = self.firsts.read(matching=their_patients.select("subject_id"))
+        staged = with_care_stage(vitals.join(stays, "stay_id", "left"), their_firsts, "last_time")
+        risk = model.risk(lambda column: F.col(f"{column}.value"))
+        scored = staged.withColumns({"n_vitals": count_present(model.items), "risk": risk})
+
+        written = self.state.upsert(scored, tag).select("stay_id", "subject_id")
+        is_admitted = F.isnotnull("subject_id")
+        changes = written.where(~is_admitted)
+        if self.waiting.exists(before=tag):
+            waited = written.join(self.waiting.read(before=tag), "stay_id", "left_semi")
+            changes = changes.union(waited.where(is_admitted))
+        self.waiting.upsert(changes, tag, delete=is_admitted)
 
 
 def update_episodes(

@@ -1,27 +1,24 @@
 """Binned vital signs over a live chart feed."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onsetflow.codes import VITAL_ITEMS
-from onsetflow.functions.measures import aggregates, highest, mean_measures, mean_of, tally
+from onsetflow.functions.measures import highest, mean_measures, mean_of, tally
 from onsetflow.functions.times import (
-    DAY,
     HOUR,
-    SECOND,
     arrived_late,
-    bin_start,
     boundaries_crossed,
-    duration,
-    epoch_seconds,
+    floor_time,
+    shift,
     window_start,
 )
 from onsetflow.functions.vectors import VectorMean
-from onsetflow.operators.ordered import with_previous
 from onsetflow.operators.series import STATISTICS, sample, with_statistics
-from onsetflow.plans.features.bins import BIN_KEYS, BINS_SLICE, reading_measures
+from onsetflow.plans.features.bins import BIN_KEYS, reading_measures
 from onsetflow.plans.features.fusion import by_source, fused_levels, level_measures
 from onsetflow.plans.features.readings import vital_readings, vital_values
 from onsetflow.plans.features.trends import TRENDS, change, trend_measures
@@ -36,21 +33,49 @@ def update_bins(bins: Table, readings: DataFrame, tag: str) -> None:
     bins.upsert(with_statistics(summaries, boundaries_crossed), tag)
 
 
-def closed_bins(readings: DataFrame, size: timedelta, patience: timedelta) -> DataFrame:
-    """A watermarked aggregation that emits a bin once the feed is ``patience`` past its end."""
-    # A watermark needs instants, and starts in 1970. Counting seconds avoids the session's time
-    # zone, and moving them on by whole bins puts every possible time after that start.
-    head_start = 2000 * 365 * DAY // size * size // SECOND
-    instant = F.timestamp_seconds(epoch_seconds("charttime") + head_start)
-    summaries = (
-        readings.where(~arrived_late("charttime", "storetime", patience))
-        .withColumn("instant", instant)
-        .withWatermark("instant", duration(patience))
-        .groupBy(F.window("instant", duration(size)), "stay_id", "vital")
-        .agg(*aggregates(reading_measures()))
-        .withColumn("bin_start", bin_start(F.unix_seconds("window.start") - head_start, SECOND))
-    )
-    return with_statistics(summaries, boundaries_crossed).select(*BIN_KEYS, *STATISTICS, "slope")
+@dataclass(frozen=True, eq=False)
+class BinCloser:
+    """Publishes a bin once, when readings have been stored ``patience`` after its end.
+
+    The ``clock`` is the latest storetime so far; when a reading was charted has no say in it. Every
+    reading ends up in a ``published`` bin, in one of the ``open_bins``, or is ``set_aside`` with a
+    reason: it was stored too ``late``, or it was delivered after its bin was ``closed``.
+    """
+
+    published: Table
+    open_bins: Table
+    set_aside: Table
+    clock: Table
+    size: timedelta
+    patience: timedelta
+
+    def gather(self, readings: DataFrame, tag: str) -> None:
+        """Add readings to their open bins, or set them aside."""
+        ticks = readings.withColumn(self.clock.keys[0], F.lit(0))
+        self.clock.upsert(accumulated(self.clock, ticks, {"now": highest("storetime")}, tag), tag)
+
+        judged = readings.withColumn("reason", F.lit(None).cast("string"))
+        if self.published.exists():
+            closed = self.published.read(
+                since=first_day(readings, "bin_start"), matching=readings.select("stay_id")
+            )
+            marks = closed.select(*BIN_KEYS, F.lit("closed").alias("reason"))
+            judged = readings.join(marks, list(BIN_KEYS), "left").select(judged.columns)
+        late = arrived_late("charttime", "storetime", self.patience)
+        judged = judged.withColumn("reason", F.when(late, "late").otherwise(F.col("reason")))
+        self.set_aside.append(judged.where(F.isnotnull("reason")), tag)
+        timely = judged.where(F.isnull("reason"))
+        self.open_bins.upsert(accumulated(self.open_bins, timely, reading_measures(), tag), tag)
+
+    def publish(self) -> None:
+        """Move the open bins that are due to the published ones."""
+        tag = f"after.{self.clock.latest_tag()}"
+        now = self.clock.read().select("now").scalar()
+        is_due = shift("bin_start", self.size + self.patience) <= now
+        due = self.open_bins.read(before=tag).where(is_due)
+        bins = with_statistics(due, boundaries_crossed).select(*BIN_KEYS, *STATISTICS, "slope")
+        self.published.append(bins, tag)
+        self.open_bins.upsert(due, tag, delete=F.lit(True))
 
 
 def update_fused(bins: Table, readings: DataFrame, tag: str) -> None:
@@ -59,21 +84,19 @@ def update_fused(bins: Table, readings: DataFrame, tag: str) -> None:
     bins.upsert(fused_levels(sources).drop("sum_val", "last"), tag)
 
 
-def update_deltas(deltas: Table, readings: DataFrame, tag: str) -> None:
+def update_deltas(
+    deltas: Table, latest: Table, readings: DataFrame, tag: str, size: timedelta
+) -> None:
     """Keep each bin's last value and its change from the previous non-empty bin current."""
-
-    def link(bins: DataFrame) -> DataFrame:
-        last, previous_last = F.col("last.value"), F.col("previous.last.value")
-        return with_previous(bins, ["stay_id", "vital"], "bin_start", BINS_SLICE).select(
-            *bins.columns,
-            last.alias("last_val"),
-            F.col("previous.bin_start").alias("prev_bin_start"),
-            previous_last.alias("prev_last_val"),
-            (last - previous_last).alias("delta_last"),
-        )
-
     measures = {"last": highest(sample("charttime", "valuenum"))}
-    deltas.upsert(revised_series(deltas, readings, measures, link, tag), tag)
+    last, previous = F.col("last"), F.col("earlier_last")
+    columns = {
+        "last_val": last["value"],
+        "prev_bin_start": floor_time(previous["time"], size),
+        "prev_last_val": previous["value"],
+        "delta_last": last["value"] - previous["value"],
+    }
+    deltas.upsert(revised_series(deltas, latest, readings, measures, tag).withColumns(columns), tag)
 
 
 def update_warnings(windows: Table, warnings: Table, readings: DataFrame, tag: str) -> None:

@@ -22,7 +22,7 @@ _ROUTES = ("IV", " iv ", "Po", "IM", "TP", "IV\t", "", None)
 _SPECIMENS = ("BLOOD CULTURE", " blood culture", "URINE", "", " ", None)
 _ORGANISMS = ((80002, "A"), (90856, "NEGATIVE"), (80002, ""), (80002, " "), (None, "A"), (1, None))
 _TEXT_PARTS = (
-    "FINDINGS: new opacity",
+    "FINDINGS: new opacity. 3.5 cm!\tWhy?\r\n. . new opacity.",
     "FINDINGS:",
     "HOSPITAL COURSE  :  fever: high, Œdème étendu \t",
     " IMPRESSION: indented",
@@ -32,6 +32,7 @@ _TEXT_PARTS = (
     "肺炎 x2y 😀 new opacity ",
     "",
 )
+_VOCABULARY = ("new", "opacity", "fever", "œdème", "肺炎", "High", " no")
 _ID_SPELLINGS = ("{}", "{}", " {} ", "+{}", "00{}", "{}.0", "{}e0", "{}\n", "\t{}", '"{}"', "１{}")
 _BAD_IDS = ("", None, "stay_id", "9223372036854775808", "-9223372036854775808", "1,5", "+")
 _TIME_FORMATS = ("%Y-%m-%d %H:%M:%S", " %Y-%m-%dT%H:%M:%S.%f UTC ", "%Y-%m-%d", "%Y-%m-%d %H:%M")
@@ -91,6 +92,10 @@ class _Generator(random.Random):
             "notes": many(self.note, 500),
             "prediction_points": many(self.point, 500),
             "risk_scores": self.repeated(sum(many(self.predictions, 260), [])),
+            "word_vectors": [
+                {"word": word, "vector": [len(word), -1.5, place]}
+                for place, word in enumerate(_VOCABULARY)
+            ],
             "signal_specs": [
                 _signal("sbp", [220050], [220179, 220179], 0, 300),
                 _signal("map", [220052, 225312], [220181, 225312], 37, 100),

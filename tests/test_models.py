@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from onsetflow.models.calibration import logistic_corrections
 from onsetflow.models.newton import Loss, minimize
 from onsetflow.plans.datasets.duckdb_sql import ACTION_LABELS, CARE_STAGE, HORIZON_LABELS
 from onsetflow.plans.evaluation.duckdb_sql import SCORED
@@ -19,11 +20,13 @@ from tests.support import (
     JOBS,
     MANY_PARTITIONS,
     assert_rows,
+    assert_same,
     pairwise_auroc,
     query,
     replacing,
     rows_of,
     settings,
+    statement_of,
 )
 
 # Per job: the points it keeps, and the label and least held-out AUROC of each of its models.
@@ -146,6 +149,33 @@ def test_corrections_minimise_each_models_loss(spark, request, data_set):
         assert np.linalg.norm(loss_gradient(x, scored["label"].to_numpy(), w) + w) < 1e-5
 
 
+def test_any_number_of_models_is_recalibrated(spark):
+    scored = spark.range(20_002).selectExpr("id div 2 AS model", "id % 2 AS label")
+    scored = scored.selectExpr("*", "0.2D + label / 2 AS score")
+    corrections = logistic_corrections(scored, ["model"])
+    assert len(set(rows_of(corrections.drop("model")))) == 1 and corrections.count() == 10_001
+
+
+def test_organ_course_forecasts_beat_the_mean(spark, data_dir):
+    folder = data_dir / "sf0.1"
+    forecasts = JOBS["fit_organ_course"](spark, folder)
+    peaks = f"""
+        SELECT point_id, day_no::INT AS day_no, max(sofa_24hours) AS peak_score
+        FROM (
+            SELECT point_id, stay_id AS stay, t, unnest([1, 2, 3]) AS day_no
+            FROM prediction_points JOIN ({statement_of("care_stage")}) USING (point_id)
+            WHERE stage = 2
+        ) LEFT JOIN sofa ON stay = stay_id
+            AND endtime > t + to_days(day_no - 1) AND endtime <= t + to_days(day_no)
+        GROUP BY ALL
+    """
+    assert_same(forecasts.drop("split", "forecast"), query(folder, peaks))
+    first_day = forecasts.where("day_no = 1").toPandas().dropna().groupby("split")
+    train, test = first_day.get_group("train"), first_day.get_group("test")
+    errors = test["forecast"] - test["peak_score"], train["peak_score"].mean() - test["peak_score"]
+    assert np.mean(errors[0] ** 2) / np.mean(errors[1] ** 2) <= 0.9
+
+
 def test_newton_steps_are_shortened_where_they_would_diverge():
     def evaluate(points):
         distance = points["far"] - 10

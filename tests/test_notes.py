@@ -1,10 +1,10 @@
 """Softmax pooling and text encoding. All note texts are made up for these tests."""
 
 import math
-import random
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import JOBS, assert_rows, at, rows_of, table, write_tables
 
@@ -20,7 +20,7 @@ def test_shifting_all_saliences_changes_nothing(spark, offset):
         "notes": table(spark, "notes", notes),
         "prediction_points": table(spark, "prediction_points", [{"stay_id": 1, "t": at("10")}]),
     }
-    pooled = JOBS["note_attention_pooling"](spark, inputs, embedding_size=1).drop("point_id")
+    pooled = JOBS["note_attention_pooling"](spark, inputs).drop("point_id")
     top_weight = math.e / (2 * math.e + 1)
     assert_rows(rows_of(pooled), [(4, [2 * top_weight], 0, top_weight)])
 
@@ -32,8 +32,7 @@ def test_a_pretrained_model_reads_the_whole_text(spark, tmp_path):
         notes=[{"note_id": number, "text": text} for number, text in enumerate(texts)],
         word_vectors=[{"word": "fever", "vector": [1, 0]}, {"word": "cough", "vector": [0, 1]}],
     )
-    model = tmp_path / "word_vectors.parquet"
-    encoded = JOBS["note_text_encoding"](spark, tmp_path, word_vectors=model, embedding_size=2)
+    encoded = JOBS["note_text_encoding"](spark, tmp_path)
     assert rows_of(encoded, "note_id", "n_words", "n_known_words", "embedding") == [
         (0, 7, 7, pytest.approx([0.6, 0.8])),
         (1, 20_001, 1, [0, 1]),
@@ -42,17 +41,24 @@ def test_a_pretrained_model_reads_the_whole_text(spark, tmp_path):
     ]
 
 
-def test_learned_vectors_bring_words_of_one_topic_together(spark):
-    topics = [[f"{topic}{letter}" for letter in "abcdefghij"] for topic in ("lung", "bone", "gut")]
-    rng = random.Random(0)
-    single_words = [word for topic in topics for word in topic]
-    texts = single_words + [" ".join(rng.choices(rng.choice(topics), k=20)) for _ in range(90)]
-    notes = table(spark, "notes", ({"note_id": n, "text": text} for n, text in enumerate(texts)))
-    encoded = sorted(rows_of(JOBS["note_text_encoding"](spark, {"notes": notes})))
-    # The one-word notes share no word, so only the learned model can tell their topics.
-    vectors = np.array([row[-1] for row in encoded[: len(single_words)]])
-    nearest = (vectors @ vectors.T - 2 * np.eye(len(vectors))).argmax(axis=1)
-    assert (nearest // 10 == np.arange(len(vectors)) // 10).all()
+def test_long_vectors_survive_whole(spark):
+    vectors = np.random.default_rng(0).integers(9, size=(2, 768)).astype(float)
+    common = {"stay_id": 1, "charttime": at("10"), "text": "a b"}
+    notes = [{**common, "note_id": n, "embedding": list(v)} for n, v in enumerate(vectors)]
+    words = [{"word": word, "vector": list(v)} for word, v in zip("ab", vectors)]
+    records = {"notes": notes, "word_vectors": words}
+    inputs = {name: table(spark, name, rows) for name, rows in records.items()}
+    mean = vectors.mean(axis=0)
+    assert JOBS["note_mean_pooling"](spark, inputs).first().embedding == pytest.approx(mean)
+    encoded = JOBS["note_text_encoding"](spark, inputs).first()
+    assert encoded.embedding == pytest.approx(mean / np.linalg.norm(mean))
+
+
+@pytest.mark.parametrize("lengths", [(2, 3), (3, 2)])
+def test_ragged_vectors_are_refused(spark, lengths):
+    notes = [{"stay_id": n, "charttime": at("10"), "embedding": [1.0] * n} for n in lengths]
+    with pytest.raises(PySparkException, match="every embedding must have"):
+        JOBS["note_mean_pooling"](spark, {"notes": table(spark, "notes", notes)}).collect()
 
 
 def test_every_note_is_encoded_once(spark, awkward):
@@ -60,4 +66,4 @@ def test_every_note_is_encoded_once(spark, awkward):
     assert sorted(row.note_id for row in encoded) == list(range(500))
     for row in encoded:
         length = None if row.embedding is None else np.linalg.norm(row.embedding)
-        assert length == (pytest.approx(1) if row.n_words else None)
+        assert length == (pytest.approx(1) if row.n_known_words else None)

@@ -1,11 +1,11 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
-import inspect
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from onsetflow.functions.measures import highest
 from onsetflow.operators.joins import lookup
 from onsetflow.plans.cohort.tables import read_onsets
 from onsetflow.plans.features.bins import vital_features
@@ -14,7 +14,7 @@ from onsetflow.plans.features.grid import Grid, dense_means
 from onsetflow.plans.features.readings import vital_readings
 from onsetflow.sources.inputs import read_inputs
 from onsetflow.sources.store import Store
-from onsetflow.streaming.state import first_day
+from onsetflow.streaming.state import first_day, revised_series
 from tests.support import JOBS, at, frame, settings, statement_of
 
 NO_AUTOMATIC_BROADCAST = {
@@ -22,11 +22,7 @@ NO_AUTOMATIC_BROADCAST = {
     "spark.sql.maxMetadataStringLength": "2000",
 }
 UNWANTED_NODES = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
-UNSTORED_EXACT_JOBS = [
-    name
-    for name, job in JOBS.items()
-    if statement_of(name) and "output" not in inspect.signature(job).parameters
-]
+EXACT_BATCH_JOBS = [name for name in JOBS if statement_of(name) and not name.startswith("stream_")]
 
 
 @pytest.fixture(autouse=True)
@@ -39,9 +35,22 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", UNSTORED_EXACT_JOBS)
-def test_exact_jobs_need_neither_python_nor_keyless_joins(spark, awkward, job):
-    assert not UNWANTED_NODES.search(plan_of(JOBS[job](spark, awkward)))
+@pytest.mark.parametrize("job", EXACT_BATCH_JOBS)
+def test_exact_jobs_need_neither_python_nor_keyless_joins(spark, awkward, job, monkeypatch):
+    plans, frames = [], type(spark.range(0))
+
+    def recorded(action):
+        return lambda rows: plans.append(plan_of(rows)) or action(rows)
+
+    monkeypatch.setattr(frames, "checkpoint", recorded(frames.checkpoint))
+    monkeypatch.setattr(frames, "write", property(recorded(frames.write.fget)))
+    plans.append(plan_of(JOBS[job](spark, awkward)))
+    assert not any(map(UNWANTED_NODES.search, plans))
+
+
+def test_all_trailing_spans_share_one_scan_of_the_chart(spark, awkward):
+    plan = plan_of(JOBS["trailing_vital_features"](spark, awkward))
+    assert (plan.count("chartevents.parquet"), plan.count(" Window ")) == (1, 3)
 
 
 @pytest.mark.parametrize("kind", ["binned", "fused", "grid"])
@@ -88,3 +97,22 @@ def test_a_small_batch_skips_stored_files_that_it_cannot_affect(spark, tmp_path,
         assert len(affected.collect()) == 200
     scan = affected._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() == 200
+
+
+def test_a_new_bin_reads_no_more_rows_as_its_series_grows(spark, tmp_path):
+    store, measures = Store(spark, tmp_path), {"top": highest("value")}
+    bins, totals = store.table("bins", ["id", "time"], "time"), store.table("totals", ["id"])
+    rows_read = []
+    for day in (1, 2, 3):
+        rows = [(1, at(f"0{day} {hour:02}:00"), 24 * day + hour) for hour in range(24)]
+        batch = frame(spark, rows, "id long, time timestamp_ntz, value long")
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            changed = revised_series(bins, totals, batch, measures, f"batch.{day}")
+            earlier = sorted(row.earlier_top or 23 for row in changed.collect())
+        assert earlier == [value - 1 for *_, value in rows]
+        leaves = changed._jdf.queryExecution().executedPlan().collectLeaves()
+        scans = (leaves.apply(number) for number in range(leaves.size()))
+        of_bins = [scan for scan in scans if "/bins/" in scan.toString()]
+        rows_read.append(sum(scan.metrics().apply("numOutputRows").value() for scan in of_bins))
+        bins.upsert(changed, f"batch.{day}")
+    assert of_bins and rows_read == [0, 0, 0]

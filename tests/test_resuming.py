@@ -1,5 +1,7 @@
 """Batch jobs that are stopped, repeated or given more input."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -7,10 +9,12 @@ from pyspark.errors import StreamingQueryException
 from onsetflow.plans.cohort.tables import cohort_export, cohort_table
 from onsetflow.plans.ingest.deliveries import load_deliveries
 from onsetflow.sources.csv_files import read_csv
+from onsetflow.sources.schemas import SchemaError
 from onsetflow.sources.store import Store
 from tests.awkward import write_awkward_tables
 from tests.support import (
     JOBS,
+    arrow_table,
     assert_rows,
     assert_same,
     at,
@@ -87,7 +91,44 @@ def test_deliveries_add_up_and_a_repeated_one_is_ignored(
         inputs = replacing(awkward, **{table: spark.read.parquet(*parts[:number])})
         merged = JOBS[job](spark, inputs, tmp_path / "output", delivery=parts[number])
     assert_same(merged.drop("changed", "action"), query(awkward, statement_of(fresh_job)))
-    assert len(finished_writes(tmp_path)) == 3
+    assert sum("ledger" not in str(path) for path in finished_writes(tmp_path)) == 3
+
+
+def test_a_delivered_file_counts_once_under_any_name_or_date(spark, tmp_path):
+    def reading(value):
+        return {"stay_id": 1, "itemid": 220045, "charttime": at("10"), "valuenum": value}
+
+    onsets = [{"stay_id": 1, "sofa_time": at("10 01:00")}]
+    inputs = write_tables(tmp_path / "inputs", cohort=onsets, chartevents=[reading(80)])
+    (folder := tmp_path / "delivery").mkdir()
+
+    def deliver(name, *values):
+        pq.write_table(arrow_table("chartevents", map(reading, values)), folder / name)
+        job = partial(JOBS["vital_bins_upsert"], spark, inputs, tmp_path / "out", delivery=folder)
+        return rows_of(run_with_stops(job), "count_val", "mean_val")
+
+    assert deliver("a.parquet", 95, 95) == [(3, 90)]
+    assert deliver("sent-again.parquet", 95, 95) == [(3, 90)]
+    assert deliver("b.parquet", 130) == [(4, 100)]
+
+
+@pytest.mark.parametrize("job", ["source_files_load", "stream_vital_bins"])
+def test_an_input_that_changed_under_the_same_output_is_refused(spark, tmp_path, job):
+    reading = {"stay_id": 1, "itemid": 220045, "charttime": at("10"), "valuenum": 80}
+    write_tables(tmp_path, chartevents=[reading], antibiotic=[], microbiologyevents=[], sofa=[])
+    JOBS[job](spark, tmp_path, tmp_path / "out")
+    write_tables(tmp_path, chartevents=[reading, reading])
+    with pytest.raises(ValueError, match="has changed"):
+        JOBS[job](spark, tmp_path, tmp_path / "out")
+
+
+def test_a_missing_column_fails_a_job_before_it_writes(spark, awkward, tmp_path):
+    chart = pq.read_table(awkward / "chartevents.parquet").rename_columns({"valuenum": "value"})
+    pq.write_table(chart, tmp_path / "chart.parquet")
+    inputs = replacing(awkward, chartevents=tmp_path / "chart.parquet")
+    with pytest.raises(SchemaError, match="valuenum"):
+        JOBS["vital_bin_features"](spark, inputs, tmp_path / "out")
+    assert not (tmp_path / "out").exists()
 
 
 def test_a_late_earlier_culture_can_remove_an_onset(spark, tmp_path):

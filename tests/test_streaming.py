@@ -3,10 +3,12 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from itertools import count
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
+from onsetflow.sources import store
 from onsetflow.sources.schemas import SCHEMAS
 from onsetflow.sources.store import Store
 from onsetflow.streaming.feeds import Pace
@@ -22,7 +24,7 @@ from tests.support import (
     write_tables,
 )
 
-LIVE_JOBS = [name for name in JOBS if name.startswith("stream_")]
+LIVE_JOBS = [name for name in JOBS if name.startswith("stream_") and statement_of(name)]
 
 
 @pytest.mark.parametrize("job", LIVE_JOBS)
@@ -54,8 +56,8 @@ class Ward:
         pq.write_table(arrow_table(table, records), folder / ".incoming")
         (folder / ".incoming").rename(folder / f"{next(self.numbers)}.parquet")
 
-    def chart(self, item, values, stored=None):
-        common = {"stay_id": 1, "itemid": item, "storetime": stored and at(stored)}
+    def chart(self, item, values, stored=None, stay=1):
+        common = {"stay_id": stay, "itemid": item, "storetime": stored and at(stored)}
         readings = [{**common, "charttime": at(t), "valuenum": v} for t, v in values.items()]
         self.deliver("chartevents", *readings)
 
@@ -76,13 +78,36 @@ def test_very_late_readings_go_to_a_side_table(spark, ward):
     assert rows_of(late, "valuenum") == [(90.0,)]
 
 
-def test_a_bin_is_published_only_when_the_feed_has_passed_it(ward):
-    ward.chart(220045, {"10 10:00": 80, "10 12:14:59": 70})
-    assert ward.run("stream_closed_vital_bins", "mean_val") == []
-    ward.chart(220045, {"10 10:14": 90, "10 12:15": 70})
-    assert ward.run("stream_closed_vital_bins", "mean_val") == [(85.0,)]
+def test_every_reading_is_published_still_open_or_set_aside(spark, ward):
+    def published():
+        return ward.run("stream_closed_vital_bins", "count_val", "mean_val")
+
+    ward.chart(220045, {"10 10:00": 80}, stored="10 10:01")
+    ward.chart(220045, {"11 10:00": 60}, stored="10 10:02", stay=2)
+    assert published() == []
+    ward.chart(220045, {"10 10:14": 90}, stored="10 12:14")
+    ward.chart(220045, {"10 09:00": 400, "10 12:15": 70}, stored="10 12:15")
+    assert published() == [(2, 85.0)]
     ward.chart(220045, {"10 10:01": 500})
-    assert ward.run("stream_closed_vital_bins", "mean_val") == [(85.0,)]
+    assert published() == [(2, 85.0)]
+
+    tables = Store(spark, ward.output / "closed_vital_bins")
+    set_aside = rows_of(tables.table("late_readings").read(), "valuenum", "reason")
+    assert sorted(set_aside) == [(400, "late"), (500, "closed")]
+    still_open = rows_of(tables.table("open_bins").read(), "stay_id", "bin_start")
+    assert still_open == [(1, at("10 12:15")), (2, at("11 10:00"))]
+
+
+def test_batches_are_bounded_and_their_number_adds_no_listings(spark, ward):
+    def listings_for(n_files):
+        for number in range(n_files):
+            ward.chart(220045, {"10 10:00": number})
+        with patch.object(store, "glob", wraps=store.glob) as listing:
+            JOBS["stream_vital_bins"](spark, ward.inputs, ward.output, pace=Pace(1, max_bytes=1))
+        return listing.call_count
+
+    assert listings_for(1) == listings_for(3)
+    assert len(list(ward.output.glob("*/progress/commits/[0-9]*"))) == 4
 
 
 def test_a_late_reading_corrects_the_following_bin(ward):
@@ -141,7 +166,6 @@ def test_readings_from_before_the_admission_record_are_not_lost(ward):
     ward.chart(220045, {"10 10:00": 110})
     assert ward.run("stream_patient_state", "risk") == []
     ward.deliver("icustays", {"stay_id": 1, "subject_id": 9})
-    ward.chart(220045, {"10 08:00": 200})
     assert ward.run("stream_patient_state", "risk") == [(0.5,)]
 
 

@@ -39,6 +39,7 @@ _FURNITURE_NAMES = frozenset(
 )
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -68,7 +69,7 @@ class Page:
 def parse_page(html: str) -> Page:
     """Read any markup, however broken. Text that a browser would not show is left out."""
     builder = _Builder()
-    builder.feed(html)
+    builder.feed(_ENDLESS_NUMBER.sub("\ufffd", html))
     builder.close()
     builder.end_run()
     return builder.page

@@ -20,7 +20,7 @@ class QualityRule:
 
     The model learns from at most ``max_training_docs`` trusted documents, drawn by hash from two
     thirds of them. A language's threshold is ``tolerance`` times the ``quantile`` of the perplexity
-    of all its other trusted documents. With fewer than ``min_references`` of those, the upper
+    of all its other trusted documents. With fewer than ``min_examples`` of those, the upper
     quartile of all its unseen documents stands in for that quantile.
     """
 
@@ -28,7 +28,7 @@ class QualityRule:
     max_training_docs: int = 4000
     quantile: float = 0.95
     tolerance: float = 5.0
-    min_references: int = 10
+    min_examples: int = 10
 
 
 def classify_quality(
@@ -97,7 +97,7 @@ def _verdicts(docs: DataFrame, trusted_ids: DataFrame, rule: QualityRule) -> Dat
 
 
 def _threshold(rule: QualityRule) -> Column:
-    references = F.when(F.col("trusted"), F.col("perplexity"))
-    enough = F.count(references) >= rule.min_references
-    typical = F.when(enough, F.percentile_approx(references, rule.quantile))
+    examples = F.when(F.col("trusted"), F.col("perplexity"))
+    enough = F.count(examples) >= rule.min_examples
+    typical = F.when(enough, F.percentile_approx(examples, rule.quantile))
     return rule.tolerance * typical.otherwise(F.percentile_approx("perplexity", 0.75))

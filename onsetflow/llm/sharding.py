@@ -1,6 +1,6 @@
 """Shards of even size that keep linked documents together (Ugander and Backstrom, 2013).
 
-Linked documents start in random shards. In each round, joins tell every one of them which shard
+Linked documents start in random shards. In each sweep, joins tell every one of them which shard
 holds most of its neighbours, and as many move there as the shards' quotas allow. Documents without
 links then fill the shards to the same level. A group larger than a shard spreads over several.
 
@@ -31,7 +31,7 @@ _MOVE_LOTS = 1 << 16
 
 class Sharding(NamedTuple):
     placed: DataFrame
-    cut_links: list[int]  # links between different shards, at the start and after each round
+    cut_links: list[int]  # links between different shards, at the start and after each sweep
 
 
 def equal_text_links(docs: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def equal_text_links(docs: DataFrame) -> DataFrame:
 
 
 def shard_documents(
-    docs: DataFrame, links: DataFrame, shards: int, slack: float = 0.01, max_rounds: int = 6
+    docs: DataFrame, links: DataFrame, shards: int, slack: float = 0.01, max_sweeps: int = 6
 ) -> Sharding:
     """Place every row, given undirected ``links`` between the ids ``left`` and ``right``.
 
@@ -77,7 +77,7 @@ def shard_documents(
         quotas = Quotas(
             (1 - slack) * total / shards, (1 + slack) * total / shards, total - loads.sum()
         )
-        labels, loads, cut_links = _propagate(work, edges, labels, loads, quotas, max_rounds)
+        labels, loads, cut_links = _propagate(work, edges, labels, loads, quotas, max_sweeps)
 
         draw = F.xxhash64("doc_id", "text_crc32", "size")
         labelled = work.table(rows.join(labels.select("doc_id", "shard"), "doc_id", "left"))
@@ -161,17 +161,17 @@ def _propagate(
     labels: DataFrame,
     loads: np.ndarray,
     quotas: Quotas,
-    max_rounds: int,
+    max_sweeps: int,
 ) -> tuple[DataFrame, np.ndarray, list[int]]:
     lot, cut_links, idle = ["shard", "target", "tier", "lot"], [], 0
-    for number in range(max_rounds + 1):
+    for number in range(max_sweeps + 1):
         wishes = work.table(_wishes(edges, labels, len(loads), number))
         labels = wishes.select("doc_id", "size", "shard")
         sums = (F.sum(name).alias(name) for name in ("size", "gain", "cut"))
         lots = wishes.groupBy(*lot).agg(*sums).toArrow()
         cut_links.append(int(lots["cut"].to_numpy().sum()) // 2)
-        # Each direction has its turn every second round, so two idle rounds end it.
-        if number == max_rounds or idle == 2 or not cut_links[-1]:
+        # Each direction has its turn every second sweep, so two idle sweeps end it.
+        if number == max_sweeps or idle == 2 or not cut_links[-1]:
             break
 
         lots = lots.drop_null().sort_by([(name, "ascending") for name in lot])
@@ -188,16 +188,16 @@ def _propagate(
     return labels, loads, cut_links
 
 
-def _wishes(edges: DataFrame, labels: DataFrame, shards: int, round_number: int) -> DataFrame:
+def _wishes(edges: DataFrame, labels: DataFrame, shards: int, sweep: int) -> DataFrame:
     """Each node with its ``cut`` links, and the ``target`` at which it would ``gain`` most."""
     across = labels.select(F.col("doc_id").alias("neighbour"), F.col("shard").alias("there"))
     votes = edges.join(across, "neighbour").groupBy("doc_id", "there").count()
     here, there = F.col("shard"), F.col("there")
-    # Between two shards, a round lets documents move one way only; else two linked documents would
+    # Between two shards, a sweep lets documents move one way only; else two linked documents would
     # swap for ever. The ways form a circle, so each shard has about as many arrivals as departures.
     ahead = 2 * F.pmod(there - here, F.lit(shards))
     clockwise = (ahead < shards) | ((ahead == shards) & (there > here))
-    open_way = (there != here) & (clockwise == F.lit(round_number % 2 == 0))
+    open_way = (there != here) & (clockwise == F.lit(sweep % 2 == 0))
     choice = F.struct("count", F.xxhash64("doc_id", "there"), "there")
     tallied = (
         votes.join(labels, "doc_id")
@@ -214,7 +214,7 @@ def _wishes(edges: DataFrame, labels: DataFrame, shards: int, round_number: int)
         "gain": gain,
         "target": F.col("best.there"),
         "tier": F.floor(F.log2(gain)),
-        "lot": F.pmod(F.xxhash64("doc_id", F.lit(round_number)), F.lit(lots)),
+        "lot": F.pmod(F.xxhash64("doc_id", F.lit(sweep)), F.lit(lots)),
     }
     wanted = {name: F.when(gain > 0, value) for name, value in move.items()}
     return tallied.withColumns(wanted).drop("best", "held")

@@ -74,6 +74,7 @@ def test_odd_pages_get_defined_texts(spark, trained):
     long_story = f"<article>{f'<p>{FIRST}' * 5000}</article>"
     expected = {None: "", "": "", "<nav>menu</nav>": "", long_story: " ".join([FIRST] * 5000)}
     expected |= {"<div>" * 5000 + STORY: STORY_TEXT, FIRST: FIRST}
+    expected |= {f"<main>&#{'9' * 5000};</main>": "\ufffd"}
     rows = [(page, "old") for page in expected] * 2
     pages = with_clashing_columns(frame(spark, rows, "html string, text string"))
     found = rows_of(extract_main_text(pages, trained), "text", "n_chars", "_result")

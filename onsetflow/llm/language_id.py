@@ -71,12 +71,11 @@ def fit_language_models(
             .agg(F.sum("n").alias("n"), F.sum("trial").alias("trial"))
         )
         totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-        frequent = (
+        frequent = work.table(
             counts.join(totals, "lang")
             .orderBy(F.desc(F.col("n") / F.col("total")), "lang", "gram")
             .limit(max_grams)
-            .toArrow()
-        )
+        ).toArrow()
     trial, final = (_estimate(frequent, column, order) for column in ("trial", "n"))
     limits, temperature = _calibrate(texts.where("spared"), trial, acceptance)
     return replace(final, limits=limits, temperature=temperature)

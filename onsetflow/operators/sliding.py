@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from onsetflow.functions import ColumnOrName, as_column
 from onsetflow.functions.measures import Measures, aggregates
-from onsetflow.functions.times import DAY, bin_index, interval, shift
-from onsetflow.operators.joins import lookup
+from onsetflow.functions.times import DAY, bin_index, interval, shift, window_start
+from onsetflow.operators.joins import band_join, lookup
 
 # The roles of timeline rows, in the order that makes both ends of an interval inclusive.
 _OPENS, _PROBE, _CLOSES = range(3)
@@ -83,76 +83,75 @@ def aggregate_spans(
     keys: Sequence[str],
     spans: Mapping[int, Measures],
     *,
+    by: str,
     at: str,
-    time: ColumnOrName,
+    time: str,
+    value: str,
     unit: timedelta,
 ) -> DataFrame:
-    """Aggregate several windows ``[at - span * unit, at]`` from one scan of the events.
+    """Aggregate ``value`` over several windows ``[at - span * unit, at]`` from one scan.
 
-    ``probes`` has distinct ``keys`` and ``at``. The result has those, and ``<measure>_<span>`` for
-    each span's measures; a name means the same measure in every span.
+    ``probes`` has distinct ``keys`` and ``at``. The result has a row for each probe and kind ``by``
+    of event that its longest window holds, with ``<measure>_<span>`` for each span's measures.
 
-    A window is the tail of one clock unit, some whole units and the head of the probe's own. One
-    sweep in each direction through every unit gives all heads, tails and wholes.
+    Events are summarised in *cells* of one clock unit, and a probe is joined to the few cells in
+    its reach. Where the end of a window falls between a cell's events, a sweep through that cell
+    gives the part inside. So no probe meets single events, however dense both are.
     """
     measures = {name: measure for own in spans.values() for name, measure in own.items()}
-    edge, is_event = F.col("_edge"), F.isnull("_edge")
-    instants = events.groupBy(*keys, as_column(time).alias("_at")).agg(*aggregates(measures))
-    # Edge 0 is where a probe's windows end, and the other edges are where each span starts.
-    edges = probes.select(*keys, at, F.explode(F.lit([0, *spans])).alias("_edge"))
-    timeline = instants.unionByName(
-        edges.withColumn("_at", F.col(at) - interval(unit) * edge), allowMissingColumns=True
-    ).withColumns(
-        {
-            "_block": bin_index("_at", unit),
-            "_role": F.when(edge > 0, _OPENS).when(is_event, _PROBE).otherwise(_CLOSES),
-        }
+    cell, edge, longest = [*keys, by, "_block"], F.col("_edge"), max(spans) * unit
+    # Everything below needs just these rows and columns, so Spark reuses this one shuffle.
+    events = (
+        events.select(*keys, by, window_start(time, unit).alias("_block"), time, value)
+        .where(" AND ".join(f"`{name}` IS NOT NULL" for name in cell))
+        .repartition(*cell)
     )
+    extent = F.min(time).alias("_first"), F.max(time).alias("_last"), F.count(value).alias("_n")
+    cells = events.groupBy(*cell).agg(*extent, *aggregates(measures))
+    wholes = band_join(
+        cells.drop("_block"),
+        probes.withColumns({f"_from_{span}": shift(at, -span * unit) for span in spans}),
+        keys,
+        time="_first",
+        start=shift(at, -longest),
+        end=at,
+        block=longest,
+    ).where(F.col("_last") <= F.col(at))
 
-    def swept(direction: Callable[[str], Column], rows: Column) -> dict[str, Column]:
-        running = _running(keys, direction)
-        return {
-            name: F.when(rows, m.aggregate(F.when(is_event, F.col(name))).over(running)).otherwise(
-                F.col(name)
-            )
-            for name, m in measures.items()
-        }
-
-    # The tail from a unit's first event on is the whole unit.
-    is_whole = is_event & (F.count_if(is_event).over(_running(keys, F.asc)) == 1)
-    pieces = (
-        timeline.withColumns(swept(F.asc, edge == 0) | {"_whole": is_whole})
-        .withColumns(swept(F.desc, ~edge.eqNullSafe(0)))
-        .where(~is_event | F.col("_whole"))
+    # Edge 0 is where a probe's windows end, and the other edges are where each span starts.
+    ends = probes.withColumn("_edge", F.explode(F.lit([0, *spans])))
+    ends = ends.withColumn("_at", F.col(at) - interval(unit) * edge)
+    divisible = cells.where("_n > 1 AND _first < _last").select(*cell, "_first", "_last")
+    cuts = (
+        ends.withColumn("_block", window_start("_at", unit))
+        .join(divisible, [*keys, "_block"])
+        .where("IF(_edge = 0, _first <= _at AND _at < _last, _first < _at AND _at <= _last)")
+        .select(*cell, at, "_edge", "_at")
+        .withColumn("_role", F.when(edge > 0, _OPENS).otherwise(_CLOSES))
     )
-
-    # Units are handled in stretches, each of which also gets the last wholes of the one before.
-    longest = max(spans)
-    own_unit = F.when(is_event, F.col("_block")).otherwise(F.col("_block") + edge)
-    reach = F.when(is_event, longest - 1).otherwise(0)
-    stretches = F.sequence(*(F.floor((own_unit + ahead) / (4 * longest)) for ahead in (0, reach)))
-    of_spans = (
-        m.aggregate(F.when(is_event | edge.isin(0, span), F.col(name))).alias(f"{name}_{span}")
-        for span, own in spans.items()
-        for name, m in own.items()
+    instants = (
+        events.join(divisible.hint("shuffle_hash"), cell)
+        .groupBy(*cell, F.col(time).alias("_at"), F.lit(_PROBE).alias("_role"))
+        .agg(*aggregates(measures))
     )
-    merged = (
-        pieces.withColumn("_unit", own_unit)
-        .withColumn("_stretch", F.explode(stretches))
-        .repartition(*keys, "_stretch")
-        .groupBy(*keys, "_stretch", "_unit", at)
-        .agg(*of_spans)
+    heads, tails = (_running([*keys, by], direction) for direction in (F.asc, F.desc))
+    running = {name: measure.aggregate(name) for name, measure in measures.items()}
+    inside = {
+        name: F.when(edge == 0, so_far.over(heads)).otherwise(so_far.over(tails))
+        for name, so_far in running.items()
+    }
+    timeline = instants.unionByName(cuts, allowMissingColumns=True)
+    parts = timeline.withColumns(inside).where(edge.isNotNull())
+
+    def over_span(name: str, span: int) -> Column:
+        belongs = F.coalesce(edge.isin(0, span), F.col("_first") >= F.col(f"_from_{span}"))
+        return measures[name].aggregate(F.when(belongs, F.col(name))).alias(f"{name}_{span}")
+
+    return (
+        wholes.unionByName(parts, allowMissingColumns=True)
+        .groupBy(*keys, at, by)
+        .agg(*(over_span(name, span) for span, own in spans.items() for name in own))
     )
-    # Spark works a range frame out once per distinct unit, however many probes share it.
-    by_unit, totals = Window.partitionBy(*keys, "_stretch").orderBy("_unit"), {}
-    for span, own in spans.items():
-        for name, measure in own.items():
-            totals[f"{name}_{span}"] = value = F.col(f"{name}_{span}")
-            if span > 1:
-                wholes = measure.aggregate(F.when(F.isnull(at), value))
-                between = wholes.over(by_unit.rangeBetween(1 - span, -1))
-                totals[f"{name}_{span}"] = measure.merge(value, between)
-    return merged.withColumns(totals).where(F.isnotnull(at)).select(*keys, at, *totals)
 
 
 def sum_covering(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onsetflow.codes import VITAL_ITEMS, VitalItems
-from onsetflow.functions.measures import highest, lowest, mean_measures, mean_of
+from onsetflow.functions.measures import highest, lowest, mean_measures, mean_of, tally, total
 from onsetflow.functions.numeric import count_present
 from onsetflow.functions.times import HOUR
 from onsetflow.operators.series import per_source
@@ -29,33 +29,26 @@ def trailing_summaries(
     """Per point and vital, count and mean over each span in hours, and the longest's extremes."""
     spans = sorted(set(spans))
     longest = spans[-1]
-    readings, values = vital_readings(chart, items), vital_values(items)
-
-    means = mean_measures(values)
-    extremes = {f"{vital}_min": lowest(value) for vital, value in values.items()}
-    extremes |= {f"{vital}_max": highest(value) for vital, value in values.items()}
-    with_all_spans = partial(
-        aggregate_spans,
-        events=readings,
-        keys=["stay_id"],
-        spans=dict.fromkeys(spans, means) | {longest: means | extremes},
+    means = {"count": tally(), "sum": total("valuenum")}
+    extremes = {"min": lowest("valuenum"), "max": highest("valuenum")}
+    summaries = aggregate_spans(
+        points.select("stay_id", "t").distinct(),
+        vital_readings(chart, items),
+        ["stay_id"],
+        dict.fromkeys(spans, means) | {longest: means | extremes},
+        by="vital",
         at="t",
         time="charttime",
+        value="valuenum",
         unit=HOUR,
     )
-
-    def summary(vital: str) -> Column:
-        return F.struct(
-            F.lit(vital).alias("vital"),
-            *(F.zeroifnull(f"{vital}_count_{hours}").alias(f"count_{hours}h") for hours in spans),
-            *(mean_of(vital, f"_{hours}").alias(f"mean_{hours}h") for hours in spans),
-            F.col(f"{vital}_min_{longest}").alias(f"min_{longest}h"),
-            F.col(f"{vital}_max_{longest}").alias(f"max_{longest}h"),
-        )
-
-    wide = per_moment(points, with_all_spans)
-    per_vital = wide.select("point_id", F.inline(F.array(*map(summary, items))))
-    return per_vital.where(F.col(f"count_{longest}h") > 0)
+    return points.join(summaries, ["stay_id", "t"]).select(
+        "point_id",
+        "vital",
+        *(F.zeroifnull(f"count_{span}").alias(f"count_{span}h") for span in spans),
+        *(F.try_divide(f"sum_{span}", f"count_{span}").alias(f"mean_{span}h") for span in spans),
+        *(F.col(f"{name}_{longest}").alias(f"{name}_{longest}h") for name in extremes),
+    )
 
 
 def with_latest_vitals(

@@ -49,8 +49,10 @@ def test_exact_jobs_need_neither_python_nor_keyless_joins(spark, awkward, job, m
 
 
 def test_all_trailing_spans_share_one_scan_of_the_chart(spark, awkward):
-    plan = plan_of(JOBS["trailing_vital_features"](spark, awkward))
-    assert (plan.count("chartevents.parquet"), plan.count(" Window ")) == (1, 3)
+    features = JOBS["trailing_vital_features"](spark, awkward)
+    features.collect()
+    as_run = plan_of(features).partition("== Initial Plan ==")[0]
+    assert (as_run.count("chartevents.parquet"), as_run.count(" Window ")) == (1, 2)
 
 
 @pytest.mark.parametrize("kind", ["binned", "fused", "grid"])

@@ -203,7 +203,7 @@ def _cut_fragments(batches: Batches, length: int) -> Batches:
 
 
 def _small_buckets(work: Workspace, fragments: DataFrame, length: int, limit: int) -> DataFrame:
-    """Distinct fragments, under anchors that have at most ``limit`` and could clear a window."""
+    """Distinct fragments, under anchors that have at most ``limit`` of them."""
     width, settled = length - _anchor_length(length) + 1, []
     while True:
         # Only a fragment without copies can clear windows, and its place is then the only one.
@@ -212,18 +212,14 @@ def _small_buckets(work: Workspace, fragments: DataFrame, length: int, limit: in
                 F.sum("copies").alias("copies"), *(F.min(c).alias(c) for c in [*KEY, "start"])
             )
         )
-        undecided = work.table(
-            distinct.groupBy("anchor")
-            .agg(F.count("*").alias("size"), F.min("copies").alias("fewest"))
-            .where(F.col("fewest") == 1)
-        )
-        crowded = (F.col("size") > limit) & F.lit(width > 1)
-        settled.append(distinct.join(undecided.where(~crowded), "anchor", "left_semi"))
-        if undecided.where(crowded).isEmpty():
-            return reduce(DataFrame.unionByName, settled)
+        if width == 1:
+            return reduce(DataFrame.unionByName, [*settled, distinct])
+        crowded = work.table(distinct.groupBy("anchor").count().where(F.col("count") > limit))
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, [*settled, distinct])
+        settled.append(distinct.join(crowded, "anchor", "left_anti"))
         width = max(1, width // 10)
-        in_crowd = distinct.join(undecided.where(crowded), "anchor", "left_semi")
-        fragments = _split_fragments(in_crowd, length, width)
+        fragments = _split_fragments(distinct.join(crowded, "anchor", "left_semi"), length, width)
 
 
 def _split_fragments(fragments: DataFrame, length: int, width: int) -> DataFrame:
@@ -250,6 +246,10 @@ def _split_fragments(fragments: DataFrame, length: int, width: int) -> DataFrame
 def _unique_windows(batches: Batches, length: int) -> Batches:
     """The runs of windows that are alone in their bucket of the suffix array."""
     for batch in arrays.whole_groups(arrays.portions(batches, "bytes", _STRIDE), "anchor"):
+        # An anchor all of whose fragments have copies can clear nothing.
+        anchors = arrays.runs(batch["anchor"].to_numpy())
+        fewest_copies = np.minimum.reduceat(batch["copies"].to_numpy(), anchors[:-1])
+        batch = batch.filter(np.repeat(fewest_copies == 1, np.diff(anchors)))
         data, offsets = arrays.flat_bytes(batch["bytes"])
         suffix_array, buckets = sort_suffixes(data, offsets, length)
         bounds = arrays.runs(buckets)

@@ -5,13 +5,14 @@ separate words. The automaton tracks the longest match with any test item at eve
 counts once it is long enough or covers enough of its item.
 
 An automaton is broadcast, so the corpus is not shuffled. A benchmark too large for one is dealt
-into parts of a checked size, and each further part costs one more pass.
+into parts of a checked size. A Bloom filter of all windows then picks the documents that may hold
+one, and only those go through every automaton. So the corpus is read twice for any number of parts.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,12 @@ from pyspark.sql.types import DataType
 
 from onsetflow.functions.measures import total
 from onsetflow.llm import arrays
+from onsetflow.llm.bloom import bloom_filter, may_contain
 from onsetflow.llm.documents import KEY, attach, compute, key_columns, text_bytes, unpack, with_text
 from onsetflow.llm.spans import SPANS, merge_spans, outside_spans
 from onsetflow.llm.suffix_automaton import SuffixAutomaton
-from onsetflow.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
+from onsetflow.llm.words import ASCII_NON_ALPHANUMERIC, Words, gram_hashes, split_words
+from onsetflow.llm.workspace import Workspace
 from onsetflow.operators.ordered import with_preceding
 from onsetflow.sources.scratch import materialize
 
@@ -36,6 +39,9 @@ _REPORT = (
     f" spans: {SPANS}, cleaned: string>"
 )
 
+# The filter gets about one slot per byte of the benchmark, and takes at most 64 MB.
+_MAX_FILTER_SLOT_BITS = 23
+
 
 @dataclass(frozen=True)
 class MatchRule:
@@ -87,28 +93,69 @@ def decontaminate(
 def _report(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule, part_bytes: int
 ) -> tuple[DataFrame, Column]:
-    *earlier_parts, last_part = _parts(benchmark, part_bytes)
+    items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text"))
+    size = F.length("text") + F.zeroifnull(F.length("item_id")) + 1
+    items = items.withColumn("size", size.cast("long"))
+    n_bytes = items.agg(F.sum("size")).first()[0] or 0
     nothing = F.lit(None).cast(f"array<{_MATCHES}>")
+    if n_bytes <= part_bytes:
+        return _scan(docs, items, rule, nothing)
+
+    *earlier_parts, last_part = _parts(items, part_bytes)
     if not earlier_parts:
         return _scan(docs, last_part, rule, nothing)
-
-    def matches_with(part: DataFrame) -> DataFrame:
-        scanned, report = _scan(docs.select("doc_id", "text"), part, rule, nothing)
-        matches = report.dropFields("n_words", "n_hit", "cleaned").alias("matches")
-        return materialize(scanned.where(report["n_hit"] > 0).select(*key_columns(), matches))
-
-    earlier = reduce(DataFrame.unionByName, map(matches_with, earlier_parts))
-    docs, found = attach(docs, earlier.groupBy(*KEY).agg(F.collect_set("matches").alias("matches")))
+    with Workspace(docs.sparkSession) as work:
+        slot_bits = min(n_bytes.bit_length(), _MAX_FILTER_SLOT_BITS)
+        suspects = work.table(may_match(docs.select("doc_id", "text"), benchmark, rule, slot_bits))
+
+        def matches_with(part: DataFrame) -> DataFrame:
+            scanned, report = _scan(suspects, part, rule, nothing)
+            matches = report.dropFields("n_words", "n_hit", "cleaned").alias("matches")
+            return work.table(scanned.where(report["n_hit"] > 0).select(*key_columns(), matches))
+
+        earlier = reduce(DataFrame.unionByName, map(matches_with, earlier_parts))
+        earlier = work.result(earlier.groupBy(*KEY).agg(F.collect_set("matches").alias("matches")))
+    docs, found = attach(docs, earlier)
     docs, report = _scan(docs, last_part, rule, found["matches"])
     return docs.drop(found), report
 
 
-def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
-    items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text"))
-    size = (F.length("text") + F.zeroifnull(F.length("item_id")) + 1).cast("long")
-    if (items.agg(F.sum(size)).first()[0] or 0) <= part_bytes:
-        return [items]
-    placed = with_preceding(items, [], [F.xxhash64("item_id", "text")], {"before": total(size)})
+def may_match(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, slot_bits: int) -> DataFrame:
+    """All rows of ``docs`` that hold a window of an item, and few others if the filter is roomy."""
+    windows = benchmark.select(text_bytes().alias("text")).mapInArrow(
+        partial(_window_hashes, rule=rule), "length long, hash long"
+    )
+    lengths = [row.length for row in windows.select("length").distinct().collect()]
+    bloom = docs.sparkSession.sparkContext.broadcast(bloom_filter(windows, "hash", slot_bits))
+
+    def probe(texts: pa.Array) -> pa.Array:
+        found = np.zeros(len(texts), bool)
+        for rows in arrays.text_portions(texts):
+            words = split_words(texts[rows], ASCII_NON_ALPHANUMERIC)
+            owners = rows.start + arrays.owners_of(words.offsets)
+            places = arrays.places(words.offsets)
+            grams = gram_hashes(words.hashes(), max(lengths, default=1))
+            for length in lengths:
+                present = may_contain(bloom.value, grams[length - 1]) & (places >= length - 1)
+                found[owners[present]] = True
+        return pa.array(found)
+
+    docs, is_suspect = compute(docs, probe, "boolean", text_bytes())
+    return docs.where(is_suspect).drop(is_suspect)
+
+
+def _window_hashes(batches: Iterator[pa.RecordBatch], rule: MatchRule) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.portions(batches):
+        words = split_words(batch["text"], ASCII_NON_ALPHANUMERIC)
+        n_words, places = np.diff(words.offsets), arrays.places(words.offsets)
+        windows = np.repeat([rule.window(n) for n in n_words.tolist()], n_words)
+        for length, grams in enumerate(gram_hashes(words.hashes(), windows.max(initial=1)), 1):
+            own = grams[(windows == length) & (places >= length - 1)].view(np.int64)
+            yield pa.record_batch({"length": np.full(len(own), length), "hash": own})
+
+
+def _parts(items: DataFrame, part_bytes: int) -> list[DataFrame]:
+    placed = with_preceding(items, [], [F.xxhash64("item_id", "text")], {"before": total("size")})
     items = materialize(placed.withColumn("part", F.floor(F.zeroifnull("before") / part_bytes)))
     numbers = [row.part for row in items.select("part").distinct().collect()]
     return [items.where(F.col("part") == number) for number in sorted(numbers)]

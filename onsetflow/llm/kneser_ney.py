@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onsetflow.llm import arrays
+from onsetflow.llm.bloom import bloom_filter, may_contain
 from onsetflow.llm.documents import KEY, KEY_FIELDS, key_columns, text_bytes
 from onsetflow.llm.words import frame, gram_hashes, positions_after, scramble, split_words
 from onsetflow.llm.workspace import Workspace
@@ -123,7 +124,7 @@ def perplexities(
         (
             hot["gram"].to_numpy(),
             hot["weight"].to_numpy(),
-            _bloom_filter(model.weights),
+            bloom_filter(model.weights, "gram", _FILTER_SLOT_BITS),
         )
     )
 
@@ -136,7 +137,7 @@ def perplexities(
             ends = positions_after(offsets, skipped)
             grams = np.concatenate([hashes[ends] for hashes in gram_hashes(tokens, order)])
             rows = np.tile(np.repeat(np.arange(len(batch)), np.diff(offsets) - skipped), order)
-            present = _may_contain(bloom, grams)
+            present = may_contain(bloom, grams)
             grams, rows = grams[present].view(np.int64), rows[present]
 
             distinct = pa.array(grams).dictionary_encode()
@@ -224,26 +225,6 @@ def _hot_grams(weights: DataFrame, limit: int) -> Column:
     return magnitude > 0
 
 
-def _bloom_filter(weights: DataFrame) -> np.ndarray:
-    """An n-gram's hash picks a 64-bit slot with its top bits, and four bits in it with the next."""
-    slot = F.shiftrightunsigned("gram", 64 - _FILTER_SLOT_BITS).cast("int")
-    bits = " | ".join(f"shiftleft(1L, int((gram >>> {shift}) & 63))" for shift in _bit_shifts())
-    filled = weights.groupBy(slot.alias("slot")).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
-    slots = np.zeros(1 << _FILTER_SLOT_BITS, np.int64)
-    slots[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
-    return slots.view(np.uint64)
-
-
-def _bit_shifts() -> list[int]:
-    return [64 - _FILTER_SLOT_BITS - 6 * n for n in range(1, 5)]
-
-
-def _may_contain(bloom: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    slots = bloom[(grams >> (64 - _FILTER_SLOT_BITS)).view(np.int64)]
-    bits = reduce(np.bitwise_and, (slots >> (grams >> shift & 63) for shift in _bit_shifts()))
-    return (bits & 1).astype(bool)
-
-
 def _posting_batch(batch: pa.RecordBatch, rows: np.ndarray, *columns) -> pa.RecordBatch:
     keys = [batch[name].take(rows) for name in KEY]
     return pa.record_batch([*keys, *columns], [*KEY, "gram", "n_tokens", "hot"])

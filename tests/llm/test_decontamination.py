@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from onsetflow.llm.decontamination import MatchRule, decontaminate, mark_contamination
+from onsetflow.llm.decontamination import MatchRule, decontaminate, mark_contamination, may_match
 from onsetflow.llm.duckdb_sql import BENCHMARK_OVERLAP
 from onsetflow.llm.jobs import benchmark_overlap
 from onsetflow.llm.suffix_automaton import SuffixAutomaton
@@ -71,6 +71,16 @@ def test_hits_equal_those_of_a_plain_search(spark, rule, part_bytes):
     assert max(row[-1] for row in found) == 40
 
 
+def test_the_filter_picks_the_documents_with_a_window_however_full_it_is(spark):
+    items = [(n, prose(1000 + n, 30)) for n in range(50)] + [(50, "Ein Wort"), (51, None)]
+    rows = [(n, prose(n, 100)) for n in range(100)] + [(100, None), (101, "ein"), (102, "wort")]
+    planted = [(200, " ".join(items[7][1].split()[-10:])), (201, f"{prose(1, 9)} EIN, wort")]
+    docs, benchmark = documents(spark, rows + planted), frame(spark, items, ITEM_COLUMNS)
+    roomy, full = (may_match(docs, benchmark, MatchRule(), slot_bits) for slot_bits in (16, 1))
+    assert rows_of(roomy, "doc_id", "text") == planted
+    assert set(planted) < set(rows_of(full, "doc_id", "text"))
+
+
 def test_passages_are_cut_and_mostly_copied_documents_dropped(spark):
     question, own = prose(1, 12), prose(2, 12, "bb")
     rows = [(1, f"{own}: {question}!"), (2, f"so {question}"), (3, own), (4, None), (5, "")]

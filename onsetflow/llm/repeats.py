@@ -5,6 +5,7 @@ else. No task could hold the corpus's suffix array, so windows are dealt out by
 
 1. A window's *anchor* is its half-length substring with the smallest hash. Equal windows have
    equal anchors, and neighbouring windows mostly share one and travel together as a *fragment*.
+   Text with a short period, such as a long rule of dashes, is one fragment and a count of copies.
 2. A fragment whose anchor occurs once in the corpus repeats nothing, and is never shuffled.
 3. Identical fragments are merged and counted. An anchor with too many different fragments is split
    by longer substrings that equal windows must share too, at last by the whole window.
@@ -40,8 +41,9 @@ from onsetflow.llm.workspace import Workspace
 Batches = Iterator[pa.RecordBatch]
 
 _WINDOWS = f"{KEY_FIELDS}, start int, windows int"
-_ANCHORED = f"{_WINDOWS}, anchor long, lead int"
-_FRAGMENTS = f"{KEY_FIELDS}, start int, anchor long, lead int, bytes binary"
+_ANCHORED = f"{_WINDOWS}, anchor long, lead int, copies int"
+_FRAGMENTS = f"{KEY_FIELDS}, start int, anchor long, lead int, copies int, bytes binary"
+_PLACE = ("start", "anchor", "lead", "copies")
 
 # Hashing and sorting are several times faster while their arrays fit a processor's cache.
 _STRIDE = 1 << 16
@@ -62,7 +64,7 @@ def repeated_spans(docs: DataFrame, min_length: int = 200, max_bucket: int = 512
             partial(_cut_fragments, length=min_length), _FRAGMENTS
         )
         cleared = (
-            _small_buckets(work, fragments.withColumn("copies", F.lit(1)), min_length, max_bucket)
+            _small_buckets(work, fragments, min_length, max_bucket)
             .repartition("anchor")
             .sortWithinPartitions("anchor")
             .mapInArrow(partial(_unique_windows, length=min_length), _WINDOWS)
@@ -116,11 +118,12 @@ def _suspects(work: Workspace, texts: DataFrame, length: int) -> DataFrame:
     """Per document, the runs of windows whose anchor occurs again."""
     with Workspace(work.spark) as scratch:
         anchored = scratch.table(texts.mapInArrow(partial(_anchor, length=length), _ANCHORED))
-        shared = scratch.table(anchored.groupBy("anchor").count().where(F.col("count") > 1))
+        counts = anchored.groupBy("anchor").agg(F.sum("copies").alias("count"))
+        shared = scratch.table(counts.where(F.col("count") > 1))
         return work.table(
             anchored.join(shared, "anchor", "left_semi")
             .groupBy(*KEY)
-            .agg(F.collect_set(F.struct("start", "windows", "anchor", "lead")).alias("suspect"))
+            .agg(F.collect_set(F.struct("windows", *_PLACE)).alias("suspect"))
         )
 
 
@@ -138,7 +141,10 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _anchor(batches: Batches, length: int) -> Batches:
-    """One row per run of windows that share an anchor, which lies ``lead`` bytes into the run."""
+    """One row per run of windows that share an anchor, which lies ``lead`` bytes into the run.
+
+    Identical runs that follow each other share a row, whose ``windows`` span all ``copies``.
+    """
     gram = _anchor_length(length)
     positions = np.arange(_STRIDE + length, dtype=np.uint64)
     powers = GOLDEN**positions
@@ -173,30 +179,52 @@ def _anchor(batches: Batches, length: int) -> Batches:
         ends = np.minimum(np.append(starts[1:], len(data)), offsets[texts + 1] - length + 1)
         starts, ends, texts = (column[starts < ends] for column in (starts, ends, texts))
         run = np.searchsorted(run_starts, starts, "right") - 1
+        windows, anchors, leads = ends - starts, hashes[run], chosen[run] - starts
+        alike = arrays.runs(texts, windows, anchors, leads)
+        identical = _identical_neighbours(data, starts, alike, length)
+        heads, copies = identical[:-1], np.diff(identical)
         yield pa.record_batch(
             {
-                **{name: batch[name].take(texts) for name in KEY},
-                "start": (starts - offsets[texts]).astype(np.int32),
-                "windows": (ends - starts).astype(np.int32),
-                "anchor": hashes[run],
-                "lead": (chosen[run] - starts).astype(np.int32),
+                **{name: batch[name].take(texts[heads]) for name in KEY},
+                "start": (starts - offsets[texts])[heads].astype(np.int32),
+                "windows": (windows[heads] * copies).astype(np.int32),
+                "anchor": anchors[heads],
+                "lead": leads[heads].astype(np.int32),
+                "copies": copies.astype(np.int32),
             }
         )
 
 
+def _identical_neighbours(
+    data: np.ndarray, starts: np.ndarray, alike: np.ndarray, length: int
+) -> np.ndarray:
+    """Refine ``alike``, the offsets of chains of equally long fragments, by comparing the bytes."""
+    differs = np.ones(len(starts) + 1, bool)
+    for chain in np.flatnonzero(np.diff(alike) > 1).tolist():
+        first, last = alike[chain : chain + 2]
+        period = starts[first + 1] - starts[first]
+        size = period + length - 1
+        stretch = data[starts[first] : starts[last - 1] + size]
+        mismatches = arrays.offsets_of(stretch[period:] != stretch[:-period])
+        places = starts[first : last - 1] - starts[first]
+        differs[first + 1 : last] = mismatches[places + size] > mismatches[places]
+    return np.flatnonzero(differs)
+
+
 def _cut_fragments(batches: Batches, length: int) -> Batches:
     for batch in batches:
         data, offsets = arrays.flat_bytes(batch["text"])
         suspect = batch["suspect"].flatten()
         texts = arrays.owners_of(arrays.list_offsets(batch["suspect"]))
         starts = offsets[texts] + suspect.field("start").to_numpy()
-        sizes = suspect.field("windows").to_numpy() + length - 1
+        windows, copies = (suspect.field(name).to_numpy() for name in ("windows", "copies"))
+        sizes = windows // copies + length - 1
         for rows in arrays.slices_by_size(sizes, arrays.PORTION_BYTES):
             content = data[arrays.ranges(starts[rows], sizes[rows])]
             yield pa.record_batch(
                 {
                     **{name: batch[name].take(texts[rows]) for name in KEY},
-                    **{name: suspect.field(name)[rows] for name in ("start", "anchor", "lead")},
+                    **{name: suspect.field(name)[rows] for name in _PLACE},
                     "bytes": arrays.binary_column(content, arrays.offsets_of(sizes[rows])),
                 }
             )

@@ -4,6 +4,7 @@ import hashlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from onsetflow.llm.arrays import offsets_of
 from onsetflow.llm.jobs import repeated_passages
-from onsetflow.llm.repeats import mark_repeats, remove_repeats
+from onsetflow.llm.repeats import _anchor, mark_repeats, remove_repeats
 from onsetflow.llm.suffix_array import sort_suffixes
 from tests.llm.corpus import documents, edited, prose, with_odd_rows
 from tests.support import MANY_PARTITIONS, assert_rows, rows_of, settings
@@ -53,6 +54,9 @@ def test_exactly_the_repeated_bytes_go(spark, length, max_bucket):
         "a" * 200,
         "b" * 201,
         "é😀" * 300,
+        # Periodic stretches that end just before, at and after the point of repeating themselves.
+        *(f"{prose(70 + n, 20)}|{(f'{n}-' * 200)[: 190 + n]}|{prose(-n, 20)}" for n in range(30)),
+        "=" * 70_000 + "!" + "=" * 150 + "?" + "ha " * 400,
         prose(4, 30_000, "cc") + passage,
         # Two halves of a passage in neighbouring documents are no occurrence of it.
         prose(5, 70)[:150],
@@ -66,6 +70,14 @@ def test_exactly_the_repeated_bytes_go(spark, length, max_bucket):
     assert_rows(found, [(*row, "extra") for row in by_brute_force(rows, length)])
 
 
+@pytest.mark.parametrize("unit", [b"x", b"ha ", b"all work and no play "])
+def test_periodic_text_travels_as_a_few_fragments(unit):
+    text = unit * (1_000_000 // len(unit))
+    (runs,) = _anchor([pa.record_batch({"_id": [1], "_hash": [1], "text": [text]})], 200)
+    assert len(runs) < 50
+    assert sum(runs["windows"].to_pylist()) == len(text) - 199
+
+
 def test_cut_texts_stay_valid_and_clean_ones_untouched(spark):
     passage = prose(1, 80)
     rows = [(1, f"one {passage}é end"), (2, f"two:{passage}è"), (3, passage), (4, None), (5, "ok")]

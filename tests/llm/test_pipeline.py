@@ -1,6 +1,7 @@
 """The pipeline on planted cases, its scratch space and the command line. Texts are made up."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,8 +13,70 @@ import corpus_pipeline
 from onsetflow.llm.__main__ import main
 from onsetflow.llm.packing import default_tokenizer
 from onsetflow.llm.workspace import Workspace
-from tests.llm.corpus import edited, prose
-from tests.support import rows_of
+from tests.llm.corpus import documents, edited, prose, with_odd_rows
+from tests.support import assert_rows, frame, rows_of
+
+FIRST, TWICE, ITEM = prose(0, 150), prose(9000, 60), prose(9002, 60)
+# Language, source and length are null throughout.
+ODD_ROWS = [
+    (*row, None, None, None)
+    for row in with_odd_rows([*(prose(n, 150) for n in range(60)), prose(60, 30_000)])
+]
+OTHER_COLUMNS = "lang string, source string, n_chars long"
+
+
+@pytest.fixture
+def on_odd_rows(spark, tmp_path):
+    """Applies one stage, by name, to odd documents that also have clashing columns."""
+    ids = [*range(50), 0, None]
+    labels = {"doc_id": ids, "quality": [1] * 51 + [None], "toxic": [None] + [0] * 51}
+    benchmark = {"item_id": [1, 1, None, 2], "text": [ITEM, ITEM, "", None]}
+    pq.write_table(pa.table(labels), tmp_path / "labels.parquet")
+    pq.write_table(pa.table(benchmark), tmp_path / "benchmark.parquet")
+    docs = documents(spark, ODD_ROWS, OTHER_COLUMNS)
+    return lambda name: (docs, dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)))
+
+
+def lost_rows(docs, kept) -> list[tuple]:
+    """The ids and texts that a stage dropped, after checking that it changed no other row."""
+    assert kept.dtypes == docs.dtypes
+    before, after = Counter(rows_of(docs)), Counter(rows_of(kept))
+    assert not after - before
+    return [row[:2] for row in (before - after).elements()]
+
+
+def test_the_quality_stage_drops_wordless_rows_and_no_prose(on_odd_rows):
+    lost = [text for _, text in lost_rows(*on_odd_rows("quality"))]
+    assert lost.count(None) == 2 and {"", " \t\r\n"} <= set(lost)
+    assert max(len(text or "") for text in lost) < 20
+
+
+@pytest.mark.parametrize(
+    ("stage", "lost"),
+    [
+        ("near_dedup", [(None, FIRST), (9000, TWICE), (66, "two  WORDS")]),
+        ("suffix_array_dedup", [(0, FIRST), (None, FIRST), (9000, TWICE), (9000, TWICE)]),
+        ("decontamination", [(9001, ITEM)]),
+    ],
+)
+def test_a_stage_drops_exactly_its_own_odd_rows(on_odd_rows, stage, lost):
+    assert_rows(lost_rows(*on_odd_rows(stage)), lost)
+
+
+def test_every_odd_row_is_packed(on_odd_rows):
+    docs, pieces = on_odd_rows("packing")
+    assert rows_of(pieces.where("start = 0"), "doc_id") == rows_of(docs, "doc_id")
+
+
+def test_empty_tables_pass_through_all_stages(spark, tmp_path):
+    tables = {
+        "documents": f"doc_id long, text string, {OTHER_COLUMNS}",
+        "labels": "doc_id long, quality int, toxic int",
+        "benchmark": "item_id long, text string",
+    }
+    for name, columns in tables.items():
+        frame(spark, [], columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
 def test_each_stage_catches_its_own_cases_and_nothing_else(spark, tmp_path):

@@ -4,6 +4,10 @@ Every stage takes a session, the documents that the stage before it kept, and th
 input tables. All but the last return the columns of their documents. The last returns one row per
 piece of a document, with its token ids and its place in a sequence; ``assemble_sequences`` of
 ``onsetflow.llm.packing`` turns those into padded arrays.
+
+Every stage reads whole texts of any length, and gives no rows for an empty table. Ids may be null
+or shared. Further columns may have any name and hold nulls: the first four stages pass them
+through, and packing ignores them.
 """
 
 from uuid import uuid4
@@ -21,27 +25,47 @@ from onsetflow.sources.scratch import shared_folder
 
 
 def keep_good_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too perplexing for a model of the well-labelled ones."""
+    """Drop the documents that are too perplexing for a model of the well-labelled ones.
+
+    Null and blank texts go, a null language is one of its own, and a perplexity at the threshold
+    passes. Repeated rows stay or go together. Without labels, every text with a word stays.
+    """
     return filter_quality(docs, read_trusted_ids(spark, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose five-word shingles overlap by 80 % or more, keep the least id."""
+    """Of documents whose five-word shingles overlap by 80 % or more, keep the least id.
+
+    A null id comes last, and a hash of the text decides between equal ids. One of several repeated
+    rows stays. Null and blank texts resemble nothing, so they stay.
+    """
     return drop_near_duplicates(docs, Similarity(words=5, percent=80))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 200 bytes or more that occurs again anywhere."""
+    """Cut every passage of 200 bytes or more that occurs again anywhere.
+
+    All occurrences go, and so does a document that they leave blank, such as a long repeated row.
+    Null, empty and shorter texts are untouched.
+    """
     return remove_repeats(docs, min_length=200)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of test items, and drop the documents that mostly consist of them."""
+    """Cut passages of test items, and drop the documents that mostly consist of them.
+
+    A document with exactly half its words cut stays. Repeated rows are cut alike. Null and empty
+    texts are untouched, and such items match nothing.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and lay them out in sequences of 1024 tokens."""
+    """Tokenize the documents and lay them out in sequences of 1024 tokens.
+
+    A null or empty text is just the end token. Repeated rows are packed each, and a hash orders
+    pieces of equal length.
+    """
     return pack_documents(docs, capacity=1024)
 
 

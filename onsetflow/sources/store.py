@@ -16,13 +16,14 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from onsetflow.sources.files import Location, content_digest, glob
+from onsetflow.sources.files import Location, content_digest, glob, size_in_bytes
 from onsetflow.sources.scratch import shared_folder
 
-# A full version starts a new history. A compacted one sums up the history so far and continues it.
+# A full version starts a new history. A compacted one sums up the history so far and continues it;
+# one of the kind "compacted.17" sums up only the versions from number 17 on.
 _FULL, _COMPACTED, _CHANGES = "full", "compacted", "changes"
 _TAG = r"[\w.-]+"
-_VERSION_NAME = re.compile(rf"(\d{{10}})-({_FULL}|{_COMPACTED}|{_CHANGES})(?:-({_TAG}))?")
+_VERSION_NAME = re.compile(rf"(\d{{10}})-({_FULL}|{_COMPACTED}(?:\.\d+)?|{_CHANGES})(?:-({_TAG}))?")
 _MAX_LISTED_IDS = 5_000
 _ID_RANGES = 64
 _BOOKKEEPING = T.StructType().add("_version", "long").add("_deleted", "boolean").add("_day", "date")
@@ -37,12 +38,17 @@ class Version:
     tag: str | None
     path: str
 
+    @property
+    def oldest(self) -> int:
+        """The number of the oldest write that this one stands for."""
+        return self.number if self.kind == _CHANGES else int(self.kind.partition(".")[2] or 0)
+
 
 class VersionedFolder:
     """A folder of numbered writes in any file format.
 
-    The ``sole_writer`` of a folder lists it once and then keeps track of its own writes, back to
-    the last compaction but one. What a write costs it does not grow with the folder's age.
+    The ``sole_writer`` of a folder lists it once and then keeps track of its own writes, and
+    forgets what the last compaction but one summed up. So a write's cost does not grow with age.
     """
 
     def __init__(self, spark: SparkSession, path: str, sole_writer: bool = False) -> None:
@@ -56,7 +62,7 @@ class VersionedFolder:
         """The finished writes back to the latest full one, newest first."""
         if self._tracked:
             return self._tracked[0]
-        return _up_to_first(self._list("/_SUCCESS"), {_FULL})
+        return _back_to_full(self._list("/_SUCCESS"))
 
     def find(self, tag: str | None) -> Version | None:
         """The write in :meth:`history` that carries ``tag``."""
@@ -80,9 +86,8 @@ class VersionedFolder:
         path = f"{self.path}/{number:010d}-{kind}" + (f"-{tag}" if tag else "")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
         if self._tracked:
-            older = _up_to_first(self.history(), {_COMPACTED} if kind == _COMPACTED else set())
-            versions = _up_to_first([Version(number, kind, tag, path), *older], {_FULL})
-            self._tracked = versions, number + 1
+            older = self.history() if kind == _CHANGES else _in_force(self.history())
+            self._tracked = _back_to_full([Version(number, kind, tag, path), *older]), number + 1
         return path
 
     def tag_for_copy(self, rows: DataFrame) -> tuple[int, str]:
@@ -107,11 +112,20 @@ class VersionedFolder:
         ]
 
 
-def _up_to_first(versions: Sequence[Version], kinds: set[str]) -> list[Version]:
-    ends = (position + 1 for position, version in enumerate(versions) if version.kind in kinds)
+def _back_to_full(versions: Sequence[Version]) -> list[Version]:
+    ends = (position + 1 for position, version in enumerate(versions) if version.kind == _FULL)
     return list(versions[: next(ends, len(versions))])
 
 
+def _in_force(versions: Sequence[Version]) -> list[Version]:
+    """Those of ``versions``, newest first, that no newer one sums up."""
+    kept: list[Version] = []
+    for version in versions:
+        if not kept or version.number < kept[-1].oldest:
+            kept.append(version)
+    return kept
+
+
 class Table:
     """A Parquet table that can be replaced, appended to or, if it has keys, upserted.
 
@@ -183,11 +197,31 @@ class Table:
         return self._write(changes, tag, _CHANGES)
 
     def compact(self, max_versions: int = 1) -> None:
-        """Fold the table into one version if it has more. Older folders are then no longer read."""
-        if len(self._current_versions(None)) > max_versions:
-            # In this order, a row group spans few days and few ids, so that reads can skip it.
-            order = ([F.col(self.time).cast("date")] if self.time else []) + self.keys
-            self._write(self.read().orderBy(*order) if order else self.read(), None, _COMPACTED)
+        """Fold the newest versions into one, if the table has more than ``max_versions``.
+
+        An earlier fold is taken in only once the newer versions have reached half its size. So a
+        row is rewritten a logarithmic number of times, and as few folds remain to be read.
+        """
+        versions = self._current_versions(None)
+        if len(versions) <= max_versions:
+            return
+        sizes = [size_in_bytes(self.spark, version.path) for version in versions]
+        settled = (
+            n
+            for n in range(len(versions) - max_versions + 1, len(versions))
+            if versions[n].kind != _CHANGES and sizes[n] > 2 * sum(sizes[:n])
+        )
+        taken, keys = versions[: next(settled, None)], self._keys_of(versions[0])
+        if taken == versions:
+            rows, kind = self.read(), _COMPACTED
+        else:
+            rows, kind = self._load([v.path for v in taken]), f"{_COMPACTED}.{taken[-1].oldest}"
+            if keys:
+                # Deleted keys stay marked, since older versions may still hold them.
+                rows = _newest(rows, keys).withMetadata("_version", {"keys": keys})
+        # In this order, a row group spans few days and few ids, so that reads can skip it.
+        order = ([F.col(self.time).cast("date")] if self.time else []) + keys
+        self._write(rows.orderBy(*order) if order else rows, None, kind)
 
     def read(
         self,
@@ -214,7 +248,7 @@ class Table:
                 rows = rows.where((F.col("_day") >= since) | F.isnull("_day"))
             return restrict(rows)
 
-        keys = self.keys or self._schema_of(versions[0].path)["_version"].metadata.get("keys")
+        keys = self._keys_of(versions[0])
         if not keys or len(versions) == 1:
             return _visible(scan(versions))
         if versions[-1].kind == _CHANGES:
@@ -230,7 +264,10 @@ class Table:
         tags = [version.tag for version in history]
         if before is not None and before in tags:
             history = history[tags.index(before) + 1 :]
-        return _up_to_first(history, {_FULL, _COMPACTED})
+        return _in_force(history)
+
+    def _keys_of(self, version: Version) -> list[str]:
+        return self.keys or self._schema_of(version.path)["_version"].metadata.get("keys", [])
 
     def _write(
         self, rows: DataFrame, tag: str | None, kind: str, partition_by: Sequence[str] = ()

@@ -61,6 +61,36 @@ def test_a_tag_is_written_once_even_after_compaction(stored, pairs):
     assert all("compacted" in file for file in stored().read().inputFiles())
 
 
+def test_compaction_leaves_a_large_history_alone(spark, stored, pairs):
+    writer = Table(spark, stored().folder.path, ["key"], sole_writer=True)
+    history = spark.range(20_000).selectExpr("id AS key", "md5(string(id)) AS value")
+    settled = set(writer.replace(history).inputFiles())
+    for n in range(6):
+        writer.upsert(pairs((n, None), (6, f"v{n}")), f"batch.{n}", delete=F.isnull("value"))
+        writer.compact(max_versions=2)
+    assert len(writer.folder.history()) == 4
+    for table in (writer, Table(spark, writer.folder.path)):
+        assert settled < set(table.read().inputFiles())
+        assert rows_of(table.read().where("key < 7")) == [(6, "v5")]
+        assert rows_of(table.read(before="batch.5").where("key < 7"), "key") == [(5,), (6,)]
+    assert spark.read.parquet(writer.folder.history()[0].path).count() == 7
+
+    writer.upsert(history.withColumn("key", F.col("key") + 20_000))
+    writer.compact(max_versions=2)
+    assert settled.isdisjoint(writer.read().inputFiles())
+    assert stored().read().count() == 40_000 - 6
+
+
+def test_compaction_keeps_every_appended_row(spark, tmp_path, pairs):
+    log = Store(spark, tmp_path).table("log")
+    log.replace(spark.range(1, 20_001).selectExpr("id AS key", "md5(string(id)) AS value"))
+    for _ in range(3):
+        log.append(pairs((0, "again")))
+        log.compact(max_versions=2)
+    reopened = Store(spark, tmp_path).table("log").read()
+    assert (reopened.count(), reopened.where("key = 0").count()) == (20_003, 3)
+
+
 def test_a_failed_write_leaves_the_old_contents(stored, pairs):
     stored().replace(pairs((1, "old")))
     with pytest.raises(PySparkException):

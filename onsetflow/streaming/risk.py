@@ -10,6 +10,7 @@ from onsetflow.functions.measures import Measure, highest
 from onsetflow.functions.numeric import count_present
 from onsetflow.functions.times import bin_index, shift
 from onsetflow.operators.changes import changed_rows
+from onsetflow.operators.joins import lookup
 from onsetflow.operators.series import sample
 from onsetflow.plans.cohort.actions import first_action_measures, with_care_stage
 from onsetflow.plans.risk.linear import LinearModel
@@ -131,7 +132,13 @@ def update_episodes(
     if not episodes.exists(before=tag):
         episodes.upsert(_merge_pieces(pieces, series, max_gap), tag)
         return
-    old = episodes.read(matching=alerts.select("stay_id"), before=tag)
+    # Only the episodes within the gap of the batch's alerts can change.
+    reach = alerts.groupBy(*series).agg(
+        shift(F.min("t"), -max_gap).alias("_from"), shift(F.max("t"), max_gap).alias("_to")
+    )
+    stored = episodes.read(matching=alerts.select("stay_id"), before=tag)
+    old = lookup(stored, reach, series, "inner").where("last_time >= _from AND first_time <= _to")
+    old = old.select(*stored.columns)
     new = _merge_pieces(pieces.unionByName(old), series, max_gap)
     episodes.upsert(changed_rows(old, new, episodes.keys), tag, delete=F.isnull("last_time"))
 

@@ -12,6 +12,9 @@ from onsetflow.functions.times import bin_index, bin_start, window_start
 # The most rows of a settings table or a model that are ever collected or broadcast.
 SMALL_TABLE_ROWS = 10_000
 
+# A sieve has at most two million rows of two numbers. It is selective up to some 40 million keys.
+_SIEVE_SLOT_BITS = 21
+
 
 def collect_small(rows: DataFrame, what: str) -> list[Row]:
     """Collect a table that is small by nature, such as a model's terms, after checking so."""
@@ -55,6 +58,28 @@ def join_settings(rows: DataFrame, settings: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).isin(set(listed))).join(F.broadcast(settings), key)
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose keys are in ``wanted``, and some others, without shuffling them.
+
+    The keys are folded into a Bloom filter, a table of bounded size that is safe to broadcast.
+    """
+    own = [F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys]
+    digest = F.xxhash64(*keys)
+    slot = F.shiftrightunsigned(digest, 64 - _SIEVE_SLOT_BITS)
+    places = (F.shiftright(digest, by).bitwiseAND(63).cast("int") for by in (0, 6, 12))
+    a, b, c = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = a.bitwiseOR(b).bitwiseOR(c)
+    filled = wanted.select(*own).groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (slot == F.col("_slot")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(filled), passes, "left_semi")
+
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
+
+
 def band_join(
     events: DataFrame,
     bands: DataFrame,
@@ -64,6 +89,7 @@ def band_join(
     start: ColumnOrName,
     end: ColumnOrName,
     block: timedelta,
+    sparse: bool = False,
 ) -> DataFrame:
     """Pair each event with the bands of its key for which ``start <= time <= end``.
 
@@ -71,6 +97,9 @@ def band_join(
     tasks, and an event is compared only with bands that reach its block. Bands are copied to
     every block they overlap, so ``block`` should be a fair fraction of a band's length.
 
+    ``sparse`` says that most events lie in no band. If the join needs a shuffle, they are then
+    sieved out before it.
+
     The result has a row per pair. To aggregate events per band, use
     :mod:`onsetflow.operators.sliding`, which forms no pairs.
     """
@@ -80,9 +109,11 @@ def band_join(
         .withColumn("_block", blocks)
         .withColumn("_block", bin_start("_block", block))
     )
+    events = events.withColumn("_block", window_start(time, block))
+    if sparse and not _will_be_broadcast(pieces):
+        events = sieve(events, pieces, [*keys, "_block"])
     return (
-        events.withColumn("_block", window_start(time, block))
-        .join(pieces, [*keys, "_block"])
+        events.join(pieces, [*keys, "_block"])
         .where(as_column(time).between(F.col("_start"), F.col("_end")))
         .drop("_block", "_start", "_end")
     )

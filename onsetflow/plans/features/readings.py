@@ -50,6 +50,7 @@ def in_lookback(
         start=shift(anchor, -hours * HOUR),
         end=anchor,
         block=JOIN_BLOCK,
+        sparse=True,
     )
 
 

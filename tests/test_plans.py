@@ -6,16 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from onsetflow.functions.measures import highest
-from onsetflow.operators.joins import lookup
+from onsetflow.operators.joins import lookup, sieve
 from onsetflow.plans.cohort.tables import read_onsets
 from onsetflow.plans.features.bins import vital_features
 from onsetflow.plans.features.fusion import fused_features
 from onsetflow.plans.features.grid import Grid, dense_means
-from onsetflow.plans.features.readings import vital_readings
+from onsetflow.plans.features.readings import in_lookback, vital_readings
 from onsetflow.sources.inputs import read_inputs
 from onsetflow.sources.store import Store
 from onsetflow.streaming.state import first_day, revised_series
-from tests.support import JOBS, at, frame, settings, statement_of
+from tests.support import JOBS, at, frame, rows_of, settings, statement_of
 
 NO_AUTOMATIC_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -72,6 +72,28 @@ def test_features_scan_only_the_needed_chart_once(spark, awkward, kind):
     assert not UNWANTED_NODES.search(plan)
 
 
+def test_a_sieve_keeps_every_wanted_key_and_few_others(spark):
+    wanted = spark.range(0, 300_000, 3).select(F.col("id").cast("int"))
+    kept = sieve(spark.range(300_000), wanted, ["id"])
+    n_wanted, n_kept = kept.agg(F.count_if(F.col("id") % 3 == 0), F.count("*")).first()
+    assert n_wanted == 100_000 and n_kept < 100_100
+
+
+def test_readings_far_from_an_onset_are_not_shuffled(spark, sample):
+    (chart,) = read_inputs(spark, sample, "chartevents")
+    readings, onsets = vital_readings(chart), read_onsets(spark, sample)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        unsieved = rows_of(in_lookback(readings, onsets, "onset_time"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        recent = in_lookback(readings, onsets, "onset_time")
+        assert rows_of(recent) == unsieved
+    node = recent._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "Exchange":
+        node = node.children().head()
+    shuffled = node.metrics().apply("shuffleRecordsWritten").value()
+    assert len(unsieved) <= shuffled < readings.count() / 3
+
+
 def test_spark_can_split_the_hot_key_of_a_lookup(spark):
     rows = spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
     joined = lookup(rows, rows.groupBy("key").agg(F.min("id").alias("first")), ["key"])

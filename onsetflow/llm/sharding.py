@@ -9,6 +9,7 @@ of the corpus. Only the sizes of the lots are ever collected.
 """
 
 import heapq
+import os
 from typing import NamedTuple
 
 import numpy as np
@@ -17,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onsetflow.functions.measures import tally
-from onsetflow.llm.documents import text_bytes
+from onsetflow.llm.documents import text_bytes, unused_name
 from onsetflow.llm.workspace import Workspace
 from onsetflow.operators.joins import lookup
 from onsetflow.operators.ordered import with_preceding
+from onsetflow.sources.files import Location
 
 # Bytes that a stored document needs besides its text.
 RECORD_OVERHEAD = 8
@@ -58,13 +60,7 @@ def shard_documents(
     loop or lead to unknown ids are ignored, as are other columns. Ties are broken by hashes.
     """
     with Workspace(docs.sparkSession) as work:
-        rows = work.table(
-            docs.select(
-                F.col("doc_id").cast("long"),
-                (F.length(text_bytes()).cast("long") + RECORD_OVERHEAD).alias("size"),
-                F.crc32(text_bytes()).alias("text_crc32"),
-            )
-        )
+        rows = work.table(docs.select(*(part.alias(name) for name, part in _record().items())))
         edges = work.table(_edges(links, rows))
         nodes = work.table(
             rows.join(edges.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -89,6 +85,48 @@ def shard_documents(
         return Sharding(work.result(result), cut_links)
 
 
+def write_shards(docs: DataFrame, placed: DataFrame, folder: Location) -> DataFrame:
+    """Write ``docs`` as ``placed`` by :func:`shard_documents` to a new ``folder`` of Parquet files.
+
+    Each shard with rows gets the subfolder ``shard=<n>``. Its files, by name, hold the rows in the
+    order of their slots, so a large shard is written by many tasks. Rows that agree in id and text
+    lie next to each other. All columns are kept, except one named ``shard``.
+
+    Returns a manifest that is read back from the files: per shard, ``n_files``, ``n_rows``,
+    ``size`` and ``checksum``, the sum of the texts' CRC-32. An empty table gives no shards.
+    """
+    record, place = _record(), unused_name(docs)
+    places = placed.groupBy(*record).agg(F.min("shard").alias("shard"), F.min("slot").alias("slot"))
+    same_record = [part.eqNullSafe(F.col(place)[name]) for name, part in record.items()]
+    ordered = (
+        docs.join(places.select(F.struct("*").alias(place)).hint("merge"), same_record)
+        .withColumns({"shard": F.col(place)["shard"], place: F.col(place)["slot"]})
+        .orderBy("shard", place)
+        .drop(place)
+    )
+    ordered.write.partitionBy("shard").parquet(os.fspath(folder))
+    written = docs.sparkSession.read.schema(ordered.schema).parquet(os.fspath(folder))
+    return (
+        written.select("shard", "text", F.input_file_name().alias("file"))
+        .groupBy("shard")
+        .agg(
+            F.count_distinct("file").alias("n_files"),
+            F.count("*").alias("n_rows"),
+            F.sum(record["size"]).alias("size"),
+            F.sum(record["text_crc32"].cast("decimal(10, 0)")).alias("checksum"),
+        )
+    )
+
+
+def _record() -> dict[str, Column]:
+    """What a placement knows of a document."""
+    return {
+        "doc_id": F.col("doc_id").cast("long"),
+        "size": F.length(text_bytes()).cast("long") + RECORD_OVERHEAD,
+        "text_crc32": F.crc32(text_bytes()),
+    }
+
+
 class Quotas(NamedTuple):
     """Bounds on the shards' final sizes, and the bytes of unlinked documents that can fill up."""
 

@@ -5,13 +5,15 @@ import zlib
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 
 from onsetflow.llm.jobs import shard_assignment
-from onsetflow.llm.sharding import Quotas, equal_text_links, shard_documents
+from onsetflow.llm.sharding import Quotas, equal_text_links, shard_documents, write_shards
 from tests.llm.corpus import documents, prose, with_odd_rows
-from tests.support import assert_rows, frame, rows_of
+from tests.support import MANY_PARTITIONS, assert_rows, frame, rows_of, settings
 
 
 def assert_even_and_gapless(placed, shards: int, slack: float) -> None:
@@ -57,9 +59,35 @@ def test_a_group_too_large_for_a_shard_leaves_the_shards_even(spark):
     assert_rows(rows_of(placed, "doc_id", "size", "text_crc32"), expected)
 
 
-def test_an_empty_table_stays_empty(spark):
+def test_written_shards_hold_every_row_at_its_slot(spark, tmp_path):
+    rows, folder = with_odd_rows([prose(n % 150, 20) for n in range(200)]), tmp_path / "shards"
+    docs = documents(spark, rows)
+    placed = shard_documents(docs, equal_text_links(docs), shards=3, max_sweeps=1).placed
+    with settings(spark, MANY_PARTITIONS):
+        manifest = write_shards(docs, placed, folder)
+
+    stored, slots, totals = [], [], []
+    for shard in range(3):
+        files = sorted((folder / f"shard={shard}").glob("*.parquet"))
+        own = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+        assert len(files) > 1 and list(own[0]) == docs.drop("shard").columns
+        texts = [(row["text"] or "").encode() for row in own]
+        checksums = [zlib.crc32(text) for text in texts]
+        stored += [(row["doc_id"], row["text"]) for row in own]
+        slots += [(shard, n, row["doc_id"], checksums[n]) for n, row in enumerate(own)]
+        totals.append((shard, len(files), len(own), sum(len(t) + 8 for t in texts), sum(checksums)))
+    assert sorted(stored, key=repr) == sorted(rows, key=repr)
+    assert slots == sorted(placed.select("shard", "slot", "doc_id", "text_crc32").collect())
+    assert totals == sorted(manifest.collect())
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(docs, placed, folder)
+
+
+def test_an_empty_table_stays_empty(spark, tmp_path):
     docs = documents(spark, [])
-    assert shard_documents(docs, equal_text_links(docs), shards=3).placed.collect() == []
+    placed = shard_documents(docs, equal_text_links(docs), shards=3).placed
+    assert placed.collect() == []
+    assert write_shards(docs, placed, tmp_path / "shards").collect() == []
 
 
 def test_the_job_keeps_equal_texts_together(spark, sample):

@@ -7,6 +7,7 @@ from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from onsetflow.sources import store
 from onsetflow.sources.schemas import SCHEMAS
@@ -169,6 +170,16 @@ def test_readings_from_before_the_admission_record_are_not_lost(ward):
     assert ward.run("stream_patient_state", "risk") == [(0.5,)]
 
 
+def test_embeddings_keep_the_length_with_which_the_output_began(ward):
+    note = {"note_id": 1, "stay_id": 1, "charttime": at("10 08:10")}
+    ward.chart(220045, {"10 08:05": 80})
+    ward.deliver("notes", {**note, "embedding": list(range(40))})
+    assert ward.run("stream_multimodal_bins", "note_embedding") == [(list(range(40)),)]
+    ward.deliver("notes", {**note, "embedding": [1.0] * 16})
+    with pytest.raises(StreamingQueryException, match="must have 40 elements"):
+        ward.run("stream_multimodal_bins")
+
+
 def test_any_streaming_dataframe_can_be_the_feed(spark, ward):
     ward.chart(220045, {"10 10:00": 80})
     folder = str(ward.inputs / "chartevents.parquet")

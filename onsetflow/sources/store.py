@@ -10,6 +10,7 @@ import os
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import lru_cache, reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -133,6 +134,7 @@ class Table:
     never null. They are stored with the changes, so a reader need not name them.
 
     ``time`` names a time column, one of the keys if there are any, by which reads can be limited.
+    Compaction partitions the table by its days.
     """
 
     def __init__(
@@ -148,6 +150,8 @@ class Table:
         self.time = time
         self.folder = VersionedFolder(spark, path, sole_writer)
         self._schema: T.StructType | None = None
+        # A version never changes, so its many partitions need listing only once.
+        self._scan_once = lru_cache(self._scan)
 
     def exists(self, before: str | None = None) -> bool:
         """Whether anything was written, or anything before the write tagged ``before``."""
@@ -219,14 +223,16 @@ class Table:
             if keys:
                 # Deleted keys stay marked, since older versions may still hold them.
                 rows = _newest(rows, keys).withMetadata("_version", {"keys": keys})
-        # In this order, a row group spans few days and few ids, so that reads can skip it.
-        order = ([F.col(self.time).cast("date")] if self.time else []) + keys
-        self._write(rows.orderBy(*order) if order else rows, None, kind)
+        # Without rows there would be no partition, and so no file that records the schema.
+        by_day = ["_day"] if self.time and not rows.isEmpty() else []
+        # In this order, a row group spans few ids, so that reads can skip it.
+        self._write(rows, None, kind, by_day, order=[*by_day, *keys])
 
     def read(
         self,
         *,
         since: Column | None = None,
+        days: Column | None = None,
         matching: DataFrame | None = None,
         before: str | None = None,
     ) -> DataFrame:
@@ -234,6 +240,9 @@ class Table:
 
         ``since`` is the first wanted date of ``time``, and ``matching`` holds the wanted values of
         an integer key. Both apply at the scan, before each key's newest row is picked.
+
+        With ``days``, an array of dates, the partitions of other days are not opened. Only rows of
+        those days are then sure to be complete and current.
         """
         versions = self._current_versions(before)
         if not versions:
@@ -242,7 +251,7 @@ class Table:
         restrict = _restriction(matching)
 
         def scan(chosen: Sequence[Version]) -> DataFrame:
-            rows = self._load([version.path for version in chosen])
+            rows = self._load([version.path for version in chosen], days)
             if since is not None:
                 # Spark skips Parquet row groups by dates, but not by times without a zone.
                 rows = rows.where((F.col("_day") >= since) | F.isnull("_day"))
@@ -270,10 +279,17 @@ class Table:
         return self.keys or self._schema_of(version.path)["_version"].metadata.get("keys", [])
 
     def _write(
-        self, rows: DataFrame, tag: str | None, kind: str, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        tag: str | None,
+        kind: str,
+        partition_by: Sequence[str] = (),
+        order: Sequence[str] = (),
     ) -> DataFrame:
         if self.time:
             rows = rows.withColumn("_day", F.col(self.time).cast("date"))
+        if order:
+            rows = rows.orderBy(*order)
         path = self.folder.write(rows.write.format("parquet").partitionBy(*partition_by), tag, kind)
         self._schema = rows.schema
         return _visible(self._load([path]))
@@ -281,14 +297,28 @@ class Table:
     def _schema_of(self, path: str) -> T.StructType:
         """The table's columns with the bookkeeping ones, which full versions read as null."""
         if self._schema is None:
-            self._schema = self.spark.read.parquet(path).schema
+            self._schema = self.spark.read.parquet(path).drop("_day").schema
         absent = [field for field in _BOOKKEEPING if field.name not in self._schema.names]
         return T.StructType([*self._schema, *absent])
 
-    def _load(self, paths: Sequence[str]) -> DataFrame:
+    def _scan(self, *paths: str) -> DataFrame:
         schema = self._schema_of(paths[0])
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
+    def _load(self, paths: Sequence[str], days: Column | None = None) -> DataFrame:
+        """Compacted versions are scanned one by one, as each may have partitions of its own."""
+        plain = [path for path in paths if not _is_compacted(path)]
+        scans = [self._scan(*plain)] if plain else []
+        for scan in map(self._scan_once, filter(_is_compacted, paths)):
+            if days is not None:
+                scan = scan.where(F.array_contains(days, F.col("_day")) | F.isnull("_day"))
+            scans.append(scan)
+        return reduce(DataFrame.unionByName, scans)
+
+
+def _is_compacted(path: str) -> bool:
+    return _VERSION_NAME.fullmatch(path.rpartition("/")[2])[2].startswith(_COMPACTED)
+
 
 def _restriction(wanted: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
     """A filter for the rows that have one of the ids in the single column of ``wanted``.

@@ -18,7 +18,7 @@ from onsetflow.sources.inputs import literal_table
 from onsetflow.sources.schemas import SCHEMAS
 from onsetflow.sources.scratch import materialize
 from onsetflow.sources.store import Table
-from onsetflow.streaming.state import accumulated, first_day, revised_series
+from onsetflow.streaming.state import accumulated, revised_series, stored_beside
 
 
 def _latest_samples(model: LinearModel) -> dict[str, Measure]:
@@ -112,7 +112,7 @@ def update_episodes(
     series = ["stay_id", "target"]
     new_times = alerts.select(*series, "t").distinct()
     if seen.exists(before=tag):
-        known = seen.read(since=first_day(alerts, "t"), before=tag)
+        known = stored_beside(seen, alerts, "stay_id", tag)
         new_times = new_times.join(known, new_times.columns, "left_anti")
     new_times = seen.append(new_times, tag).withColumn("is_new", F.lit(True))
 

@@ -24,7 +24,7 @@ from onsetflow.plans.features.readings import vital_readings, vital_values
 from onsetflow.plans.features.trends import TRENDS, change, trend_measures
 from onsetflow.plans.notes.pooling import embedded_notes
 from onsetflow.sources.store import Table
-from onsetflow.streaming.state import accumulated, first_day, revised_series
+from onsetflow.streaming.state import accumulated, revised_series, stored_beside
 
 
 def update_bins(bins: Table, readings: DataFrame, tag: str) -> None:
@@ -56,9 +56,7 @@ class BinCloser:
 
         judged = readings.withColumn("reason", F.lit(None).cast("string"))
         if self.published.exists():
-            closed = self.published.read(
-                since=first_day(readings, "bin_start"), matching=readings.select("stay_id")
-            )
+            closed = stored_beside(self.published, readings, "stay_id")
             marks = closed.select(*BIN_KEYS, F.lit("closed").alias("reason"))
             judged = readings.join(marks, list(BIN_KEYS), "left").select(judged.columns)
         late = arrived_late("charttime", "storetime", self.patience)
@@ -115,7 +113,7 @@ def update_warnings(windows: Table, warnings: Table, readings: DataFrame, tag: s
     )
     changes = judged.where(worrying)
     if warnings.exists(before=tag):
-        standing = warnings.read(since=first_day(touched, "window_start"), before=tag)
+        standing = stored_beside(warnings, touched, "stay_id", tag)
         undone = judged.where(~worrying).join(standing, warnings.keys, "left_semi")
         changes = changes.unionByName(undone)
     warnings.upsert(changes, tag, delete=~worrying)

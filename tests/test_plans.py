@@ -14,7 +14,7 @@ from onsetflow.plans.features.grid import Grid, dense_means
 from onsetflow.plans.features.readings import in_lookback, vital_readings
 from onsetflow.sources.inputs import read_inputs
 from onsetflow.sources.store import Store
-from onsetflow.streaming.state import first_day, revised_series
+from onsetflow.streaming.state import accumulated, first_day, revised_series
 from tests.support import JOBS, at, frame, rows_of, settings, statement_of
 
 NO_AUTOMATIC_BROADCAST = {
@@ -140,3 +140,20 @@ def test_a_new_bin_reads_no_more_rows_as_its_series_grows(spark, tmp_path):
         rows_read.append(sum(scan.metrics().apply("numOutputRows").value() for scan in of_bins))
         bins.upsert(changed, f"batch.{day}")
     assert of_bins and rows_read == [0, 0, 0]
+
+
+@pytest.mark.parametrize("n_days", [4, 28])
+def test_a_late_row_opens_only_its_own_day_however_long_the_history(spark, tmp_path, n_days):
+    bins = Store(spark, tmp_path).table("bins", ["id", "time"], "time")
+    days = [at(f"{day:02}") for day in range(1, n_days + 1)]
+    for key in (1, 2):
+        rows = [(key, day, 5) for day in days]
+        bins.upsert(frame(spark, rows, "id long, time timestamp_ntz, top long"))
+    bins.compact()
+    rows = [(1, days[0], 9), (1, days[-1], 0)]
+    batch = frame(spark, rows, "id long, time timestamp_ntz, value long")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        merged = accumulated(bins, batch, {"top": highest("value")}, "batch.0")
+        assert sorted(merged.collect()) == [(1, days[0], 9), (1, days[-1], 5)]
+    metrics = merged._jdf.queryExecution().executedPlan().collectLeaves().last().metrics()
+    assert [metrics.apply(name).value() for name in ("numPartitions", "numOutputRows")] == [2, 4]

@@ -91,6 +91,21 @@ def test_compaction_keeps_every_appended_row(spark, tmp_path, pairs):
     assert (reopened.count(), reopened.where("key = 0").count()) == (20_003, 3)
 
 
+@pytest.mark.parametrize("times", [[], [None], [None, at("01 23:59"), at("02"), at("03")]])
+def test_days_become_partitions_that_any_reader_can_open(spark, tmp_path, times):
+    rows = frame(spark, enumerate(times), "id long, time timestamp_ntz")
+    log = Store(spark, tmp_path).table("log", time="time")
+    for _ in range(2):
+        log.append(rows)
+    log.compact()
+    assert len(list(tmp_path.glob("log/*-compacted/_day=*"))) == len(times)
+    assert rows_of(Store(spark, tmp_path).table("log").read()) == rows_of(rows.union(rows))
+
+    log.append(rows)
+    recent = Store(spark, tmp_path).table("log").read(since=F.lit(at("02").date()))
+    assert recent.count() == 3 * sum(time is None or time >= at("02") for time in times)
+
+
 def test_a_failed_write_leaves_the_old_contents(stored, pairs):
     stored().replace(pairs((1, "old")))
     with pytest.raises(PySparkException):

@@ -1,8 +1,10 @@
 """Helpers that build small tables and compare results."""
 
+import io
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from importlib import import_module
 from pathlib import Path
@@ -144,6 +146,27 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def shuffles_of(rows: DataFrame) -> list[set[str]]:
+    """The names of the columns in each shuffle that is planned for ``rows``."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
+def rows_shuffled(spark: SparkSession, build: Callable[[], DataFrame], column: str) -> int:
+    """Compute what ``build`` returns, and count the rows in shuffles that carry ``column``."""
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = build()
+        rows.collect()
+    nodes, count = [rows._jdf.queryExecution().executedPlan()], 0
+    for node in nodes:
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+        if node.nodeName() == "Exchange" and column in list(node.schema().names()):
+            count += node.metrics().apply("shuffleRecordsWritten").value()
+    return count
+
+
 def _tuples(result: DataFrame | pa.Table) -> list[tuple]:
     if isinstance(result, DataFrame):
         result = result.toArrow()

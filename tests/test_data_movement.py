@@ -85,3 +85,15 @@ def test_reading_a_table_shuffles_only_its_rewritten_rows(spark, tmp_path, monke
     expected = [(*key, risk) for key, risk in risks.items() if risk is not None]
     assert sorted(rows_of(stored.read())) == expected
     assert 0 < rows_shuffled(spark, stored.read, "target") <= 6
+
+
+def test_readings_far_from_an_alarm_are_not_shuffled(spark, tmp_path, model):
+    chart = pulses(range(0, 30 * 1440, 30))
+    alarms = stored_examples(spark, tmp_path, chart, at("10")).withColumn("risk", F.lit(0.9))
+    segments, readings = frame(spark, [], SEGMENT_COLUMNS), table(spark, "chartevents", chart)
+
+    def explain():
+        return explanations.attributions(model, alarms, segments, readings)
+
+    assert rows_of(explain(), "feature", "change") == [("heart_rate", 0.0)]
+    assert 0 < rows_shuffled(spark, explain, "stay_id") < len(chart) / 10

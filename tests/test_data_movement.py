@@ -97,3 +97,24 @@ def test_readings_far_from_an_alarm_are_not_shuffled(spark, tmp_path, model):
 
     assert rows_of(explain(), "feature", "change") == [("heart_rate", 0.0)]
     assert 0 < rows_shuffled(spark, explain, "stay_id") < len(chart) / 10
+
+
+@pytest.fixture
+def shuffles(spark, monkeypatch):
+    """The shuffles behind everything that a test checkpoints or collects through Arrow."""
+    seen, frames = [], type(spark.range(0))
+
+    def recorded(action):
+        return lambda rows: seen.extend(shuffles_of(rows)) or action(rows)
+
+    for name in ("checkpoint", "toArrow"):
+        monkeypatch.setattr(frames, name, recorded(getattr(frames, name)))
+    return seen
+
+
+def test_alarms_are_found_without_a_shuffle(spark, tmp_path, model, shuffles):
+    examples = stored_examples(spark, tmp_path, pulses([0, 20]), at("01 01:00"))
+    alarms = explanations.find_alarms(model, examples, min_risk=0.0)
+    assert alarms.first().steps == examples.first().steps
+    assert explanations.find_alarms(model, examples, min_risk=1.0).isEmpty()
+    assert shuffles == []

@@ -118,3 +118,8 @@ def test_alarms_are_found_without_a_shuffle(spark, tmp_path, model, shuffles):
     assert alarms.first().steps == examples.first().steps
     assert explanations.find_alarms(model, examples, min_risk=1.0).isEmpty()
     assert shuffles == []
+
+
+def test_training_shuffles_no_embedding(spark, awkward, tmp_path, shuffles):
+    fusion_store.train(Store(spark, tmp_path), awkward, passes=1)
+    assert shuffles and not any("embedding" in columns for columns in shuffles)

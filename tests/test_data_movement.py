@@ -123,3 +123,35 @@ def test_alarms_are_found_without_a_shuffle(spark, tmp_path, model, shuffles):
 def test_training_shuffles_no_embedding(spark, awkward, tmp_path, shuffles):
     fusion_store.train(Store(spark, tmp_path), awkward, passes=1)
     assert shuffles and not any("embedding" in columns for columns in shuffles)
+
+
+@pytest.mark.parametrize("start", [at("01"), datetime(1969, 12, 25)])
+def test_steps_come_from_one_shuffle_and_equal_brute_force(spark, start):
+    rng, heart_rate = np.random.default_rng(0), {"itemid": 220045}
+    # Stay, minute, minutes until stored, and deviations from a normal pulse.
+    readings = (rng.integers([3, 4000, 170, 5], size=(1500, 4)) * [1, 5, 5, 1]).tolist()
+    moments = (rng.integers([4, 4200], size=(400, 2)) * [1, 5]).tolist() * 2 + [[None, 900]]
+    chart = [
+        dict(heart_rate, stay_id=stay, valuenum=80 + 15 * deviation)
+        | {"charttime": start + minute * MINUTE, "storetime": start + (minute + delay) * MINUTE}
+        for stay, minute, delay, deviation in readings
+    ]
+    points = [
+        {"point_id": number, "stay_id": stay, "t": start + minute * MINUTE}
+        for number, (stay, minute) in enumerate(moments)
+    ]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        points, facts = table(spark, "prediction_points", points), facts_of(spark, chart)
+        examples = temporal_fusion.with_steps(points, facts, 12)
+        (shuffled,), found = shuffles_of(examples), examples.collect()
+    assert "steps" not in shuffled
+    assert sorted(row.point_id for row in found) == list(range(len(moments)))
+    for row in found:
+        (own, t), expected = moments[row.point_id], {}
+        for stay, minute, delay, deviation in readings:
+            if stay == own and 0 <= (age := t // 15 - minute // 15) <= 48:
+                known = minute + delay <= t <= minute + 720
+                value, mass = expected.get(age, (0, 0))
+                expected[age] = value + known * deviation, mass + known
+        assert {step.age: (step.sums[0], step.masses[0]) for step in row.steps} == expected
+        assert row.n_readings == sum(mass for _, mass in expected.values())

@@ -155,3 +155,28 @@ def test_steps_come_from_one_shuffle_and_equal_brute_force(spark, start):
                 expected[age] = value + known * deviation, mass + known
         assert {step.age: (step.sums[0], step.masses[0]) for step in row.steps} == expected
         assert row.n_readings == sum(mass for _, mass in expected.values())
+
+
+@pytest.fixture
+def notes_and_vectors(spark):
+    notes = [{"note_id": 1, "text": "Fever fever cough rash. Odd fever! 12. Rash, new."}]
+    model = {"fever": [4, 0], "cough": [0, 4], "rash": [8, 8], "unused": [1, 1]}
+    vectors = [{"word": word, "vector": vector} for word, vector in model.items()]
+    return table(spark, "notes", notes), table(spark, "word_vectors", vectors)
+
+
+def test_segments_are_shuffled_as_text_only(notes_and_vectors):
+    shuffled = set().union(*shuffles_of(encoding.encode_segments(*notes_and_vectors, 2)))
+    assert shuffled == {"note_id", "segment_no", "section_no", "phrase"}
+
+
+@pytest.mark.parametrize("room", [1, 250, 1 << 20])
+def test_words_beyond_the_broadcast_still_get_their_vectors(notes_and_vectors, room, monkeypatch):
+    monkeypatch.setattr(encoding, "_BROADCAST_BYTES", room)
+    encoded = encoding.encode_segments(*notes_and_vectors, 2)
+    assert rows_of(encoded, "segment_no", "n_words", "n_known", "embedding") == [
+        (1, 4, 4, [4, 3]),
+        (2, 2, 1, [4, 0]),
+        (3, 0, 0, None),
+        (4, 2, 1, [8, 8]),
+    ]

@@ -180,3 +180,38 @@ def test_words_beyond_the_broadcast_still_get_their_vectors(notes_and_vectors, r
         (3, 0, 0, None),
         (4, 2, 1, [8, 8]),
     ]
+
+
+@pytest.fixture
+def series_tables(spark, tmp_path):
+    output = Store(spark, tmp_path)
+    return output.table("bins", ["id", "time"], "time"), output.table("totals", ["id"])
+
+
+def stored_batch(spark, folder, days):
+    rows = [(1, at("01") + timedelta(days=day), day) for day in days]
+    batch = frame(spark, rows, "id long, time timestamp_ntz, value long")
+    return Store(spark, folder).table("delivered").replace(batch)
+
+
+def test_late_rows_are_linked_across_months(spark, tmp_path, series_tables):
+    deliveries = [[0, 50, 200], [40, 50, 130], [300, 10]]
+    for number, days in enumerate(deliveries):
+        batch, tag = stored_batch(spark, tmp_path, days), f"batch.{number}"
+        changed = revised_series(*series_tables, batch, {"sum": total("value")}, tag)
+        series_tables[0].upsert(changed, tag)
+    days = sum(deliveries, [])
+    expected = [(day * days.count(day), sum(d for d in days if d < day)) for day in set(days)]
+    found = series_tables[0].read().fillna(0)
+    assert sorted(rows_of(found, "sum", "earlier_sum")) == sorted(expected)
+
+
+def test_new_bins_are_shuffled_only_to_be_summed_and_linked(spark, tmp_path, series_tables):
+    def revise(days, tag):
+        batch = stored_batch(spark, tmp_path, days)
+        return revised_series(*series_tables, batch.persist(), {"top": highest("value")}, tag)
+
+    series_tables[0].upsert(revise([0], "batch.0"), "batch.0")
+    changed = revise(range(1, 100), "batch.1")
+    assert shuffles_of(changed).count({"id", "time", "max"}) == 1
+    assert changed.count() == 99

@@ -215,3 +215,21 @@ def test_new_bins_are_shuffled_only_to_be_summed_and_linked(spark, tmp_path, ser
     changed = revise(range(1, 100), "batch.1")
     assert shuffles_of(changed).count({"id", "time", "max"}) == 1
     assert changed.count() == 99
+
+
+@pytest.mark.parametrize(("chosen", "expected"), [("1g", 16 << 20), ("4096", 4096)])
+def test_a_stream_reads_small_splits_and_leaves_the_setting(spark, tmp_path, chosen, expected):
+    name, seen = "spark.sql.files.maxPartitionBytes", set()
+    inputs = write_tables(tmp_path / "inputs", chartevents=pulses([0]))
+    job = LiveJob(spark, inputs, tmp_path / "output", "job", Pace())
+    with settings(spark, {name: chosen}):
+        job.run(job.feed("chartevents"), lambda rows, _: seen.add(rows.sparkSession.conf.get(name)))
+        assert (seen, spark.conf.get(name)) == ({str(expected)}, chosen)
+
+
+def test_matching_many_ids_does_not_shuffle_the_table(spark, tmp_path):
+    stored = Store(spark, tmp_path).table("bins")
+    stored.append(spark.range(20_000).withColumn("value", F.col("id") + 1))
+    matched = stored.read(matching=spark.range(0, 20_000, 2))
+    assert not any("value" in columns for columns in shuffles_of(matched))
+    assert sorted(rows_of(matched)) == [(n, n + 1) for n in range(0, 20_000, 2)]

@@ -233,3 +233,13 @@ def test_matching_many_ids_does_not_shuffle_the_table(spark, tmp_path):
     matched = stored.read(matching=spark.range(0, 20_000, 2))
     assert not any("value" in columns for columns in shuffles_of(matched))
     assert sorted(rows_of(matched)) == [(n, n + 1) for n in range(0, 20_000, 2)]
+
+
+@pytest.mark.parametrize("days", [5, 20])
+def test_longer_stays_are_binned_by_more_tasks(spark, days, monkeypatch):
+    monkeypatch.setattr(bins, "_SORTED_ROWS_PER_TASK", 2 * 288)
+    chart = table(spark, "chartevents", pulses(range(0, days * 1440, 5)))
+    binned = bins.whole_stay_bins(vital_readings(chart), [45, 60])
+    assert binned.rdd.getNumPartitions() == days
+    counts = binned.groupBy("bin_minutes", "count_val").count()
+    assert rows_of(counts) == [(45, 9, 32 * days), (60, 12, 24 * days)]

@@ -11,14 +11,18 @@ from onsetflow.sources.inputs import Inputs, read_input
 from onsetflow.sources.schemas import SCHEMAS
 from onsetflow.sources.store import Store
 
+# As plain text, a table takes over ten times the room of its Parquet files.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def csv_delivery(store: Store, inputs: Inputs, table: str, once: bool = False) -> str:
-    """Export an input table as CSV files, and return their folder.
+    """Export an input table as gzipped CSV files, and return their folder.
 
     With ``once``, an earlier export is used again, and an input that differs from it is refused.
     """
     rows, folder = read_input(store.spark, inputs, table), store.folder(f"deliveries/{table}")
-    return folder.write(csv_writer(rows), folder.tag_for_copy(rows)[1] if once else None)
+    writer = csv_writer(rows).options(**_GZIP)
+    return folder.write(writer, folder.tag_for_copy(rows)[1] if once else None)
 
 
 def load_deliveries(store: Store, folders: Mapping[str, str]) -> dict[str, DataFrame]:

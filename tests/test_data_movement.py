@@ -243,3 +243,14 @@ def test_longer_stays_are_binned_by_more_tasks(spark, days, monkeypatch):
     assert binned.rdd.getNumPartitions() == days
     counts = binned.groupBy("bin_minutes", "count_val").count()
     assert rows_of(counts) == [(45, 9, 32 * days), (60, 12, 24 * days)]
+
+
+def test_a_delivery_is_compressed_csv_and_loads_without_loss(spark, tmp_path):
+    chart, output = table(spark, "chartevents", pulses(range(2000))), Store(spark, tmp_path)
+    folder = csv_delivery(output, {"chartevents": chart}, "chartevents")
+    packed = [file.read_bytes() for file in tmp_path.glob("deliveries/chartevents/*/part-*")]
+    texts = [gzip.decompress(content) for content in packed]
+    assert all(text.startswith(b"stay_id,charttime,") for text in texts)
+    assert sum(map(len, packed)) < sum(map(len, texts)) / 4
+    loaded = load_deliveries(output, {"chartevents": folder})["chartevents"]
+    assert rows_of(loaded) == rows_of(chart)

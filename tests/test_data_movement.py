@@ -254,3 +254,22 @@ def test_a_delivery_is_compressed_csv_and_loads_without_loss(spark, tmp_path):
     assert sum(map(len, packed)) < sum(map(len, texts)) / 4
     loaded = load_deliveries(output, {"chartevents": folder})["chartevents"]
     assert rows_of(loaded) == rows_of(chart)
+
+
+def test_the_writes_of_a_risk_update_scan_its_readings_once(spark, tmp_path, monkeypatch, capsys):
+    output, upsert = Store(spark, tmp_path), Table.upsert
+    history = output.table("history", ["stay_id", "bin_end"], "bin_end")
+    latest, pulse = output.table("latest", ["stay_id"]), Term("pulse", 220045, 1.0, 80.0, 5.0)
+
+    def explained(stored, rows, tag):
+        rows.explain("formatted")
+        return upsert(stored, rows, tag)
+
+    monkeypatch.setattr(Table, "upsert", explained)
+    for number, minute in enumerate([60, 0]):
+        chart = output.table("delivered").replace(table(spark, "chartevents", pulses([minute])))
+        readings = chart.withColumn("bin_end", F.expr("charttime + INTERVAL 15 MINUTES"))
+        update_risk_history(history, latest, readings, f"batch.{number}", LinearModel((pulse,)))
+        assert capsys.readouterr().out.count("/delivered/") == 1
+    risks = history.read().orderBy("bin_end").select("risk", "prev_risk")
+    assert risks.collect() == [(0.5, None), (0.5, 0.5)]

@@ -94,7 +94,8 @@ def update_deltas(
         "prev_last_val": previous["value"],
         "delta_last": last["value"] - previous["value"],
     }
-    deltas.upsert(revised_series(deltas, latest, readings, measures, tag).withColumns(columns), tag)
+    changed = revised_series(deltas, latest, readings, measures, tag, witness="last")
+    deltas.upsert(changed.withColumns(columns), tag)
 
 
 def update_warnings(windows: Table, warnings: Table, readings: DataFrame, tag: str) -> None:

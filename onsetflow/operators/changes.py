stream_vital_bins: stop rescanning batches and stored bins

Symptom: The job read nearly three times as many rows as its input holds, and went over each later batch seven times.
Evidence: Finding the stored bins that a batch touches took five passes over its readings, and reading the result scanned the stored bins three times.
Fix: A batch is reduced once to its stays and days, and the stored bins are found from those. Bins that replace nothing are marked, so a reader picks out the few others and then scans the table once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1137 -> 978 s, shuffle 3.13 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 10.30 -> 5.67 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 369 -> 303 MB; at 6 GB of input CPU 5241 -> 4568 s, shuffle 19.59 -> 15.65 GB, spill 0.00 -> 0.00 GB, read 74.23 -> 40.56 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 945 -> 888 s, shuffle 2.50 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 8.50 -> 4.68 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -45,10 +45,17 @@ def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def merge_measures(
-    new: DataFrame, stored: DataFrame, keys: Sequence[str], measures: Measures
+    new: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    measures: Measures,
+    witness: str | None = None,
 ) -> DataFrame:
-    """The rows of ``new``, their measures merged with those stored for the same keys."""
-    return _merge(new, stored, keys, measures, "left").select(*new.columns)
+    """The rows of ``new``, their measures merged with those stored for the same keys.
+
+    With ``witness``, the name of a measure that is never null, they also have :data:`NEW_KEY`.
+    """
+    return _merge(new, stored, keys, measures, "left").select(*new.columns, *_marks(keys, witness))
 
 
 def revise(

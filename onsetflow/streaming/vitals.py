@@ -29,7 +29,7 @@ from onsetflow.streaming.state import accumulated, revised_series, stored_beside
 
 def update_bins(bins: Table, readings: DataFrame, tag: str) -> None:
     """Keep statistics and slope per stay, vital and ``bin_start`` current."""
-    summaries = accumulated(bins, readings, reading_measures(), tag)
+    summaries = accumulated(bins, readings, reading_measures(), tag, outline=True, witness="last")
     bins.upsert(with_statistics(summaries, boundaries_crossed), tag)
 
 

@@ -40,8 +40,12 @@ def run(spark, folder, job):
     return JOBS[job](spark, folder, folder / "output", pace=Pace(max_bytes=1))
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def scans_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString().count("FileScan")
+    return plan_of(rows).count("FileScan")
 
 
 def test_deltas_list_their_stays_once_and_are_read_in_one_scan(spark, tmp_path):
@@ -60,6 +64,27 @@ def test_deltas_list_their_stays_once_and_are_read_in_one_scan(spark, tmp_path):
     ]
 
 
+def test_bins_are_found_from_an_outline_and_read_in_one_scan(spark, tmp_path):
+    seen, stored_beside = [], state.stored_beside
+
+    def watched(table, batch, *arguments):
+        seen.append((batch.count(), "InMemory" in plan_of(batch) or scans_of(batch) > 0))
+        return stored_beside(table, batch, *arguments)
+
+    with patch.object(state, "stored_beside", watched):
+        bins = run(spark, tmp_path, "stream_vital_bins")
+    assert seen == [(2, False), (2, False)]
+    assert (scans_of(bins), shuffles_of(bins)) == (1, [])
+    assert rows_of(bins, "stay_id", "bin_start", "count_val", "mean_val") == [
+        (1, at("10 10:00"), 1, 80),
+        (1, at("10 11:00"), 1, 95),
+        (1, at("10 12:00"), 4, 87.5),
+        (2, at("10 10:00"), 1, 60),
+        (2, at("11 10:00"), 1, 65),
+        (None, at("10 10:00"), 1, 2),
+    ]
+
+
 @pytest.mark.parametrize("room", [0, 100])
 def test_marked_unmarked_and_compacted_writes_mix(spark, tmp_path, room, monkeypatch):
     monkeypatch.setattr(store, "_MAX_BROADCAST_KEYS", room)
